@@ -1,0 +1,380 @@
+"""Named jobs over a folder of review tables.
+
+Every function here takes a ``SparkSession`` and the folder holding the
+tables (``reviews.parquet``, ``review_lines.parquet``, ...) and returns a
+DataFrame. They are the entry points a scheduler or notebook calls: each
+reads the tables it needs with declared schemas, runs the library's
+operators with the documented default parameters and, for jobs that
+produce tables, writes them to a fresh folder under the session's shared
+checkpoint folder and returns the written table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelscope.functions.text import clean_breaks
+from reelscope.operators import browse, edits, quality, search, sentiment, words
+from reelscope.operators.view import dedupe_reviews, review_view
+from reelscope.plans import ingest, maintenance, sentiment_jobs, storage, word_report
+from reelscope.session import new_work_path
+from reelscope.sources import export_lines
+from reelscope.sources.tables import read_table
+
+
+def _reviews(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "reviews")
+
+
+def _stops(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "stop_words")
+
+
+# ---------------------------------------------------------------- browse
+
+def clean_breaks_job(spark: SparkSession, tables: str) -> DataFrame:
+    """review_id, review with double breaks replaced (null stays null), sentiment."""
+    rows = _reviews(spark, tables).select(
+        "review_id", clean_breaks("review").alias("review"), "sentiment")
+    return dedupe_reviews(rows)
+
+
+def filter_positive(spark: SparkSession, tables: str) -> DataFrame:
+    return review_view(_reviews(spark, tables), where=F.col("sentiment") == "positive")
+
+
+def filter_negative(spark: SparkSession, tables: str) -> DataFrame:
+    return review_view(_reviews(spark, tables), where=F.col("sentiment") == "negative")
+
+
+def filter_spoilers(spark: SparkSession, tables: str) -> DataFrame:
+    return browse.filter_spoilers(review_view(_reviews(spark, tables)), with_spoilers=True)
+
+
+def filter_no_spoilers(spark: SparkSession, tables: str) -> DataFrame:
+    return browse.filter_spoilers(review_view(_reviews(spark, tables)), with_spoilers=False)
+
+
+def search_reviews(spark: SparkSession, tables: str, term: str | None = "from") -> DataFrame:
+    return browse.browse_view(_reviews(spark, tables), terms=[term])
+
+
+def refine_search(spark: SparkSession, tables: str,
+                  terms: tuple[str | None, ...] = ("from", "of the")) -> DataFrame:
+    return browse.browse_view(_reviews(spark, tables), terms=list(terms))
+
+
+def search_reviews_regex(spark: SparkSession, tables: str,
+                         pattern: str | None = "great|awful") -> DataFrame:
+    from reelscope.functions.text import matches_regex
+
+    return review_view(_reviews(spark, tables), where=matches_regex("review", pattern))
+
+
+def browse_reviews(spark: SparkSession, tables: str, sentiment: str | None = "positive",
+                   spoilers: str | None = "without", terms=("from",),
+                   order: str | None = "longest") -> DataFrame:
+    return browse.browse_reviews(_reviews(spark, tables), sentiment, spoilers, list(terms or []), order)
+
+
+def order_longest(spark: SparkSession, tables: str) -> DataFrame:
+    return browse.order_by_length(_reviews(spark, tables), longest=True)
+
+
+def order_shortest(spark: SparkSession, tables: str) -> DataFrame:
+    return browse.order_by_length(_reviews(spark, tables), longest=False)
+
+
+def paginate(spark: SparkSession, tables: str, page: int = 2,
+             per_page: int = browse.PER_PAGE) -> DataFrame:
+    page_rows = browse.paginate(_reviews(spark, tables), page, per_page, "longest")
+    return page_rows.select("review_id", "review", "sentiment", "position")
+
+
+def page_count(spark: SparkSession, tables: str, per_page: int = browse.PER_PAGE) -> DataFrame:
+    return browse.page_count(_reviews(spark, tables), per_page)
+
+
+def sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return browse.sentiment_counts(_reviews(spark, tables))
+
+
+def browse_first_page(spark: SparkSession, tables: str) -> DataFrame:
+    """The six longest positive, spoiler-free reviews containing ``from``."""
+    page_rows = browse.paginate(_reviews(spark, tables), 1, browse.PER_PAGE, "longest",
+                                sentiment="positive", spoilers="without", terms=["from"])
+    return page_rows.select("review_id", "review", "review_length", "position")
+
+
+def view_summary(spark: SparkSession, tables: str, sentiment: str | None = None,
+                 spoilers: str | None = "with", terms=()) -> DataFrame:
+    return browse.view_summary(_reviews(spark, tables), sentiment, spoilers, list(terms or []))
+
+
+def seek_next_page(spark: SparkSession, tables: str, last_length: int = 1000,
+                   last_review_id: int = 0, per_page: int = browse.PER_PAGE) -> DataFrame:
+    return browse.seek_next_page(_reviews(spark, tables), last_length, last_review_id, per_page)
+
+
+def export_view_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write every review of the (unfiltered, longest-first) view as pages."""
+    out = new_work_path(spark, "view_pages")
+    maintenance.write_view_pages(_reviews(spark, tables), out)
+    return spark.read.parquet(out).select("review_id", "page", "slot")
+
+
+def search_hits_by_term(spark: SparkSession, tables: str) -> DataFrame:
+    return search.search_hits_by_term(_reviews(spark, tables), read_table(spark, tables, "search_terms"))
+
+
+def view_counts_grid(spark: SparkSession, tables: str) -> DataFrame:
+    return browse.view_counts_grid(_reviews(spark, tables))
+
+
+# ---------------------------------------------------------------- words
+
+def normalize_words(spark: SparkSession, tables: str) -> DataFrame:
+    return words.normalize_words(_reviews(spark, tables))
+
+
+def tokenize_words(spark: SparkSession, tables: str) -> DataFrame:
+    return words.tokenize_words(_reviews(spark, tables))
+
+
+def word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    return words.word_counts(_reviews(spark, tables))
+
+
+def exclude_stopwords(spark: SparkSession, tables: str) -> DataFrame:
+    return words.exclude_stopwords(_reviews(spark, tables), _stops(spark, tables))
+
+
+def frequent_words(spark: SparkSession, tables: str) -> DataFrame:
+    return words.frequent_words(_reviews(spark, tables), _stops(spark, tables), "all")
+
+
+def frequent_words_positive(spark: SparkSession, tables: str) -> DataFrame:
+    return words.frequent_words(_reviews(spark, tables), _stops(spark, tables), "positive")
+
+
+def frequent_words_negative(spark: SparkSession, tables: str) -> DataFrame:
+    return words.frequent_words(_reviews(spark, tables), _stops(spark, tables), "negative")
+
+
+def top_words(spark: SparkSession, tables: str, k: int = words.TOP_K) -> DataFrame:
+    return words.top_words(_reviews(spark, tables), _stops(spark, tables), "all", k)
+
+
+def top_words_positive(spark: SparkSession, tables: str, k: int = words.TOP_K) -> DataFrame:
+    return words.top_words(_reviews(spark, tables), _stops(spark, tables), "positive", k)
+
+
+def top_words_negative(spark: SparkSession, tables: str, k: int = words.TOP_K) -> DataFrame:
+    return words.top_words(_reviews(spark, tables), _stops(spark, tables), "negative", k)
+
+
+def word_report_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the three-scope report as a new table version and read it back."""
+    root = new_work_path(spark, "word_report")
+    word_report.publish_word_report(_reviews(spark, tables), _stops(spark, tables), root)
+    return storage.read_latest(spark, root).select("scope", "rank", "word", "n")
+
+
+def refresh_word_report(spark: SparkSession, tables: str, n_batches: int = 6) -> DataFrame:
+    """Merge the log batch by batch (ingested_at ranges) into stored counts.
+
+    The first batch is merged twice, as after a stop, to exercise the
+    exactly-once rule.
+    """
+    reviews = _reviews(spark, tables)
+    stops = _stops(spark, tables)
+    ledger = word_report.WordCountLedger(spark, new_work_path(spark, "word_counts"))
+    batches = word_report.ingest_batches(reviews, n_batches)
+    for batch_id, batch in batches:
+        ledger.merge(batch_id, batch, stops)
+    if batches:
+        ledger.merge(batches[0][0], batches[0][1], stops)
+    return ledger.totals()
+
+
+def top_words_for_view(spark: SparkSession, tables: str) -> DataFrame:
+    return words.top_words_for_view(_reviews(spark, tables), _stops(spark, tables))
+
+
+def approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
+    return words.approx_top_words(_reviews(spark, tables), _stops(spark, tables))
+
+
+def approx_vocabulary_size(spark: SparkSession, tables: str) -> DataFrame:
+    return words.approx_vocabulary_size(_reviews(spark, tables))
+
+
+# ---------------------------------------------------------------- sources
+
+def read_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    return export_lines.read_reviews(read_table(spark, tables, "review_lines"))
+
+
+def apply_header(spark: SparkSession, tables: str) -> DataFrame:
+    return export_lines.apply_header(read_table(spark, tables, "review_lines"))
+
+
+def load_stopwords(spark: SparkSession, tables: str) -> DataFrame:
+    return words.stop_set(_stops(spark, tables))
+
+
+def ingest_review_files(spark: SparkSession, tables: str) -> DataFrame:
+    out = new_work_path(spark, "reviews_from_files")
+    ingest.write_reviews_table(read_table(spark, tables, "review_lines"), out)
+    return spark.read.parquet(out).select(*ingest.REVIEW_FILE_COLUMNS)
+
+
+def ingest_new_review_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Load files incrementally: every file but the last one, then all.
+
+    The later runs must add only the file the first did not load, and a
+    repeated run must add nothing.
+    """
+    lines = read_table(spark, tables, "review_lines")
+    loader = ingest.IncrementalFileIngest(spark, new_work_path(spark, "reviews_by_file"))
+    last = lines.agg(F.max("file_name")).first()[0]
+    if last is not None:
+        loader.run(lines.where(F.col("file_name") < F.lit(last)))
+    loader.run(lines)
+    loader.run(lines)
+    return loader.table()
+
+
+def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
+    lines = read_table(spark, tables, "review_lines")
+    accepted = new_work_path(spark, "accepted_lines")
+    held = new_work_path(spark, "quarantined_lines")
+    ingest.write_quarantine(lines, accepted, held)
+    return spark.read.parquet(held).select("line_id", "file_name", "line_no", "value", "reason")
+
+
+def dedupe_reviews_job(spark: SparkSession, tables: str) -> DataFrame:
+    out = new_work_path(spark, "reviews_deduplicated")
+    maintenance.write_deduplicated(_reviews(spark, tables), out)
+    return spark.read.parquet(out)
+
+
+def apply_review_edits(spark: SparkSession, tables: str) -> DataFrame:
+    reviews = _reviews(spark, tables)
+    feed = read_table(spark, tables, "review_edits")
+    root = new_work_path(spark, "reviews_current")
+    maintenance.publish_current_reviews(reviews, feed, root, new_work_path(spark, "unknown_edits"))
+    # A rerun with the same edits publishes an identical version.
+    maintenance.publish_current_reviews(reviews, feed, root)
+    return storage.read_latest(spark, root).select(*edits.REVIEW_COLUMNS, "last_edited_at")
+
+
+def validate_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    reviews = _reviews(spark, tables)
+    valid = new_work_path(spark, "reviews_valid")
+    held = new_work_path(spark, "reviews_quarantined")
+    maintenance.write_validation(reviews, valid, held)
+    return spark.read.parquet(held).select("review_id", "reason")
+
+
+def null_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.null_audit(_reviews(spark, tables))
+
+
+# ---------------------------------------------------------------- model
+
+def regex_tokenize(spark: SparkSession, tables: str) -> DataFrame:
+    return sentiment.model_words(_reviews(spark, tables))
+
+
+def remove_stopwords(spark: SparkSession, tables: str) -> DataFrame:
+    return sentiment.model_filtered(_reviews(spark, tables))
+
+
+def fit_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
+    return sentiment_jobs.vocabulary_counts(_reviews(spark, tables))
+
+
+def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    view = review_view(_reviews(spark, tables))
+    return sentiment.term_counts(sentiment.fit_features(view), view)
+
+
+def encode_labels(spark: SparkSession, tables: str) -> DataFrame:
+    ids = dedupe_reviews(_reviews(spark, tables).select("review_id", "sentiment"))
+    return ids.select("review_id", "sentiment", sentiment.encode_label("sentiment").alias("label"))
+
+
+def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
+    ids = dedupe_reviews(_reviews(spark, tables).select("review_id"))
+    return ids.select("review_id", sentiment.split_of("review_id").alias("split"))
+
+
+def _trained(spark: SparkSession, tables: str):
+    reviews = _reviews(spark, tables)
+    path, summary = sentiment_jobs.train_sentiment_model(reviews, new_work_path(spark, "models"))
+    return reviews, sentiment_jobs.load_model(path), summary
+
+
+def train_naive_bayes(spark: SparkSession, tables: str) -> DataFrame:
+    _, model, _ = _trained(spark, tables)
+    return sentiment.bayes_table(model)
+
+
+def _holdout(spark: SparkSession, tables: str) -> DataFrame:
+    reviews, model, _ = _trained(spark, tables)
+    return sentiment_jobs.holdout_predictions(model, review_view(reviews))
+
+
+def score_holdout(spark: SparkSession, tables: str) -> DataFrame:
+    return _holdout(spark, tables).select("review_id", "label", "prediction", "probability")
+
+
+def holdout_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    return sentiment_jobs.holdout_accuracy(_holdout(spark, tables))
+
+
+def evaluate_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
+    return sentiment_jobs.confusion_matrix(_holdout(spark, tables))
+
+
+def misclassified_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    return sentiment_jobs.misclassified(_holdout(spark, tables))
+
+
+def split_class_balance(spark: SparkSession, tables: str) -> DataFrame:
+    return sentiment_jobs.split_class_balance(_reviews(spark, tables))
+
+
+def predict_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+    _, model, _ = _trained(spark, tables)
+    return sentiment_jobs.predict_texts(model, read_table(spark, tables, "unscored_reviews"))
+
+
+def train_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
+    _, _, summary = _trained(spark, tables)
+    return summary
+
+
+def score_unscored_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    """Train and save a model, then score the unscored texts with the saved copy."""
+    model_root = new_work_path(spark, "models")
+    sentiment_jobs.train_sentiment_model(_reviews(spark, tables), model_root)
+    model_path = sentiment_jobs.latest_model_path(spark, model_root)
+    out = new_work_path(spark, "scores")
+    texts = read_table(spark, tables, "unscored_reviews")
+    sentiment_jobs.score_and_write(model_path, texts, out)
+    # A rerun replaces the scores, never duplicates them.
+    sentiment_jobs.score_and_write(model_path, texts, out)
+    return spark.read.parquet(out).select("review_id", "prediction", "probability")
+
+
+def retrain_after_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """Train on the log as delivered, then retrain after the edits beside it."""
+    reviews = _reviews(spark, tables)
+    model_root = new_work_path(spark, "models")
+    sentiment_jobs.train_sentiment_model(reviews, model_root)
+    _, summary = sentiment_jobs.retrain_after_edits(
+        reviews, read_table(spark, tables, "review_edits"), model_root)
+    return summary

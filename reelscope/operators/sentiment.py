@@ -100,6 +100,12 @@ def labelled_split(view: DataFrame, seed: int = SPLIT_SEED, share: int = TRAIN_S
         "split", split_of("review_id", seed, share))
 
 
+def fit_features(view: DataFrame, vocab_size: int = VOCAB_SIZE) -> PipelineModel:
+    """Cleaning, tokenizing, stop-word removal and the vocabulary fitted on all rows."""
+    return Pipeline(stages=[text_cleaner(), tokenizer(), stop_word_remover(),
+                            vectorizer(vocab_size)]).fit(view)
+
+
 def fit_sentiment_model(view: DataFrame, seed: int = SPLIT_SEED, share: int = TRAIN_SHARE,
                         vocab_size: int = VOCAB_SIZE) -> PipelineModel:
     """Fit the vocabulary on every review, then Naive Bayes on training rows.
@@ -108,8 +114,7 @@ def fit_sentiment_model(view: DataFrame, seed: int = SPLIT_SEED, share: int = TR
     row per review. Training rows are those in the training split with a
     non-null sentiment.
     """
-    features = Pipeline(stages=[text_cleaner(), tokenizer(), stop_word_remover(),
-                                vectorizer(vocab_size)]).fit(view)
+    features = fit_features(view, vocab_size)
     featurized = features.transform(labelled_split(view, seed, share))
     train = featurized.where((F.col("split") == "train") & F.col("sentiment").isNotNull())
     nb_model = classifier().fit(train)

@@ -13,20 +13,18 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for intermediate tables and lineage cuts.
 
-    Intermediate tables, streaming checkpoints and lineage cuts go here,
-    never to a machine-local temporary folder, so they survive the loss
-    of an executor.
+    This is ``spark.checkpoint.dir`` when the cluster names one. Otherwise a
+    ``_reelscope`` folder under the session's warehouse directory (also a
+    location the cluster configuration names) is used and registered as
+    the checkpoint folder. Never a machine-local temporary folder, so work
+    written there survives the loss of an executor.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = f"{warehouse.rstrip('/')}/_reelscope"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
