@@ -172,8 +172,8 @@ def sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 SENTIMENT_COUNTS_SQL = f"""
 SELECT count(*) AS total,
-       count_if(sentiment = 'positive')::BIGINT AS positive,
-       count_if(sentiment = 'negative')::BIGINT AS negative
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative
 FROM ({VIEW})"""
 
 
@@ -198,8 +198,8 @@ def view_summary(spark: SparkSession, tables: str, sentiment: str | None = None,
 
 VIEW_SUMMARY_SQL = f"""
 SELECT count(*) AS total,
-       count_if(sentiment = 'positive')::BIGINT AS positive,
-       count_if(sentiment = 'negative')::BIGINT AS negative,
+       count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative,
        ((count(*) + 5) // 6)::BIGINT AS pages
 FROM ({VIEW}) WHERE {SPOILER_SCORE} > 0"""
 

@@ -105,7 +105,7 @@ def holdout_accuracy(spark: SparkSession, tables: str) -> DataFrame:
 
 HOLDOUT_ACCURACY_SQL = NB_HOLDOUT + """
 SELECT count(*) AS n_test,
-       count_if((s1 > s0)::INTEGER = label)::BIGINT AS n_correct,
+       count(*) FILTER (WHERE (s1 > s0)::INTEGER = label) AS n_correct,
        count_if((s1 > s0)::INTEGER = label)::DOUBLE / count(*) AS accuracy
 FROM scores"""
 
