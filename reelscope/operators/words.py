@@ -62,14 +62,13 @@ def exclude_stopwords(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
             "review_id",
             F.filter("words", lambda w: ~F.array_contains(F.col("_stops"), w)).alias("words"),
         )
+    # Every review keeps at least one row (posexplode_outer), and stop words
+    # are only marked, so a review made of stop words still gets [].
     tokens = view.select("review_id", F.posexplode_outer(word_tokens("review")).alias("pos", "word"))
-    kept = tokens.join(broadcast_if_small(stops), "word", "left_anti")
-    regrouped = kept.groupBy("review_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_w"))
-    return regrouped.select(
-        "review_id",
-        F.transform(F.filter("_w", lambda x: x["word"].isNotNull()), lambda x: x["word"]).alias("words"),
-    )
+    marked = tokens.join(broadcast_if_small(stops.withColumn("_stop", F.lit(True))), "word", "left")
+    kept = F.when(F.col("word").isNotNull() & F.col("_stop").isNull(), F.struct("pos", "word"))
+    regrouped = marked.groupBy("review_id").agg(F.array_sort(F.collect_list(kept)).alias("_w"))
+    return regrouped.select("review_id", F.transform("_w", lambda x: x["word"]).alias("words"))
 
 
 def scoped_tokens(view: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:

@@ -19,11 +19,7 @@ def data_root() -> str:
 
 def tables_dir(name: str) -> str:
     """Folder of one table set under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1, odd)."""
-    root = data_root().rstrip("/")
-    if name == "odd":
-        return os.path.join(os.path.dirname(root), "odd") if not os.path.isdir(
-            os.path.join(root, "odd")) else os.path.join(root, "odd")
-    return os.path.join(root, name)
+    return os.path.join(data_root(), name)
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +42,17 @@ def spark():
     session.stop()
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df`` as text."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def _norm(v, ndigits):
     if isinstance(v, float):
         if math.isnan(v):
