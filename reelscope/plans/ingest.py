@@ -18,6 +18,7 @@ from reelscope.sources.export_lines import (
 )
 
 REVIEW_FILE_COLUMNS = ["review_id", "file_name", "line_no", "review", "sentiment"]
+TABLE_SCHEMA = "review_id long, line_no long, review string, sentiment string, file_name string"
 
 
 def write_reviews_table(lines: DataFrame, out_path: str) -> str:
@@ -56,10 +57,14 @@ class IncrementalFileIngest:
         self.target = target.rstrip("/")
         self.ledger = f"{self.target}_files"
 
+    def _has_files(self) -> bool:
+        return any(d.startswith("file_name=") for d in storage.list_dirs(self.spark, self.target))
+
     def loaded_files(self) -> DataFrame:
-        if not storage.list_dirs(self.spark, self.target):
+        """file_name and ordinal of every file whose partition is committed."""
+        if not self._has_files():
             return self.spark.createDataFrame([], "file_name string, file_ordinal long")
-        table = self.spark.read.parquet(self.target)
+        table = self.spark.read.schema(TABLE_SCHEMA).parquet(self.target)
         return table.groupBy("file_name").agg(
             F.max(F.shiftright("review_id", LINE_BITS)).alias("file_ordinal"))
 
@@ -80,4 +85,4 @@ class IncrementalFileIngest:
         return n_new
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.target).select(*REVIEW_FILE_COLUMNS)
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(self.target).select(*REVIEW_FILE_COLUMNS)
