@@ -181,3 +181,13 @@ SELECT column_name, null_cells::BIGINT AS null_cells FROM (
   UNION ALL SELECT 'review', review FROM c
   UNION ALL SELECT 'sentiment', sentiment FROM c
   UNION ALL SELECT '*', review_id + movie_id + user_id + posted_at + ingested_at + review + sentiment FROM c)"""
+
+
+def unknown_review_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """Edits naming a review_id absent from the review table (the merge's report)."""
+    return edits.unknown_review_edits(_reviews(spark, tables), read_table(spark, tables, "review_edits"))
+
+
+UNKNOWN_REVIEW_EDITS_SQL = """
+SELECT review_id, edit_id, action, edited_at, review, sentiment
+FROM review_edits WHERE review_id NOT IN (SELECT review_id FROM reviews)"""
