@@ -79,9 +79,10 @@ FROM reviews"""
 
 
 def _trained(spark: SparkSession, tables: str):
+    """Train and save the model; return the reviews, the fitted model and its summary."""
     reviews = _reviews(spark, tables)
-    path, summary = sentiment_jobs.train_sentiment_model(reviews, new_work_path(spark, "models"))
-    return reviews, sentiment_jobs.load_model(path), summary
+    _, model, summary = sentiment_jobs.train_and_save(reviews, new_work_path(spark, "models"))
+    return reviews, model, summary
 
 
 def train_naive_bayes(spark: SparkSession, tables: str) -> DataFrame:

@@ -18,20 +18,26 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.text import literal_term_regex, search_tokens
 from reelscope.operators.browse import is_label
-from reelscope.operators.view import dedupe_reviews
 from reelscope.session import broadcast_if_small
 
 SENTINEL = ""
 
 
-def term_keys(terms: DataFrame) -> DataFrame:
-    """term_id, term, join key (first folded word run, or the sentinel), pattern."""
+def term_keys(terms: DataFrame, empty_matches_all: bool = False) -> DataFrame:
+    """term_id, term, join key (first folded word run, or the sentinel), pattern.
+
+    Null and empty terms are dropped, or, with ``empty_matches_all``, kept
+    with the sentinel key and an always-matching pattern so they pair with
+    every review in the same join.
+    """
     runs = search_tokens("term")
-    nonempty = F.col("term").isNotNull() & (F.col("term") != F.lit(""))
-    return terms.where(nonempty).select(
+    empty = F.col("term").isNull() | (F.col("term") == F.lit(""))
+    rows = terms if empty_matches_all else terms.where(~empty)
+    return rows.select(
         "term_id", "term",
-        F.coalesce(F.try_element_at(runs, F.lit(1)), F.lit(SENTINEL)).alias("key"),
-        literal_term_regex("term").alias("pattern"),
+        F.when(empty, F.lit(SENTINEL))
+        .otherwise(F.coalesce(F.try_element_at(runs, F.lit(1)), F.lit(SENTINEL))).alias("key"),
+        F.when(empty, F.lit("")).otherwise(literal_term_regex("term")).alias("pattern"),
     )
 
 
@@ -46,9 +52,12 @@ def review_keys(view: DataFrame) -> DataFrame:
 INLINE_KEYS_MAX = 10_000
 
 
-def term_matches(view: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every view column plus term_id for each (review, non-empty term) match."""
-    keyed = term_keys(terms)
+def term_matches(view: DataFrame, terms: DataFrame, empty_matches_all: bool = False) -> DataFrame:
+    """Every view column plus term_id for each (review, term) match.
+
+    Null or empty terms match nothing, or every review with ``empty_matches_all``.
+    """
+    keyed = term_keys(terms, empty_matches_all)
     distinct_keys = keyed.select("key").distinct()
     if distinct_keys.limit(INLINE_KEYS_MAX + 1).count() <= INLINE_KEYS_MAX:
         key_array = distinct_keys.agg(F.collect_set("key")).scalar()
@@ -66,9 +75,9 @@ def term_matches(view: DataFrame, terms: DataFrame) -> DataFrame:
 def search_hits_by_term(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """term_id, n_matches, positive, negative for every saved search.
 
-    Each review's text is scanned once per candidate term; deduplication
-    happens on the short (review_id, term_id) result, and null or empty
-    terms count every review.
+    One pass: each review's text is tested only against its candidate terms
+    (null or empty terms are candidates of every review and match it), and
+    deduplication happens on the short (term_id, review_id) pairs.
     """
     from reelscope.functions.text import view_text
 
@@ -76,24 +85,16 @@ def search_hits_by_term(reviews: DataFrame, terms: DataFrame) -> DataFrame:
         "review_id", view_text("review").alias("review"),
         is_label("sentiment", "positive").alias("is_positive"),
         is_label("sentiment", "negative").alias("is_negative"))
-    pairs = term_matches(text_rows, terms).select("term_id", "review_id", "is_positive", "is_negative")
+    pairs = term_matches(text_rows, terms, empty_matches_all=True).select(
+        "term_id", "review_id", "is_positive", "is_negative")
     pairs = pairs.dropDuplicates(["term_id", "review_id"])
     counted = pairs.groupBy("term_id").agg(
         F.count(F.lit(1)).alias("n_matches"),
         F.count_if("is_positive").alias("positive"),
         F.count_if("is_negative").alias("negative"),
     )
-    flags = dedupe_reviews(text_rows.select("review_id", "is_positive", "is_negative"))
-    # The view totals answer null and empty terms; one scalar subquery.
-    totals = flags.agg(F.struct(
-        F.count(F.lit(1)).alias("all"),
-        F.count_if("is_positive").alias("positive"),
-        F.count_if("is_negative").alias("negative"),
-    )).scalar()
-    empty = F.col("term").isNull() | (F.col("term") == F.lit(""))
-    out = terms.select("term_id", empty.alias("is_empty")).join(counted, "term_id", "left")
+    out = terms.select("term_id").join(counted, "term_id", "left")
     return out.select("term_id", *[
-        F.when(F.col("is_empty"), totals[total]).otherwise(F.coalesce(name, F.lit(0)))
-        .cast("long").alias(name)
-        for name, total in (("n_matches", "all"), ("positive", "positive"), ("negative", "negative"))
+        F.coalesce(name, F.lit(0)).cast("long").alias(name)
+        for name in ("n_matches", "positive", "negative")
     ])

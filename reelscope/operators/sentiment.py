@@ -106,6 +106,47 @@ def fit_features(view: DataFrame, vocab_size: int = VOCAB_SIZE) -> PipelineModel
                             vectorizer(vocab_size)]).fit(view)
 
 
+def _train_rows(featurized: DataFrame) -> DataFrame:
+    return featurized.where((F.col("split") == "train") & F.col("sentiment").isNotNull())
+
+
+def fit_and_summarize(view: DataFrame, seed: int = SPLIT_SEED, share: int = TRAIN_SHARE,
+                      vocab_size: int = VOCAB_SIZE) -> tuple[PipelineModel, DataFrame]:
+    """Fit the model and summarize its training rows from one tokenization.
+
+    The deduplicated, tokenized reviews are persisted while the vocabulary,
+    the classifier and the per-label summary (label, n_docs, n_tokens,
+    vocabulary_size) are computed, so the deduplication shuffle and the
+    tokenizer run once instead of once per MLlib pass. The small summary is
+    materialized before the persisted rows are released.
+    """
+    from pyspark import StorageLevel
+
+    from reelscope.session import cut_lineage
+
+    tokens = token_pipeline().transform(labelled_split(view, seed, share)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        cv_model = vectorizer(vocab_size).fit(tokens)
+        train = _train_rows(cv_model.transform(tokens))
+        nb_model = classifier().fit(train)
+        values = F.unwrap_udt("features")["values"]
+        per_label = train.groupBy("label").agg(
+            F.count(F.lit(1)).alias("n_docs"),
+            F.sum(F.aggregate(values, F.lit(0.0), lambda a, x: a + x)).cast("long").alias("n_tokens"),
+        )
+        labels = view.sparkSession.range(2).select(F.col("id").cast("int").alias("label"))
+        summary = cut_lineage(labels.join(per_label, "label", "left").select(
+            "label",
+            F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"),
+            F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"),
+            F.lit(len(cv_model.vocabulary)).cast("long").alias("vocabulary_size"),
+        ))
+    finally:
+        tokens.unpersist()
+    return PipelineModel(stages=[*token_pipeline().stages, cv_model, nb_model]), summary
+
+
 def fit_sentiment_model(view: DataFrame, seed: int = SPLIT_SEED, share: int = TRAIN_SHARE,
                         vocab_size: int = VOCAB_SIZE) -> PipelineModel:
     """Fit the vocabulary on every review, then Naive Bayes on training rows.
@@ -114,11 +155,7 @@ def fit_sentiment_model(view: DataFrame, seed: int = SPLIT_SEED, share: int = TR
     row per review. Training rows are those in the training split with a
     non-null sentiment.
     """
-    features = fit_features(view, vocab_size)
-    featurized = features.transform(labelled_split(view, seed, share))
-    train = featurized.where((F.col("split") == "train") & F.col("sentiment").isNotNull())
-    nb_model = classifier().fit(train)
-    return PipelineModel(stages=[*features.stages, nb_model])
+    return fit_and_summarize(view, seed, share, vocab_size)[0]
 
 
 def vocabulary_model(model: PipelineModel) -> CountVectorizerModel:

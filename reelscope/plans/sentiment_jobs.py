@@ -12,7 +12,7 @@ from reelscope.operators.sentiment import (
     SPLIT_SEED,
     TRAIN_SHARE,
     VOCAB_SIZE,
-    fit_sentiment_model,
+    fit_and_summarize,
     labelled_split,
     model_filtered,
     score,
@@ -29,10 +29,15 @@ def train_sentiment_model(reviews: DataFrame, model_root: str, seed: int = SPLIT
     (training rows), n_tokens (vocabulary-term occurrences in them) and
     vocabulary_size.
     """
-    view = review_view(reviews)
-    model = fit_sentiment_model(view, seed, share)
-    path = save_model(model, model_root)
-    return path, training_summary(model, view, seed, share)
+    path, _, summary = train_and_save(reviews, model_root, seed, share)
+    return path, summary
+
+
+def train_and_save(reviews: DataFrame, model_root: str, seed: int = SPLIT_SEED,
+                   share: int = TRAIN_SHARE) -> tuple[str, PipelineModel, DataFrame]:
+    """Like :func:`train_sentiment_model`, also returning the fitted model."""
+    model, summary = fit_and_summarize(review_view(reviews), seed, share)
+    return save_model(model, model_root), model, summary
 
 
 def save_model(model: PipelineModel, model_root: str) -> str:
