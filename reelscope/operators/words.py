@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import normalize_word, word_pieces, word_tokens
+from reelscope.functions.text import normalize_word, view_text, word_pieces, word_tokens
 from reelscope.operators.browse import browse_predicate, is_label
 from reelscope.operators.numbering import number_rows
 from reelscope.operators.view import review_view
@@ -33,8 +33,13 @@ def tokenize_words(reviews: DataFrame) -> DataFrame:
 
 
 def normalize_words(reviews: DataFrame) -> DataFrame:
-    """Each distinct whitespace-separated piece and its normalized word."""
-    pieces = review_view(reviews).select(F.explode(word_pieces("review")).alias("piece"))
+    """Each distinct whitespace-separated piece and its normalized word.
+
+    Redelivered copies add no new pieces, so the log is not deduplicated
+    first: pieces are exploded where the rows are read and only distinct
+    pieces are shuffled (combined map-side).
+    """
+    pieces = reviews.select(F.explode(word_pieces(view_text("review"))).alias("piece"))
     return pieces.distinct().select("piece", normalize_word("piece").alias("word"))
 
 
@@ -196,8 +201,9 @@ def approx_vocabulary_size(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
     partition ships three small binary sketches and no token is shuffled.
     ``lg_k`` = 14 gives a relative standard error of about 0.8%.
     """
-    tokens = review_view(reviews).select(
-        F.explode(word_tokens("review")).alias("word"),
+    # Copies add no new words, so the raw log feeds the sketches directly.
+    tokens = reviews.select(
+        F.explode(word_tokens(view_text("review"))).alias("word"),
         is_label("sentiment", "positive").alias("is_positive"),
         is_label("sentiment", "negative").alias("is_negative"),
     )

@@ -131,9 +131,14 @@ def split_class_balance(reviews: DataFrame, seed: int = SPLIT_SEED,
 
 
 def predict_texts(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """review_id, prediction, probability for each distinct review_id."""
-    unique = dedupe_reviews(texts.select("review_id", "review"))
-    return score(model, unique).select("review_id", "prediction", "probability")
+    """review_id, prediction, probability for each distinct review_id.
+
+    Copies of a text score identically, so every row is scored map-side
+    and only the three short result columns are deduplicated: the texts
+    themselves are never shuffled.
+    """
+    scored = score(model, texts.select("review_id", "review"))
+    return dedupe_reviews(scored.select("review_id", "prediction", "probability"))
 
 
 def score_and_write(model_path: str, texts: DataFrame, out_path: str) -> str:

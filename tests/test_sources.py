@@ -117,3 +117,21 @@ def test_split_helper(spark, value, want):
     text, label = export_lines.split_at_last_comma(F.lit(value))
     row = spark.range(1).select(text.alias("t"), label.alias("l")).first()
     assert (row.t, row.l) == want
+
+
+def test_incremental_ingest_recovers_a_missing_ledger_row(spark):
+    """A stop after the data commit but before the ledger write loses nothing."""
+    import shutil
+
+    rows = [(i, f"h{i % 2}.csv", i, f"t{i},positive") for i in range(1, 9)]
+    lines = lines_df(spark, rows)
+    target = new_work_path(spark, "ingest_ledger")
+    loader = IncrementalFileIngest(spark, target)
+    loader.run(lines.where(F.col("file_name") == "h0.csv"))
+    before = {(r.file_name, r.line_no): r.review_id for r in loader.table().collect()}
+    # the ledger folder was made by this test's loader run
+    shutil.rmtree(loader.ledger.replace("file:", ""))
+    assert loader.run(lines) == 1
+    after = {(r.file_name, r.line_no): r.review_id for r in loader.table().collect()}
+    assert len(after) == 8 and len(set(after.values())) == 8
+    assert all(after[k] == v for k, v in before.items())
