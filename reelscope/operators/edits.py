@@ -51,6 +51,10 @@ def apply_review_edits(reviews: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def unknown_review_edits(reviews: DataFrame, edits: DataFrame) -> DataFrame:
-    """Edits naming a review_id that is not in the review table."""
-    ids = reviews.select("review_id")
+    """Edits naming a review_id that is not in the review table.
+
+    The log's ids are made distinct first (copies combine map-side), so a
+    review delivered very many times cannot pile up in one join task.
+    """
+    ids = reviews.select("review_id").distinct()
     return edits.join(ids, "review_id", "left_anti")

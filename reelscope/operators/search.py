@@ -65,7 +65,7 @@ def term_matches(view: DataFrame, terms: DataFrame, empty_matches_all: bool = Fa
                            .alias("_runs"), key_array.alias("_keys"))
         wanted = F.filter("_runs", lambda k: F.array_contains(F.col("_keys"), k))
         rows = runs.select(*view.columns, F.explode(wanted).alias("key"))
-        candidates = rows.join(F.broadcast(keyed), "key")
+        candidates = rows.join(broadcast_if_small(keyed), "key")
     else:
         candidates = review_keys(view).join(broadcast_if_small(keyed), "key")
     matched = candidates.where(F.regexp_like(F.col("review"), F.col("pattern")))
