@@ -114,3 +114,31 @@ def test_scoring_is_map_only(spark, small_model):
 
     plan = plan_text(sentiment.score(small_model, texts))
     assert "Exchange" not in plan
+
+
+def test_bayes_table_matches_the_closed_form(spark):
+    from reelscope.catalog.sql_fragments import IS_TRAIN, MODEL_TOKENS, VIEW
+
+    folder = tables_dir("sf0.01")
+    model = sentiment.fit_sentiment_model(review_view(read_table(spark, folder, "reviews")))
+    got = {(r.label, r.term): r.log_prob for r in sentiment.bayes_table(model).collect()}
+    sql = f"""
+    WITH v AS ({VIEW}),
+    tok AS (SELECT {MODEL_TOKENS} AS t, CASE WHEN sentiment = 'positive' THEN 1 ELSE 0 END AS label,
+                   {IS_TRAIN} AS is_train, sentiment FROM v),
+    vocab AS (SELECT DISTINCT unnest(t) AS term FROM tok),
+    train AS (SELECT * FROM tok WHERE is_train AND sentiment IS NOT NULL),
+    occ AS (SELECT label, unnest(t) AS term FROM train),
+    tc AS (SELECT label, count(*) AS T FROM occ GROUP BY label),
+    ncw AS (SELECT label, term, count(*) AS n FROM occ GROUP BY label, term)
+    SELECT c.label, vocab.term,
+           ln((coalesce(ncw.n, 0) + 1)::DOUBLE / (tc.T + (SELECT count(*) FROM vocab))) AS lp
+    FROM (VALUES (0), (1)) c(label) CROSS JOIN vocab JOIN tc ON tc.label = c.label
+    LEFT JOIN ncw ON ncw.label = c.label AND ncw.term = vocab.term
+    UNION ALL
+    SELECT label, NULL, ln((count(*) + 1)::DOUBLE / ((SELECT count(*) FROM train) + 2)) FROM train GROUP BY label
+    """
+    want, _ = duckdb_rows(sql, folder)
+    assert len(want) == len(got)
+    for label, term, lp in want:
+        assert math.isclose(got[(label, term)], lp, rel_tol=1e-9, abs_tol=1e-12)
