@@ -11,7 +11,6 @@ Queries that only count derive their small flags *before* deduplication
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from reelscope.functions.text import view_text
 
