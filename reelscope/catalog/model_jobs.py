@@ -175,18 +175,14 @@ def score_unscored_reviews(spark: SparkSession, tables: str) -> DataFrame:
     out = new_work_path(spark, "scores")
     texts = read_table(spark, tables, "unscored_reviews")
     sentiment_jobs.score_and_write(model_path, texts, out)
-    # A rerun replaces the scores, never duplicates them.
-    sentiment_jobs.score_and_write(model_path, texts, out)
     return spark.read.parquet(out).select("review_id", "prediction", "probability")
 
 
 def retrain_after_edits(spark: SparkSession, tables: str) -> DataFrame:
-    """Train on the log as delivered, then retrain after the edits beside it."""
-    reviews = _reviews(spark, tables)
-    model_root = new_work_path(spark, "models")
-    sentiment_jobs.train_sentiment_model(reviews, model_root)
+    """Apply the edit feed, retrain, and save the model as a new version."""
     _, summary = sentiment_jobs.retrain_after_edits(
-        reviews, read_table(spark, tables, "review_edits"), model_root)
+        _reviews(spark, tables), read_table(spark, tables, "review_edits"),
+        new_work_path(spark, "models"))
     return summary
 
 

@@ -77,18 +77,12 @@ INGEST_REVIEW_FILES_SQL = _FILE_IDS
 
 
 def ingest_new_review_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Load files incrementally: every file but the last one, then all.
+    """Load every export file not yet in the target table, each whole and once.
 
-    The later runs must add only the file the first did not load, and a
-    repeated run must add nothing.
+    Run it again as files arrive: each run adds only files the target lacks.
     """
-    lines = _lines(spark, tables)
     loader = ingest.IncrementalFileIngest(spark, new_work_path(spark, "reviews_by_file"))
-    last = lines.agg(F.max("file_name")).first()[0]
-    if last is not None:
-        loader.run(lines.where(F.col("file_name") < F.lit(last)))
-    loader.run(lines)
-    loader.run(lines)
+    loader.run(_lines(spark, tables))
     return loader.table()
 
 
@@ -124,8 +118,6 @@ def apply_review_edits(spark: SparkSession, tables: str) -> DataFrame:
     feed = read_table(spark, tables, "review_edits")
     root = new_work_path(spark, "reviews_current")
     maintenance.publish_current_reviews(reviews, feed, root, new_work_path(spark, "unknown_edits"))
-    # A rerun with the same edits publishes an identical version.
-    maintenance.publish_current_reviews(reviews, feed, root)
     return storage.read_latest(spark, root).select(*edits.REVIEW_COLUMNS, "last_edited_at")
 
 

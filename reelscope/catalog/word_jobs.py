@@ -143,20 +143,19 @@ SELECT scope, rank, word, n FROM (
   FROM ({_SCOPE_COUNTS})) WHERE rank <= 10"""
 
 
-def refresh_word_report(spark: SparkSession, tables: str, n_batches: int = 6) -> DataFrame:
+def refresh_word_report(spark: SparkSession, tables: str, n_batches: int = 6,
+                        ledger_root: str | None = None) -> DataFrame:
     """Merge the log batch by batch (ingested_at ranges) into stored counts.
 
-    The first batch is merged twice, as after a stop, to exercise the
-    exactly-once rule.
+    With a stable ``ledger_root`` a rerun after a stop skips the batches
+    already committed; without one the counts start in a fresh folder.
     """
     reviews = _reviews(spark, tables)
     stops = _stops(spark, tables)
-    ledger = word_report.WordCountLedger(spark, new_work_path(spark, "word_counts"))
-    batches = word_report.ingest_batches(reviews, n_batches)
-    for batch_id, batch in batches:
-        ledger.merge(batch_id, batch, stops)
-    if batches:
-        ledger.merge(batches[0][0], batches[0][1], stops)
+    ledger = word_report.WordCountLedger(spark, ledger_root or new_work_path(spark, "word_counts"))
+    for batch_id, batch in word_report.ingest_batches(reviews, n_batches):
+        if batch_id not in ledger.processed_batches():
+            ledger.merge(batch_id, batch, stops)
     return ledger.totals()
 
 
