@@ -60,7 +60,7 @@ def stream_windowed_sentiment_counts(spark: SparkSession, tables: str) -> DataFr
 
 
 STREAM_WINDOWED_SENTIMENT_COUNTS_SQL = """
-SELECT time_bucket(INTERVAL 1 HOUR, posted_at) AS window_start,
+SELECT to_timestamp(floor(epoch(posted_at) / 3600) * 3600) AS window_start,
        count(*) AS total,
        count(*) FILTER (WHERE sentiment = 'positive') AS positive,
        count(*) FILTER (WHERE sentiment = 'negative') AS negative

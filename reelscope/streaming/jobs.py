@@ -146,10 +146,7 @@ def _publish_top_words(updates: DataFrame, batch_id: int, report_root: str, k: i
     """
     spark = updates.sparkSession
     candidates = updates.select("scope", "word", "n")
-    from reelscope.plans.storage import list_dirs
-
-    earlier = [int(d.split("=", 1)[1]) for d in list_dirs(spark, report_root)
-               if d.startswith("batch=") and int(d.split("=", 1)[1]) < batch_id]
+    earlier = [b for b in _report_batches(spark, report_root) if b < batch_id]
     if earlier:
         previous = spark.read.parquet(f"{report_root}/batch={max(earlier)}")
         candidates = candidates.unionByName(previous.select("scope", "word", "n"))
@@ -178,11 +175,18 @@ def top_words(stream: DataFrame, stop_words: DataFrame, report_root: str, checkp
     return _run(writer, available_now)
 
 
-def read_top_words(spark: SparkSession, report_root: str) -> DataFrame:
-    from reelscope.plans.storage import list_dirs
+def _report_batches(spark: SparkSession, report_root: str) -> list[int]:
+    """Micro-batches whose report was written completely (has ``_SUCCESS``)."""
+    from reelscope.plans.storage import exists, list_dirs
+
+    return [int(d.split("=", 1)[1]) for d in list_dirs(spark, report_root)
+            if d.startswith("batch=") and exists(spark, f"{report_root}/{d}/_SUCCESS")]
 
-    batches = [int(d.split("=", 1)[1]) for d in list_dirs(spark, report_root) if d.startswith("batch=")]
-    return spark.read.parquet(f"{report_root}/batch={max(batches)}").select("scope", "rank", "word", "n")
+
+def read_top_words(spark: SparkSession, report_root: str) -> DataFrame:
+    """The report published by the latest completed micro-batch."""
+    latest = max(_report_batches(spark, report_root))
+    return spark.read.parquet(f"{report_root}/batch={latest}").select("scope", "rank", "word", "n")
 
 
 # ---------------------------------------------------------------- search
