@@ -42,6 +42,7 @@ FROM reviews"""
 
 
 def filter_positive(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews of the view labelled exactly positive."""
     return review_view(_reviews(spark, tables), where=F.col("sentiment") == "positive")
 
 
@@ -49,6 +50,7 @@ FILTER_POSITIVE_SQL = f"SELECT * FROM ({VIEW}) WHERE sentiment = 'positive'"
 
 
 def filter_negative(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews of the view labelled exactly negative."""
     return review_view(_reviews(spark, tables), where=F.col("sentiment") == "negative")
 
 
@@ -62,6 +64,7 @@ def _spoiler_rows(spark: SparkSession, tables: str, with_spoilers: bool) -> Data
 
 
 def filter_spoilers(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews whose spoiler score is above 0, with the score."""
     return _spoiler_rows(spark, tables, True)
 
 
@@ -71,6 +74,7 @@ FROM ({VIEW}) WHERE {SPOILER_SCORE} > 0"""
 
 
 def filter_no_spoilers(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews whose spoiler score is 0 or below (never mentioning spoilers included), with the score."""
     return _spoiler_rows(spark, tables, False)
 
 
@@ -80,6 +84,7 @@ FROM ({VIEW}) WHERE {SPOILER_SCORE} <= 0"""
 
 
 def search_reviews(spark: SparkSession, tables: str, term: str | None = "from") -> DataFrame:
+    """Reviews containing a literal term as a whole word or phrase, ignoring case."""
     return browse.browse_view(_reviews(spark, tables), terms=[term])
 
 
@@ -89,6 +94,7 @@ SELECT * FROM ({VIEW}) WHERE regexp_matches(review, '{literal_search("from")}')"
 
 def refine_search(spark: SparkSession, tables: str,
                   terms: tuple[str | None, ...] = ("from", "of the")) -> DataFrame:
+    """Reviews containing every one of several literal terms."""
     return browse.browse_view(_reviews(spark, tables), terms=list(terms))
 
 
@@ -100,6 +106,7 @@ WHERE regexp_matches(review, '{literal_search("from")}')
 
 def search_reviews_regex(spark: SparkSession, tables: str,
                          pattern: str | None = "great|awful") -> DataFrame:
+    """Reviews matching a user regular expression between word boundaries."""
     return review_view(_reviews(spark, tables), where=matches_regex("review", pattern))
 
 
@@ -116,6 +123,7 @@ _BROWSE_DEFAULT_WHERE = (f"sentiment = 'positive' AND {SPOILER_SCORE} <= 0 "
 def browse_reviews(spark: SparkSession, tables: str, sentiment: str | None = "positive",
                    spoilers: str | None = "without", terms=("from",),
                    order: str | None = "longest") -> DataFrame:
+    """A filtered, ordered browse view with 1-based positions."""
     return browse.browse_reviews(_reviews(spark, tables), sentiment, spoilers, list(terms or []), order)
 
 
@@ -126,6 +134,7 @@ FROM ({VIEW}) WHERE {_BROWSE_DEFAULT_WHERE}"""
 
 
 def order_longest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every review's cleaned length and position, longest first."""
     return browse.order_by_length(_reviews(spark, tables), longest=True)
 
 
@@ -136,6 +145,7 @@ FROM ({VIEW})"""
 
 
 def order_shortest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every review's cleaned length and position, shortest first."""
     return browse.order_by_length(_reviews(spark, tables), longest=False)
 
 
@@ -147,6 +157,7 @@ FROM ({VIEW})"""
 
 def paginate(spark: SparkSession, tables: str, page: int = 2,
              per_page: int = browse.PER_PAGE) -> DataFrame:
+    """One page of six reviews in longest-first order, with positions."""
     page_rows = browse.paginate(_reviews(spark, tables), page, per_page, "longest")
     return page_rows.select("review_id", "review", "sentiment", "position")
 
@@ -159,6 +170,7 @@ SELECT * FROM (
 
 
 def page_count(spark: SparkSession, tables: str, per_page: int = browse.PER_PAGE) -> DataFrame:
+    """Reviews in the view and the pages of six they fill."""
     return browse.page_count(_reviews(spark, tables), per_page)
 
 
@@ -167,6 +179,7 @@ SELECT count(*) AS n_reviews, ((count(*) + 5) // 6)::BIGINT AS pages FROM ({VIEW
 
 
 def sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Total, positive and negative counts of the view."""
     return browse.sentiment_counts(_reviews(spark, tables))
 
 
@@ -193,6 +206,7 @@ SELECT * FROM (
 
 def view_summary(spark: SparkSession, tables: str, sentiment: str | None = None,
                  spoilers: str | None = "with", terms=()) -> DataFrame:
+    """Counts by label and page total of a browse view."""
     return browse.view_summary(_reviews(spark, tables), sentiment, spoilers, list(terms or []))
 
 
@@ -206,6 +220,7 @@ FROM ({VIEW}) WHERE {SPOILER_SCORE} > 0"""
 
 def seek_next_page(spark: SparkSession, tables: str, last_length: int = 1000,
                    last_review_id: int = 0, per_page: int = browse.PER_PAGE) -> DataFrame:
+    """The page after a given (length, review_id), for deep paging."""
     return browse.seek_next_page(_reviews(spark, tables), last_length, last_review_id, per_page)
 
 
@@ -231,6 +246,7 @@ FROM (SELECT review_id, row_number() OVER (ORDER BY length(review) DESC, review_
 
 
 def search_hits_by_term(spark: SparkSession, tables: str) -> DataFrame:
+    """Matching reviews, positive and negative, for every saved search."""
     return search.search_hits_by_term(_reviews(spark, tables), read_table(spark, tables, "search_terms"))
 
 
@@ -258,6 +274,7 @@ GROUP BY t.term_id"""
 
 
 def view_counts_grid(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts and pages for all nine sentiment and spoiler filter pairs."""
     return browse.view_counts_grid(_reviews(spark, tables))
 
 

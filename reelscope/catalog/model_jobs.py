@@ -24,6 +24,7 @@ def _reviews(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def regex_tokenize(spark: SparkSession, tables: str) -> DataFrame:
+    """Each review's model tokens (lower-case runs of letters, digits, underscore)."""
     return sentiment.model_words(_reviews(spark, tables))
 
 
@@ -31,6 +32,7 @@ REGEX_TOKENIZE_SQL = f"SELECT review_id, regexp_extract_all(lower(review), '[a-z
 
 
 def remove_stopwords(spark: SparkSession, tables: str) -> DataFrame:
+    """Each review's model tokens without Spark's English stop words."""
     return sentiment.model_filtered(_reviews(spark, tables))
 
 
@@ -38,6 +40,7 @@ REMOVE_STOPWORDS_SQL = f"SELECT review_id, {MODEL_TOKENS} AS filtered FROM ({VIE
 
 
 def fit_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
+    """The model vocabulary with term frequencies, capped at 262,144 terms."""
     return sentiment_jobs.vocabulary_counts(_reviews(spark, tables))
 
 
@@ -47,6 +50,7 @@ GROUP BY term"""
 
 
 def count_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Non-zero term counts of every review over the fitted vocabulary."""
     view = review_view(_reviews(spark, tables))
     return sentiment.term_counts(sentiment.fit_features(view), view)
 
@@ -58,6 +62,7 @@ GROUP BY review_id, term"""
 
 
 def encode_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """Each review's stored label and numeric class (positive 1, else 0)."""
     ids = dedupe_reviews(_reviews(spark, tables).select("review_id", "sentiment"))
     return ids.select("review_id", "sentiment", sentiment.encode_label("sentiment").alias("label"))
 
@@ -69,6 +74,7 @@ FROM reviews"""
 
 
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
+    """Each review's id-hash split, train (about 70%) or test."""
     ids = dedupe_reviews(_reviews(spark, tables).select("review_id"))
     return ids.select("review_id", sentiment.split_of("review_id").alias("split"))
 
@@ -97,10 +103,12 @@ def _holdout(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def score_holdout(spark: SparkSession, tables: str) -> DataFrame:
+    """Predictions for the held-out labelled reviews."""
     return _holdout(spark, tables).select("review_id", "label", "prediction", "probability")
 
 
 def holdout_accuracy(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of held-out predictions equal to the label."""
     return sentiment_jobs.holdout_accuracy(_holdout(spark, tables))
 
 
@@ -112,6 +120,7 @@ FROM scores"""
 
 
 def evaluate_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Confusion matrix of the held-out predictions."""
     return sentiment_jobs.confusion_matrix(_holdout(spark, tables))
 
 
@@ -126,10 +135,12 @@ GROUP BY cells.label, cells.prediction"""
 
 
 def misclassified_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    """Held-out reviews the model gets wrong, for error analysis."""
     return sentiment_jobs.misclassified(_holdout(spark, tables))
 
 
 def split_class_balance(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews per split and stored label."""
     return sentiment_jobs.split_class_balance(_reviews(spark, tables))
 
 
@@ -142,11 +153,13 @@ GROUP BY 1, 2, 3"""
 
 
 def predict_sentiment(spark: SparkSession, tables: str) -> DataFrame:
+    """Predictions for the unscored review texts."""
     _, model, _ = _trained(spark, tables)
     return sentiment_jobs.predict_texts(model, read_table(spark, tables, "unscored_reviews"))
 
 
 def train_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Train, save and summarize the sentiment model per class."""
     _, _, summary = _trained(spark, tables)
     return summary
 

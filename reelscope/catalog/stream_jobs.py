@@ -25,6 +25,7 @@ def _source(tables: str, name: str) -> str:
 
 
 def stream_ingest_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the log into a table holding each review once."""
     out = new_work_path(spark, "reviews_stream")
     query = stream.ingest_reviews(stream.review_stream(spark, _source(tables, "reviews")),
                                   out, new_work_path(spark, "checkpoint"))
@@ -36,6 +37,7 @@ STREAM_INGEST_REVIEWS_SQL = table_jobs.DEDUPE_REVIEWS_SQL
 
 
 def stream_sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Running total, positive and negative counts over the streamed log."""
     out = new_work_path(spark, "sentiment_counts_stream")
     query = stream.sentiment_counts(stream.review_stream(spark, _source(tables, "reviews")),
                                     out, new_work_path(spark, "checkpoint"))
@@ -51,6 +53,7 @@ FROM (SELECT DISTINCT review_id, sentiment FROM reviews)"""
 
 
 def stream_windowed_sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly counts by posting time over the streamed log, late rows included."""
     out = new_work_path(spark, "windowed_counts_stream")
     query = stream.windowed_sentiment_counts(
         stream.review_stream(spark, _source(tables, "reviews")), out,
@@ -69,6 +72,7 @@ GROUP BY 1"""
 
 
 def stream_top_words(spark: SparkSession, tables: str) -> DataFrame:
+    """The three-scope top-ten report, kept current as the log streams in."""
     out = new_work_path(spark, "top_words_stream")
     query = stream.top_words(stream.review_stream(spark, _source(tables, "reviews")),
                              read_table(spark, tables, "stop_words"), out,
@@ -81,6 +85,7 @@ STREAM_TOP_WORDS_SQL = word_jobs.WORD_REPORT_SQL
 
 
 def stream_saved_search_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Saved-search matches of the streamed reviews, each once."""
     out = new_work_path(spark, "search_matches_stream")
     query = stream.saved_search_matches(
         stream.review_stream(spark, _source(tables, "reviews")),

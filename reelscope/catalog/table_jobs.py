@@ -49,6 +49,7 @@ FROM ({_PARSED})"""
 
 
 def read_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    """Every raw export line split at its last comma, headers kept."""
     return export_lines.read_reviews(_lines(spark, tables))
 
 
@@ -60,6 +61,7 @@ FROM ({_LINES})"""
 
 
 def apply_header(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw export lines without any header line."""
     return export_lines.apply_header(_lines(spark, tables))
 
 
@@ -68,6 +70,7 @@ SELECT line_id, file_name, line_no, value FROM ({_LINES}) WHERE value <> 'review
 
 
 def ingest_review_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Parse the export lines into a written reviews table with stable ids."""
     out = new_work_path(spark, "reviews_from_files")
     ingest.write_reviews_table(_lines(spark, tables), out)
     return spark.read.parquet(out).select(*ingest.REVIEW_FILE_COLUMNS)
@@ -90,6 +93,7 @@ INGEST_NEW_REVIEW_FILES_SQL = _FILE_IDS
 
 
 def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Export lines rejected for a missing comma or a bad label."""
     lines = _lines(spark, tables)
     accepted = new_work_path(spark, "accepted_lines")
     held = new_work_path(spark, "quarantined_lines")
@@ -105,6 +109,7 @@ WHERE NOT has_comma OR sentiment NOT IN ('positive', 'negative')"""
 
 
 def dedupe_reviews_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The review log with one row per review_id, written as a table."""
     out = new_work_path(spark, "reviews_deduplicated")
     maintenance.write_deduplicated(_reviews(spark, tables), out)
     return spark.read.parquet(out)
@@ -114,6 +119,7 @@ DEDUPE_REVIEWS_SQL = "SELECT DISTINCT * FROM reviews"
 
 
 def apply_review_edits(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish the reviews as they stand after the edit feed."""
     reviews = _reviews(spark, tables)
     feed = read_table(spark, tables, "review_edits")
     root = new_work_path(spark, "reviews_current")
@@ -135,6 +141,7 @@ WHERE e.action IS NULL OR e.action <> 'delete'"""
 
 
 def validate_reviews(spark: SparkSession, tables: str) -> DataFrame:
+    """Reviews with missing or blank text or a bad label, with reasons."""
     reviews = _reviews(spark, tables)
     valid = new_work_path(spark, "reviews_valid")
     held = new_work_path(spark, "reviews_quarantined")
@@ -154,6 +161,7 @@ WHERE sentiment IS NULL OR sentiment NOT IN ('positive', 'negative')"""
 
 
 def null_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Null cells per column of the review log, plus their sum."""
     return quality.null_audit(_reviews(spark, tables))
 
 

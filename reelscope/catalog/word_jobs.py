@@ -32,6 +32,7 @@ SELECT * FROM ({_OCCURRENCES}) o WHERE word NOT IN (SELECT word FROM stop_words)
 
 
 def normalize_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct whitespace piece of the texts and its normalized word."""
     return words.normalize_words(_reviews(spark, tables))
 
 
@@ -43,6 +44,7 @@ WHERE piece <> ''"""
 
 
 def tokenize_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Each review's normalized words in order."""
     return words.tokenize_words(_reviews(spark, tables))
 
 
@@ -50,6 +52,7 @@ TOKENIZE_WORDS_SQL = f"SELECT review_id, {TOKENS} AS words FROM ({VIEW})"
 
 
 def word_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Occurrences of every normalized word, stop words kept."""
     return words.word_counts(_reviews(spark, tables))
 
 
@@ -57,6 +60,7 @@ WORD_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_OCCURRENCES}) GROUP BY wo
 
 
 def exclude_stopwords(spark: SparkSession, tables: str) -> DataFrame:
+    """Each review's normalized words without the user's stop words."""
     return words.exclude_stopwords(_reviews(spark, tables), _stops(spark, tables))
 
 
@@ -78,6 +82,7 @@ FROM (SELECT word, count(*) AS n FROM ({_NON_STOP}) WHERE {where} GROUP BY word)
 
 
 def frequent_words(spark: SparkSession, tables: str) -> DataFrame:
+    """All non-stop word counts over every review, ranked."""
     return words.frequent_words(_reviews(spark, tables), _stops(spark, tables), "all")
 
 
@@ -85,6 +90,7 @@ FREQUENT_WORDS_SQL = _frequent_sql("TRUE")
 
 
 def frequent_words_positive(spark: SparkSession, tables: str) -> DataFrame:
+    """All non-stop word counts over positive reviews, ranked."""
     return words.frequent_words(_reviews(spark, tables), _stops(spark, tables), "positive")
 
 
@@ -92,6 +98,7 @@ FREQUENT_WORDS_POSITIVE_SQL = _frequent_sql("sentiment = 'positive'")
 
 
 def frequent_words_negative(spark: SparkSession, tables: str) -> DataFrame:
+    """All non-stop word counts over negative reviews, ranked."""
     return words.frequent_words(_reviews(spark, tables), _stops(spark, tables), "negative")
 
 
@@ -104,6 +111,7 @@ SELECT rank, word, n FROM ({_frequent_sql(where)}) WHERE rank <= 10"""
 
 
 def top_words(spark: SparkSession, tables: str, k: int = words.TOP_K) -> DataFrame:
+    """The ten most frequent non-stop words over every review."""
     return words.top_words(_reviews(spark, tables), _stops(spark, tables), "all", k)
 
 
@@ -111,6 +119,7 @@ TOP_WORDS_SQL = _top_sql("TRUE")
 
 
 def top_words_positive(spark: SparkSession, tables: str, k: int = words.TOP_K) -> DataFrame:
+    """The ten most frequent non-stop words in positive reviews."""
     return words.top_words(_reviews(spark, tables), _stops(spark, tables), "positive", k)
 
 
@@ -118,6 +127,7 @@ TOP_WORDS_POSITIVE_SQL = _top_sql("sentiment = 'positive'")
 
 
 def top_words_negative(spark: SparkSession, tables: str, k: int = words.TOP_K) -> DataFrame:
+    """The ten most frequent non-stop words in negative reviews."""
     return words.top_words(_reviews(spark, tables), _stops(spark, tables), "negative", k)
 
 
@@ -163,6 +173,7 @@ REFRESH_WORD_REPORT_SQL = f"SELECT scope, word, n FROM ({_SCOPE_COUNTS})"
 
 
 def top_words_for_view(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten most frequent non-stop words of a browse view."""
     return words.top_words_for_view(_reviews(spark, tables), _stops(spark, tables))
 
 
@@ -178,14 +189,17 @@ WHERE rank <= 10"""
 
 
 def approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
+    """One-pass sketch estimate of the ten most frequent non-stop words."""
     return words.approx_top_words(_reviews(spark, tables), _stops(spark, tables))
 
 
 def approx_vocabulary_size(spark: SparkSession, tables: str) -> DataFrame:
+    """Sketch estimate of distinct normalized words per scope."""
     return words.approx_vocabulary_size(_reviews(spark, tables))
 
 
 def load_stopwords(spark: SparkSession, tables: str) -> DataFrame:
+    """The user's stop list as distinct entries, compared exactly."""
     return words.stop_set(_stops(spark, tables))
 
 

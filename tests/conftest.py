@@ -42,14 +42,14 @@ def spark():
     session.stop()
 
 
-def plan_text(df) -> str:
-    """The formatted physical plan of ``df`` as text."""
+def plan_text(df, mode: str = "formatted") -> str:
+    """The physical plan of ``df`` as text (``mode`` as in ``DataFrame.explain``)."""
     import contextlib
     import io
 
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode=mode)
     return buf.getvalue()
 
 
