@@ -6,16 +6,16 @@ split at ``\\W``), ``StopWordsRemover`` (Spark's English list),
 ``CountVectorizerModel`` and ``NaiveBayesModel``. The vocabulary is fitted
 on *all* labelled-or-not reviews before the split and the classifier on the
 training rows only, so the pipeline is assembled from separately fitted
-stages. Scoring is a map-only transform: the vocabulary and the class
+stages. The vocabulary is ranked by frequency with ties broken by term, so
+two trainings on the same data give bit-identical models. Scoring is a map-only transform: the vocabulary and the class
 weights travel with the task closure, nothing is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import (
-    CountVectorizer,
     CountVectorizerModel,
     RegexTokenizer,
     SQLTransformer,
@@ -49,11 +49,6 @@ def stop_word_remover() -> StopWordsRemover:
     return StopWordsRemover(inputCol="words", outputCol="filtered")
 
 
-def vectorizer(vocab_size: int = VOCAB_SIZE) -> CountVectorizer:
-    return CountVectorizer(inputCol="filtered", outputCol="features", vocabSize=vocab_size,
-                           minDF=1.0, minTF=1.0, binary=False)
-
-
 def classifier() -> NaiveBayes:
     return NaiveBayes(modelType="multinomial", smoothing=1.0, labelCol="label",
                       featuresCol="features")
@@ -100,10 +95,34 @@ def labelled_split(view: DataFrame, seed: int = SPLIT_SEED, share: int = TRAIN_S
         "split", split_of("review_id", seed, share))
 
 
+def term_frequencies(tokens: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    """term, n, rank of the ``vocab_size`` most frequent model tokens.
+
+    Ranked by n descending, ties by term, with the distributed numbering,
+    so the vocabulary (and every feature index) is the same on every run.
+    """
+    from reelscope.operators.numbering import number_rows
+
+    counts = tokens.select(F.explode("filtered").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n"))
+    ranked = number_rows(counts, [F.col("n").desc(), F.col("term").asc()], "rank")
+    return ranked.where(F.col("rank") <= vocab_size)
+
+
+def fit_vocabulary_model(tokens: DataFrame, vocab_size: int = VOCAB_SIZE) -> CountVectorizerModel:
+    """A CountVectorizerModel over the deterministic vocabulary of ``tokens``.
+
+    Only the ranked vocabulary (at most ``vocab_size`` terms, the same bound
+    MLlib's own fit collects) reaches the driver.
+    """
+    vocabulary = [r.term for r in term_frequencies(tokens, vocab_size).orderBy("rank").select("term").collect()]
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="filtered", outputCol="features")
+
+
 def fit_features(view: DataFrame, vocab_size: int = VOCAB_SIZE) -> PipelineModel:
     """Cleaning, tokenizing, stop-word removal and the vocabulary fitted on all rows."""
-    return Pipeline(stages=[text_cleaner(), tokenizer(), stop_word_remover(),
-                            vectorizer(vocab_size)]).fit(view)
+    tokens = token_pipeline().transform(view)
+    return PipelineModel(stages=[*token_pipeline().stages, fit_vocabulary_model(tokens, vocab_size)])
 
 
 def _train_rows(featurized: DataFrame) -> DataFrame:
@@ -127,7 +146,7 @@ def fit_and_summarize(view: DataFrame, seed: int = SPLIT_SEED, share: int = TRAI
     tokens = token_pipeline().transform(labelled_split(view, seed, share)).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        cv_model = vectorizer(vocab_size).fit(tokens)
+        cv_model = fit_vocabulary_model(tokens, vocab_size)
         train = _train_rows(cv_model.transform(tokens))
         nb_model = classifier().fit(train)
         values = F.unwrap_udt("features")["values"]

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators.edits import apply_review_edits
-from reelscope.operators.numbering import number_rows
 from reelscope.operators.sentiment import (
     SPLIT_SEED,
     TRAIN_SHARE,
@@ -16,6 +15,7 @@ from reelscope.operators.sentiment import (
     labelled_split,
     model_filtered,
     score,
+    term_frequencies,
 )
 from reelscope.operators.view import dedupe_reviews, review_view
 from reelscope.plans import storage
@@ -160,8 +160,4 @@ def retrain_after_edits(reviews: DataFrame, edits: DataFrame, model_root: str,
 
 def vocabulary_counts(reviews: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """term, n over all reviews' model tokens, capped at the ``vocab_size`` most frequent."""
-    filtered = model_filtered(reviews)
-    counts = filtered.select(F.explode("filtered").alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n"))
-    ranked = number_rows(counts, [F.col("n").desc(), F.col("term").asc()], "_rank")
-    return ranked.where(F.col("_rank") <= vocab_size).select("term", "n")
+    return term_frequencies(model_filtered(reviews), vocab_size).select("term", "n")

@@ -142,3 +142,25 @@ def test_bayes_table_matches_the_closed_form(spark):
     assert len(want) == len(got)
     for label, term, lp in want:
         assert math.isclose(got[(label, term)], lp, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_evaluation_laws(spark):
+    from reelscope.catalog import model_jobs
+
+    folder = tables_dir("sf0.001")
+    acc = model_jobs.holdout_accuracy(spark, folder).first()
+    cells = {(r.label, r.prediction): r.n for r in model_jobs.evaluate_sentiment_model(spark, folder).collect()}
+    wrong = model_jobs.misclassified_reviews(spark, folder).collect()
+    assert len(cells) == 4 and sum(cells.values()) == acc.n_test
+    assert cells[(0, 0.0)] + cells[(1, 1.0)] == acc.n_correct
+    assert len(wrong) == acc.n_test - acc.n_correct
+    assert all(r.prediction != float(r.label) for r in wrong)
+
+
+def test_saved_model_scores_equal_in_memory_predictions(spark):
+    from reelscope.catalog import model_jobs
+
+    folder = tables_dir("sf0.001")
+    saved = sorted(tuple(r) for r in model_jobs.score_unscored_reviews(spark, folder).collect())
+    fresh = sorted(tuple(r) for r in model_jobs.predict_sentiment(spark, folder).collect())
+    assert saved == fresh and len(saved) > 0
