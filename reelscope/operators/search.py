@@ -48,8 +48,9 @@ def review_keys(view: DataFrame) -> DataFrame:
 
 
 # Term sets up to this many distinct keys are shipped to tasks as one array
-# so each review explodes only the runs some term starts with.
-INLINE_KEYS_MAX = 10_000
+# so each review explodes only the runs some term starts with; larger sets
+# are matched by a hash join on every run.
+INLINE_KEYS_MAX = 1_000
 
 
 def term_matches(view: DataFrame, terms: DataFrame, empty_matches_all: bool = False) -> DataFrame:
@@ -63,8 +64,8 @@ def term_matches(view: DataFrame, terms: DataFrame, empty_matches_all: bool = Fa
         key_array = distinct_keys.agg(F.collect_set("key")).scalar()
         runs = view.select("*", F.array_union(search_tokens("review"), F.array(F.lit(SENTINEL)))
                            .alias("_runs"), key_array.alias("_keys"))
-        wanted = F.filter("_runs", lambda k: F.array_contains(F.col("_keys"), k))
-        rows = runs.select(*view.columns, F.explode(wanted).alias("key"))
+        # hash-based intersection: the review's runs that start some term
+        rows = runs.select(*view.columns, F.explode(F.array_intersect("_runs", "_keys")).alias("key"))
         candidates = rows.join(broadcast_if_small(keyed), "key")
     else:
         candidates = review_keys(view).join(broadcast_if_small(keyed), "key")

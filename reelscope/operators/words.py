@@ -23,8 +23,9 @@ from reelscope.session import broadcast_if_small
 SCOPES = ("all", "positive", "negative")
 TOP_K = 10
 
-# Stop lists up to this size are shipped to tasks as one array value.
-INLINE_STOP_MAX = 10_000
+# Stop lists up to this size are shipped to tasks as one array value; larger
+# ones are joined, so no row pays for scanning a long list.
+INLINE_STOP_MAX = 1_000
 
 
 def tokenize_words(reviews: DataFrame) -> DataFrame:
@@ -63,9 +64,13 @@ def exclude_stopwords(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
         stop_array = stops.agg(F.collect_set("word")).scalar()
         with_stops = view.select("review_id", word_tokens("review").alias("words"),
                                  stop_array.alias("_stops"))
-        return with_stops.select(
+        # array_intersect is hash based; the per-token check then scans only
+        # the few stop words this review actually contains.
+        present = with_stops.select(
+            "review_id", "words", F.array_intersect("words", "_stops").alias("_present"))
+        return present.select(
             "review_id",
-            F.filter("words", lambda w: ~F.array_contains(F.col("_stops"), w)).alias("words"),
+            F.filter("words", lambda w: ~F.array_contains(F.col("_present"), w)).alias("words"),
         )
     # Every review keeps at least one row (posexplode_outer), and stop words
     # are only marked, so a review made of stop words still gets [].
