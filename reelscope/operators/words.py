@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.text import normalize_word, view_text, word_pieces, word_tokens
 from reelscope.operators.browse import browse_predicate, is_label
 from reelscope.operators.numbering import number_rows
-from reelscope.operators.view import review_view
+from reelscope.operators.view import dedupe_reviews, review_view
 from reelscope.session import broadcast_if_small
 
 SCOPES = ("all", "positive", "negative")
@@ -53,25 +53,28 @@ def exclude_stopwords(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """review_id and its normalized words with stop-list entries removed.
 
     A stop list of at most ``INLINE_STOP_MAX`` entries travels to the tasks
-    as one scalar-subquery array and each review's token array is filtered
-    in place: no explode, no shuffle. A larger list is exploded against a
-    broadcast or shuffled anti join and the survivors regrouped in order.
+    as one scalar-subquery array. Each row first intersects its tokens with
+    it (hash based) and the deduplicating aggregate carries that short
+    per-review list, so the order-keeping filter after it only scans the
+    stop words a review actually contains. A larger list is exploded
+    against a broadcast or shuffled join and the survivors regrouped.
     """
-    view = review_view(reviews)
     stops = stop_set(stop_words)
     n_stops = stops.limit(INLINE_STOP_MAX + 1).count()
     if n_stops <= INLINE_STOP_MAX:
         stop_array = stops.agg(F.collect_set("word")).scalar()
-        with_stops = view.select("review_id", word_tokens("review").alias("words"),
-                                 stop_array.alias("_stops"))
-        # array_intersect is hash based; the per-token check then scans only
-        # the few stop words this review actually contains.
-        present = with_stops.select(
-            "review_id", "words", F.array_intersect("words", "_stops").alias("_present"))
-        return present.select(
+        tokens = reviews.select("review_id", word_tokens(view_text("review")).alias("words"))
+        marked = tokens.select(
+            "review_id", "words", F.array_intersect("words", stop_array).alias("_present"))
+        # Copies are identical, so deduplicating after tokenizing is exact;
+        # the aggregate also keeps the optimizer from re-deriving _present
+        # inside the lambda for every token.
+        unique = dedupe_reviews(marked)
+        return unique.select(
             "review_id",
             F.filter("words", lambda w: ~F.array_contains(F.col("_present"), w)).alias("words"),
         )
+    view = review_view(reviews)
     # Every review keeps at least one row (posexplode_outer), and stop words
     # are only marked, so a review made of stop words still gets [].
     tokens = view.select("review_id", F.posexplode_outer(word_tokens("review")).alias("pos", "word"))

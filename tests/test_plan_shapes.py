@@ -59,3 +59,9 @@ def test_saved_searches_join_without_a_nested_loop(tables):
     plan = plan_text(search.search_hits_by_term(tables["reviews"], tables["search_terms"]))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_stop_word_filter_tokenizes_each_review_once(tables):
+    plan = plan_text(words.exclude_stopwords(tables["reviews"], tables["stop_words"]), "extended")
+    optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert optimized.count("regexp_replace(lower(") == 1
