@@ -6,8 +6,7 @@ split at ``\\W``), ``StopWordsRemover`` (Spark's English list),
 ``CountVectorizerModel`` and ``NaiveBayesModel``. The vocabulary is fitted
 on *all* labelled-or-not reviews before the split and the classifier on the
 training rows only, so the pipeline is assembled from separately fitted
-stages. The vocabulary is ranked by frequency with ties broken by term, so
-two trainings on the same data give bit-identical models. Scoring is a map-only transform: the vocabulary and the class
+stages. Scoring is a map-only transform: the vocabulary and the class
 weights travel with the task closure, nothing is shuffled.
 """
 
@@ -16,6 +15,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import (
+    CountVectorizer,
     CountVectorizerModel,
     RegexTokenizer,
     SQLTransformer,
@@ -109,14 +109,16 @@ def term_frequencies(tokens: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFra
     return ranked.where(F.col("rank") <= vocab_size)
 
 
-def fit_vocabulary_model(tokens: DataFrame, vocab_size: int = VOCAB_SIZE) -> CountVectorizerModel:
-    """A CountVectorizerModel over the deterministic vocabulary of ``tokens``.
+def vectorizer(vocab_size: int = VOCAB_SIZE) -> CountVectorizer:
+    """Term counts over the ``vocab_size`` most frequent model tokens."""
+    return CountVectorizer(inputCol="filtered", outputCol="features", vocabSize=vocab_size,
+                           minDF=1.0, minTF=1.0, binary=False)
 
-    Only the ranked vocabulary (at most ``vocab_size`` terms, the same bound
-    MLlib's own fit collects) reaches the driver.
-    """
-    vocabulary = [r.term for r in term_frequencies(tokens, vocab_size).orderBy("rank").select("term").collect()]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="filtered", outputCol="features")
+
+def fit_vocabulary_model(tokens: DataFrame, vocab_size: int = VOCAB_SIZE) -> CountVectorizerModel:
+    """Fit the vocabulary on the JVM (one counting pass; only the capped
+    vocabulary reaches the driver)."""
+    return vectorizer(vocab_size).fit(tokens)
 
 
 def fit_features(view: DataFrame, vocab_size: int = VOCAB_SIZE) -> PipelineModel:

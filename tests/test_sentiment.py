@@ -161,6 +161,11 @@ def test_saved_model_scores_equal_in_memory_predictions(spark):
     from reelscope.catalog import model_jobs
 
     folder = tables_dir("sf0.001")
-    saved = sorted(tuple(r) for r in model_jobs.score_unscored_reviews(spark, folder).collect())
-    fresh = sorted(tuple(r) for r in model_jobs.predict_sentiment(spark, folder).collect())
-    assert saved == fresh and len(saved) > 0
+    saved = {r.review_id: r for r in model_jobs.score_unscored_reviews(spark, folder).collect()}
+    fresh = {r.review_id: r for r in model_jobs.predict_sentiment(spark, folder).collect()}
+    assert saved.keys() == fresh.keys() and len(saved) > 0
+    # two separate trainings: feature order among equally frequent terms may
+    # differ, so scores agree up to floating-point rounding
+    for review_id, row in saved.items():
+        assert row.prediction == fresh[review_id].prediction
+        assert math.isclose(row.probability, fresh[review_id].probability, rel_tol=1e-12, abs_tol=1e-15)
