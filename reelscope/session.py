@@ -42,8 +42,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     partition-local numbering after a range sort), and to keep long
     lineages short so a lost executor recomputes little.
     """
+    from pyspark import StorageLevel
+
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: writing a reliable checkpoint otherwise computes the
+    # rows a second time after the eager action.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
