@@ -231,3 +231,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "doc_id", "n_shingles",
         F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicates` keeps; of rows repeated with id and text, one.
+
+    Only ids travel to the join; texts are moved for repeated ids alone.
+    """
+    columns = docs.columns
+    found = near_duplicates(docs, shingle=shingle, percent=percent)
+    rest = docs.join(found.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(columns)
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1 and doc_id is not null").select("doc_id")
+    once = rest.join(repeated, "doc_id", "left_anti").select(columns)
+    return once.unionByName(rest.join(repeated, "doc_id", "left_semi").select(columns).dropDuplicates(["doc_id", "text"]))

@@ -32,6 +32,9 @@ MARGINS = {"symbols": 0.15, "capitals": 0.2, "repeats": 0.3, "repeated_lines": 0
 MIN_GROUP = 50
 
 
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
+
+
 def _occurrences(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
@@ -137,19 +140,23 @@ def thresholds(measured: DataFrame) -> DataFrame:
     return joined.select("lang", "source", *[limit(n).alias(f"max_{n}") for n in names])
 
 
-def judge(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with their counts, ``base_failed`` and ``kept``.
+def judge(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
+    """Measured documents with ``base_failed``, ``kept`` and the thresholds used.
 
     ``base_failed``: under 50 words, or over half of the words repeated.
     ``kept``: the base rules hold and no signal exceeds the threshold of the
     document's language and source. Null languages and sources are groups of
-    their own. An empty table gives an empty result.
+    their own. Each row is returned once; an empty table gives an empty result.
+
+    ``measured`` is what :func:`measure` returns. It is kept on the executors for
+    the second pass, so drop the text first if it isn't needed.
     """
-    measured = measure(docs, text).persist(StorageLevel.MEMORY_AND_DISK)
-    limits = thresholds(measured).withColumnsRenamed({"lang": "_t_lang", "source": "_t_source"})
-    joined = measured.join(
+    measured = measured.persist(StorageLevel.MEMORY_AND_DISK)
+    limits = thresholds(measured.select(F.col(lang).alias("lang"), F.col(source).alias("source"), *COUNTS))
+    limits = limits.withColumnsRenamed({"lang": "_t_lang", "source": "_t_source"})
+    joined = measured.drop(*[f"max_{name}" for name in MARGINS]).join(
         limits,
-        F.col("lang").eqNullSafe(F.col("_t_lang")) & F.col("source").eqNullSafe(F.col("_t_source")),
+        F.col(lang).eqNullSafe(F.col("_t_lang")) & F.col(source).eqNullSafe(F.col("_t_source")),
         "left",
     )
     usual = F.lit(True)
@@ -163,6 +170,8 @@ def judge(docs: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def quality_filter(docs: DataFrame, text: str = "text") -> DataFrame:
+def quality_filter(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, with their own columns."""
-    return judge(docs.withColumn("_row", F.struct(*[F.col(f"`{c}`") for c in docs.columns])), text).filter("kept").select("_row.*")
+    own = {c: f"_in_{k}" for k, c in enumerate(docs.columns)}
+    judged = judge(measure(docs.toDF(*own.values()), own["text"]), own["lang"], own["source"])
+    return judged.filter("kept").select(*[F.col(new).alias(c) for c, new in own.items()])

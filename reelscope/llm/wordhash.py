@@ -56,19 +56,28 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The byte at which each word starts, in order; texts are divided at ``offsets``."""
+def word_starts(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray | None = None) -> np.ndarray:
+    """The byte at which each word starts, in order; texts are divided at ``offsets``.
+
+    ``kinds`` gives each byte a kind. Words are then also parted between two bytes
+    of different kinds, unless one of them is of kind 0.
+    """
     inside = _IS_WORD[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
+    if kinds is not None:
+        kind = kinds[data]
+        first[1:] |= (kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
     borders = offsets[:-1][offsets[:-1] < len(data)]
     first[borders] = inside[borders]
     return np.flatnonzero(first)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hash_words(
+    data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, the first word of each text (one more entry than texts), start bytes."""
-    starts = word_starts(data, offsets)
+    starts = word_starts(data, offsets, kinds)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
         return np.zeros(0, np.uint64), bounds, starts
