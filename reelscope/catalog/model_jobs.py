@@ -84,22 +84,20 @@ SELECT DISTINCT review_id, CASE WHEN {IS_TRAIN} THEN 'train' ELSE 'test' END AS
 FROM reviews"""
 
 
-def _trained(spark: SparkSession, tables: str):
-    """Train and save the model; return the reviews, the fitted model and its summary."""
-    reviews = _reviews(spark, tables)
-    _, model, summary = sentiment_jobs.train_and_save(reviews, new_work_path(spark, "models"))
-    return reviews, model, summary
+def _trained(spark: SparkSession, tables: str, model_path: str | None = None):
+    """The model saved at ``model_path``, or else one that is trained and saved now."""
+    if model_path is None:
+        model_path, _ = sentiment_jobs.train_sentiment_model(_reviews(spark, tables), new_work_path(spark, "models"))
+    return sentiment_jobs.load_model(spark, model_path)
 
 
 def train_naive_bayes(spark: SparkSession, tables: str) -> DataFrame:
     """Fit and save the model; return its class priors and term weights."""
-    _, model, _ = _trained(spark, tables)
-    return sentiment.bayes_table(model)
+    return sentiment.bayes_table(_trained(spark, tables))
 
 
 def _holdout(spark: SparkSession, tables: str) -> DataFrame:
-    reviews, model, _ = _trained(spark, tables)
-    return sentiment_jobs.holdout_predictions(model, review_view(reviews))
+    return sentiment_jobs.holdout_predictions(_trained(spark, tables), review_view(_reviews(spark, tables)))
 
 
 def score_holdout(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,16 +150,15 @@ FROM (SELECT DISTINCT review_id, sentiment FROM reviews)
 GROUP BY 1, 2, 3"""
 
 
-def predict_sentiment(spark: SparkSession, tables: str) -> DataFrame:
-    """Predictions for the unscored review texts."""
-    _, model, _ = _trained(spark, tables)
+def predict_sentiment(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
+    """Predictions for the unscored review texts, by the saved model at ``model_path`` if given."""
+    model = _trained(spark, tables, model_path)
     return sentiment_jobs.predict_texts(model, read_table(spark, tables, "unscored_reviews"))
 
 
 def train_sentiment_model(spark: SparkSession, tables: str) -> DataFrame:
     """Train, save and summarize the sentiment model per class."""
-    _, _, summary = _trained(spark, tables)
-    return summary
+    return sentiment.model_summary(_trained(spark, tables))
 
 
 _TRAIN_SUMMARY = f"""
@@ -180,22 +177,21 @@ GROUP BY c.label"""
 TRAIN_SENTIMENT_MODEL_SQL = _TRAIN_SUMMARY.replace("{view}", VIEW)
 
 
-def score_unscored_reviews(spark: SparkSession, tables: str) -> DataFrame:
-    """Train and save a model, then score the unscored texts with the saved copy."""
-    model_root = new_work_path(spark, "models")
-    sentiment_jobs.train_sentiment_model(_reviews(spark, tables), model_root)
-    model_path = sentiment_jobs.latest_model_path(spark, model_root)
-    out = new_work_path(spark, "scores")
-    texts = read_table(spark, tables, "unscored_reviews")
-    sentiment_jobs.score_and_write(model_path, texts, out)
+def score_unscored_reviews(spark: SparkSession, tables: str, model_path: str | None = None,
+                           out: str | None = None) -> DataFrame:
+    """Score the unscored texts with a saved model (trained first if none is given) and write the scores."""
+    if model_path is None:
+        model_path, _ = sentiment_jobs.train_sentiment_model(_reviews(spark, tables), new_work_path(spark, "models"))
+    out = out or new_work_path(spark, "scores")
+    sentiment_jobs.score_and_write(model_path, read_table(spark, tables, "unscored_reviews"), out)
     return spark.read.parquet(out).select("review_id", "prediction", "probability")
 
 
-def retrain_after_edits(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply the edit feed, retrain, and save the model as a new version."""
+def retrain_after_edits(spark: SparkSession, tables: str, model_root: str | None = None) -> DataFrame:
+    """Apply the edit feed, retrain, and save the model as a new version under ``model_root``."""
     _, summary = sentiment_jobs.retrain_after_edits(
         _reviews(spark, tables), read_table(spark, tables, "review_edits"),
-        new_work_path(spark, "models"))
+        model_root or new_work_path(spark, "models"))
     return summary
 
 

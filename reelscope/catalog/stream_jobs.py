@@ -110,14 +110,17 @@ SELECT t.term_id, v.review_id, v.posted_at
 FROM t JOIN v ON regexp_matches(v.review, t.pattern)"""
 
 
-def stream_score_reviews(spark: SparkSession, tables: str) -> DataFrame:
-    """Train and save a model, then score the unscored texts as a stream."""
-    model_root = new_work_path(spark, "models")
-    sentiment_jobs.train_sentiment_model(read_table(spark, tables, "reviews"), model_root)
-    model = sentiment_jobs.load_model(sentiment_jobs.latest_model_path(spark, model_root))
-    out = new_work_path(spark, "scores_stream")
+def stream_score_reviews(spark: SparkSession, tables: str, model_path: str | None = None,
+                         out: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Score the unscored texts as a stream with a saved model (trained first if none is given).
+
+    With the same ``out`` and ``checkpoint``, a later call scores what is new.
+    """
+    if model_path is None:
+        model_path, _ = sentiment_jobs.train_sentiment_model(read_table(spark, tables, "reviews"), new_work_path(spark, "models"))
+    out = out or new_work_path(spark, "scores_stream")
     query = stream.score_reviews(stream.text_stream(spark, _source(tables, "unscored_reviews")),
-                                 model, out, new_work_path(spark, "checkpoint"))
+                                 sentiment_jobs.load_model(spark, model_path), out,
+                                 checkpoint or new_work_path(spark, "checkpoint"))
     query.awaitTermination()
     return spark.read.parquet(out).select("review_id", "submitted_at", "prediction", "probability")
-

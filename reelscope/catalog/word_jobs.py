@@ -155,17 +155,13 @@ SELECT scope, rank, word, n FROM (
 
 def refresh_word_report(spark: SparkSession, tables: str, n_batches: int = 6,
                         ledger_root: str | None = None) -> DataFrame:
-    """Merge the log batch by batch (ingested_at ranges) into stored counts.
+    """Merge the reviews that aren't counted yet into stored per-scope counts.
 
-    With a stable ``ledger_root`` a rerun after a stop skips the batches
-    already committed; without one the counts start in a fresh folder.
+    With a stable ``ledger_root`` each call adds what has arrived since the last
+    one, whenever it was logged; without one the counts start in a fresh folder.
     """
-    reviews = _reviews(spark, tables)
-    stops = _stops(spark, tables)
     ledger = word_report.WordCountLedger(spark, ledger_root or new_work_path(spark, "word_counts"))
-    for batch_id, batch in word_report.ingest_batches(reviews, n_batches):
-        if batch_id not in ledger.processed_batches():
-            ledger.merge(batch_id, batch, stops)
+    ledger.refresh(_reviews(spark, tables), _stops(spark, tables), n_batches)
     return ledger.totals()
 
 

@@ -164,9 +164,10 @@ def search_fold(text: Column | str) -> Column:
     Upper- then lower-casing maps every character that case-insensitive
     matching treats as equal (such as the long s and ``s``, or final and
     medial sigma) to one form; the dotted capital I is mapped first
-    because its lower case is two characters.
+    because its lower case is two characters. Lower-casing a capital sigma gives
+    its final form at the end of a word only, so that is mapped last.
     """
-    return F.lower(F.upper(F.translate(_col(text), "İ", "I")))
+    return F.translate(F.lower(F.upper(F.translate(_col(text), "İ", "I"))), "ς", "σ")
 
 
 def search_tokens(text: Column | str) -> Column:

@@ -1,19 +1,17 @@
-"""Bag-of-words multinomial Naive Bayes sentiment model on MLlib.
-
-The fitted model is one ``PipelineModel``: a SQL stage that cleans the
-text (double breaks to a space, null to ''), ``RegexTokenizer`` (lower-case,
-split at ``\\W``), ``StopWordsRemover`` (Spark's English list),
-``CountVectorizerModel`` and ``NaiveBayesModel``. The vocabulary is fitted
-on *all* labelled-or-not reviews before the split and the classifier on the
-training rows only, so the pipeline is assembled from separately fitted
-stages. Scoring is a map-only transform: the vocabulary and the class
-weights travel with the task closure, nothing is shuffled.
+"""Bag-of-words multinomial Naive Bayes sentiment model.
+
+Texts are cleaned and tokenized by MLlib stages. The model itself is a table of
+counts with one row per term of *all* reviews: how often the term occurs in the
+training reviews of either class. It has no limit on its vocabulary, is built in
+one aggregation and never gathered on the driver. Scoring joins the terms of the
+texts with it; review texts take no part in that join.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import (
     CountVectorizer,
     CountVectorizerModel,
@@ -21,13 +19,13 @@ from pyspark.ml.feature import (
     SQLTransformer,
     StopWordsRemover,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import DOUBLE_BREAK
 from reelscope.operators.view import review_view
 
+# Limit of the ranked vocabulary and of count vectors; the classifier has none.
 VOCAB_SIZE = 262_144
 SPLIT_SEED = 0
 TRAIN_SHARE = 70
@@ -49,11 +47,6 @@ def stop_word_remover() -> StopWordsRemover:
     return StopWordsRemover(inputCol="words", outputCol="filtered")
 
 
-def classifier() -> NaiveBayes:
-    return NaiveBayes(modelType="multinomial", smoothing=1.0, labelCol="label",
-                      featuresCol="features")
-
-
 def token_pipeline() -> PipelineModel:
     """Cleaning, tokenizing and stop-word removal (nothing to fit)."""
     return PipelineModel(stages=[text_cleaner(), tokenizer(), stop_word_remover()])
@@ -127,73 +120,70 @@ def fit_features(view: DataFrame, vocab_size: int = VOCAB_SIZE) -> PipelineModel
     return PipelineModel(stages=[*token_pipeline().stages, fit_vocabulary_model(tokens, vocab_size)])
 
 
-def _train_rows(featurized: DataFrame) -> DataFrame:
-    return featurized.where((F.col("split") == "train") & F.col("sentiment").isNotNull())
+def fit_sentiment_model(view: DataFrame, seed: int = SPLIT_SEED, share: int = TRAIN_SHARE) -> DataFrame:
+    """The model: ``term``, ``n_0`` and ``n_1``, its occurrences in the training texts of each class.
 
-
-def fit_and_summarize(view: DataFrame, seed: int = SPLIT_SEED, share: int = TRAIN_SHARE,
-                      vocab_size: int = VOCAB_SIZE) -> tuple[PipelineModel, DataFrame]:
-    """Fit the model and summarize its training rows from one tokenization.
-
-    The deduplicated, tokenized reviews are persisted while the vocabulary,
-    the classifier and the per-label summary (label, n_docs, n_tokens,
-    vocabulary_size) are computed, so the deduplication shuffle and the
-    tokenizer run once instead of once per MLlib pass. The small summary is
-    materialized before the persisted rows are released.
-    """
-    from pyspark import StorageLevel
-
-    from reelscope.session import cut_lineage
-
-    tokens = token_pipeline().transform(labelled_split(view, seed, share)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        cv_model = fit_vocabulary_model(tokens, vocab_size)
-        train = _train_rows(cv_model.transform(tokens))
-        nb_model = classifier().fit(train)
-        values = F.unwrap_udt("features")["values"]
-        per_label = train.groupBy("label").agg(
-            F.count(F.lit(1)).alias("n_docs"),
-            F.sum(F.aggregate(values, F.lit(0.0), lambda a, x: a + x)).cast("long").alias("n_tokens"),
-        )
-        labels = view.sparkSession.range(2).select(F.col("id").cast("int").alias("label"))
-        summary = cut_lineage(labels.join(per_label, "label", "left").select(
-            "label",
-            F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"),
-            F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"),
-            F.lit(len(cv_model.vocabulary)).cast("long").alias("vocabulary_size"),
-        ))
-    finally:
-        tokens.unpersist()
-    return PipelineModel(stages=[*token_pipeline().stages, cv_model, nb_model]), summary
-
-
-def fit_sentiment_model(view: DataFrame, seed: int = SPLIT_SEED, share: int = TRAIN_SHARE,
-                        vocab_size: int = VOCAB_SIZE) -> PipelineModel:
-    """Fit the vocabulary on every review, then Naive Bayes on training rows.
-
-    ``view`` holds review_id, review (raw or cleaned) and sentiment, one
-    row per review. Training rows are those in the training split with a
-    non-null sentiment.
+    ``view`` holds review_id, review (raw or cleaned) and sentiment, one row per
+    review. Training rows are those in the training split with a non-null
+    sentiment. Terms of other reviews are part of the vocabulary with counts of
+    0. The row whose term is null counts the training rows themselves.
     """
-    return fit_and_summarize(view, seed, share, vocab_size)[0]
+    split = labelled_split(view, seed, share).select(
+        "review", F.when((F.col("split") == "train") & F.col("sentiment").isNotNull(), F.col("label")).alias("label"))
+    tokens = token_pipeline().transform(split)
+    # Each review gives one null besides its terms, so one pass counts both.
+    terms = tokens.select("label", F.explode(F.concat(F.array(F.lit(None).cast("string")), "filtered")).alias("term"))
+    return terms.groupBy("term").agg(*[F.count_if(F.col("label") == c).alias(f"n_{c}") for c in (0, 1)])
+
+
+def model_summary(model: DataFrame) -> DataFrame:
+    """label, n_docs (training rows), n_tokens (terms in them) and vocabulary_size."""
+    is_term = F.col("term").isNotNull()
+    totals = model.agg(F.count_if(is_term).alias("vocabulary_size"), *[
+        F.coalesce(F.sum(F.when(is_term if kind == "tokens" else ~is_term, F.col(f"n_{c}"))), F.lit(0)).alias(f"{kind}_{c}")
+        for kind in ("docs", "tokens") for c in (0, 1)
+    ])
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("label"), F.col(f"docs_{c}").alias("n_docs"), F.col(f"tokens_{c}").alias("n_tokens"),
+                 "vocabulary_size") for c in (0, 1)
+    ])).alias("c")).select("c.*")
+
+
+def model_weights(model: DataFrame) -> tuple[DataFrame, list[float]]:
+    """``term`` with its log-probability in each class (``w_0``, ``w_1``), and the two class priors."""
+    classes = {r.label: r for r in model_summary(model).collect()}
+    n_docs = sum(r.n_docs for r in classes.values())
+    priors = [math.log((classes[c].n_docs + 1) / (n_docs + 2)) for c in (0, 1)]
+    weights = model.filter("term is not null").select("term", *[
+        F.log((F.col(f"n_{c}") + 1) / F.lit(classes[c].n_tokens + classes[c].vocabulary_size)).alias(f"w_{c}") for c in (0, 1)
+    ])
+    return weights, priors
 
 
 def vocabulary_model(model: PipelineModel) -> CountVectorizerModel:
     return next(s for s in model.stages if isinstance(s, CountVectorizerModel))
 
 
-def bayes_model(model: PipelineModel) -> NaiveBayesModel:
-    return next(s for s in model.stages if isinstance(s, NaiveBayesModel))
+def score(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """Input columns plus prediction (0.0 / 1.0) and probability of positive.
 
-
-def score(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """Input columns plus prediction (0.0 / 1.0) and probability of positive."""
-    scored = model.transform(texts)
-    keep = [c for c in texts.columns]
-    return scored.select(
-        *keep, "prediction",
-        vector_to_array("probability")[1].alias("probability"))
+    ``texts`` has one row per review_id. Terms outside the vocabulary count for
+    nothing; on a tie the prediction is 0. Only ids and terms are shuffled, each
+    term once per review; a term that most reviews hold makes a skewed partition,
+    which adaptive execution splits.
+    """
+    weights, priors = model_weights(model)
+    counts = token_pipeline().transform(texts.select("review_id", "review")).select(
+        "review_id", F.explode("filtered").alias("term")).groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+    sums = counts.join(weights, "term").groupBy("review_id").agg(*[
+        # Added up in order of size, so that a score is the same to the last bit on every run.
+        F.aggregate(F.array_sort(F.collect_list(F.col("tf") * F.col(f"w_{c}"))), F.lit(0.0), lambda a, x: a + x).alias(f"_s{c}")
+        for c in (0, 1)])
+    s0, s1 = (F.lit(priors[c]) + F.coalesce(f"_s{c}", F.lit(0.0)) for c in (0, 1))
+    return texts.join(sums, "review_id", "left").select(
+        *[texts[c] for c in texts.columns],
+        (s1 > s0).cast("double").alias("prediction"),
+        (1 / (1 + F.exp(s0 - s1))).alias("probability"))
 
 
 def vocabulary_table(model: PipelineModel) -> DataFrame:
@@ -203,26 +193,14 @@ def vocabulary_table(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(list(enumerate(cv.vocabulary)), "term_index int, term string")
 
 
-def bayes_table(model: PipelineModel) -> DataFrame:
-    """label, term, log_prob: class priors (term null) and term weights.
-
-    Built from the fitted model's parameters, whose size is bounded by the
-    vocabulary cap.
-    """
-    import pandas as pd
-
-    cv = vocabulary_model(model)
-    nb = bayes_model(model)
-    theta = nb.theta.toArray()
-    pi = nb.pi.toArray()
-    frames = []
-    for label in range(len(pi)):
-        frames.append(pd.DataFrame({"label": [label], "term": [None], "log_prob": [float(pi[label])]}))
-        frames.append(pd.DataFrame({"label": label, "term": cv.vocabulary,
-                                    "log_prob": theta[label]}))
-    pdf = pd.concat(frames, ignore_index=True)
-    pdf["label"] = pdf["label"].astype("int32")
-    return _spark().createDataFrame(pdf, "label int, term string, log_prob double")
+def bayes_table(model: DataFrame) -> DataFrame:
+    """label, term, log_prob: class priors (term null) and the weights of all terms."""
+    weights, priors = model_weights(model)
+    rows = weights.select("term", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("label"), F.col(f"w_{c}").alias("log_prob")) for c in (0, 1)
+    ])).alias("w")).select("w.label", "term", "w.log_prob")
+    prior_rows = model.sparkSession.createDataFrame([(c, None, priors[c]) for c in (0, 1)], rows.schema)
+    return prior_rows.unionByName(rows)
 
 
 def term_counts(model: PipelineModel, texts: DataFrame) -> DataFrame:

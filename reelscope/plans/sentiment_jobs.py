@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +10,10 @@ from reelscope.operators.sentiment import (
     SPLIT_SEED,
     TRAIN_SHARE,
     VOCAB_SIZE,
-    fit_and_summarize,
+    fit_sentiment_model,
     labelled_split,
     model_filtered,
+    model_summary,
     score,
     term_frequencies,
 )
@@ -26,65 +26,27 @@ def train_sentiment_model(reviews: DataFrame, model_root: str, seed: int = SPLIT
     """Fit on the deduplicated reviews, save a new model version, summarize.
 
     Returns the saved model path and a per-label summary: label, n_docs
-    (training rows), n_tokens (vocabulary-term occurrences in them) and
-    vocabulary_size.
+    (training rows), n_tokens (terms in them) and vocabulary_size.
     """
-    path, _, summary = train_and_save(reviews, model_root, seed, share)
-    return path, summary
+    path = save_model(fit_sentiment_model(review_view(reviews), seed, share), model_root)
+    return path, model_summary(load_model(reviews.sparkSession, path))
 
 
-def train_and_save(reviews: DataFrame, model_root: str, seed: int = SPLIT_SEED,
-                   share: int = TRAIN_SHARE) -> tuple[str, PipelineModel, DataFrame]:
-    """Like :func:`train_sentiment_model`, also returning the fitted model."""
-    model, summary = fit_and_summarize(review_view(reviews), seed, share)
-    return save_model(model, model_root), model, summary
-
-
-def save_model(model: PipelineModel, model_root: str) -> str:
+def save_model(model: DataFrame, model_root: str) -> str:
     """Save as a new version beside earlier ones; older versions stay usable."""
-    import time
-    import uuid
-
-    path = f"{model_root.rstrip('/')}/v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    model.write().save(path)
-    return path
+    return storage.publish(model, model_root)
 
 
 def latest_model_path(spark: SparkSession, model_root: str) -> str:
-    versions = [d for d in storage.list_dirs(spark, model_root) if d.startswith("v=")]
-    complete = [v for v in versions if storage.exists(spark, f"{model_root}/{v}/stages")]
-    if not complete:
-        raise FileNotFoundError(f"no saved model under {model_root}")
-    return f"{model_root.rstrip('/')}/{complete[-1]}"
-
-
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The newest model that was saved completely; one left half-saved by a stop is passed over."""
+    return storage.latest_path(spark, model_root)
 
 
-def training_summary(model: PipelineModel, view: DataFrame, seed: int = SPLIT_SEED,
-                     share: int = TRAIN_SHARE) -> DataFrame:
-    """label, n_docs, n_tokens, vocabulary_size over the training rows."""
-    from reelscope.operators.sentiment import vocabulary_model
-
-    vocab_size = len(vocabulary_model(model).vocabulary)
-    feats = PipelineModel(stages=model.stages[:4]).transform(labelled_split(view, seed, share))
-    train = feats.where((F.col("split") == "train") & F.col("sentiment").isNotNull())
-    values = F.unwrap_udt("features")["values"]
-    per_label = train.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.sum(F.aggregate(values, F.lit(0.0), lambda a, x: a + x)).cast("long").alias("n_tokens"),
-    )
-    labels = view.sparkSession.range(2).select(F.col("id").cast("int").alias("label"))
-    return labels.join(per_label, "label", "left").select(
-        "label",
-        F.coalesce("n_docs", F.lit(0)).cast("long").alias("n_docs"),
-        F.coalesce("n_tokens", F.lit(0)).cast("long").alias("n_tokens"),
-        F.lit(vocab_size).cast("long").alias("vocabulary_size"),
-    )
+def load_model(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("term string, n_0 long, n_1 long").parquet(path)
 
 
-def holdout_predictions(model: PipelineModel, view: DataFrame, seed: int = SPLIT_SEED,
+def holdout_predictions(model: DataFrame, view: DataFrame, seed: int = SPLIT_SEED,
                         share: int = TRAIN_SHARE) -> DataFrame:
     """Held-out reviews with a label: review_id, sentiment, review, label, prediction, probability."""
     held = labelled_split(view, seed, share).where(
@@ -130,15 +92,10 @@ def split_class_balance(reviews: DataFrame, seed: int = SPLIT_SEED,
         F.first("label").alias("label"), F.count(F.lit(1)).alias("n"))
 
 
-def predict_texts(model: PipelineModel, texts: DataFrame) -> DataFrame:
-    """review_id, prediction, probability for each distinct review_id.
-
-    Copies of a text score identically, so every row is scored map-side
-    and only the three short result columns are deduplicated: the texts
-    themselves are never shuffled.
-    """
-    scored = score(model, texts.select("review_id", "review"))
-    return dedupe_reviews(scored.select("review_id", "prediction", "probability"))
+def predict_texts(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """review_id, prediction, probability for each distinct review_id."""
+    scored = score(model, dedupe_reviews(texts.select("review_id", "review")))
+    return scored.select("review_id", "prediction", "probability")
 
 
 def score_and_write(model_path: str, texts: DataFrame, out_path: str) -> str:
@@ -147,7 +104,7 @@ def score_and_write(model_path: str, texts: DataFrame, out_path: str) -> str:
     The output folder is replaced as a whole by each run, so a rerun after
     a stop leaves exactly one row per review_id.
     """
-    predict_texts(load_model(model_path), texts).write.mode("overwrite").parquet(out_path)
+    predict_texts(load_model(texts.sparkSession, model_path), texts).write.mode("overwrite").parquet(out_path)
     return out_path
 
 

@@ -28,7 +28,8 @@ class WordCountLedger:
     State under ``root``:
 
     * ``seen/batch=<b>``: review_ids first counted by batch ``b``;
-    * ``counts/batch=<b>``: (scope, word, n) that batch ``b`` added.
+    * ``counts/batch=<b>``: (scope, word, n) that batch ``b`` added;
+    * ``done/batch=<b>``: written last; without it a batch doesn't count.
 
     A batch only counts reviews no earlier batch has seen, and rewriting
     a batch replaces exactly its own partitions (dynamic partition
@@ -45,14 +46,32 @@ class WordCountLedger:
                 if d.startswith("batch=")]
 
     def processed_batches(self) -> list[int]:
-        """Batches whose contribution is committed (the count table is written last)."""
-        return sorted(self._batches("counts"))
+        """Batches that were written completely."""
+        return sorted(self._batches("done"))
 
-    def _seen_before(self, batch_id: int) -> DataFrame | None:
-        if not [b for b in self._batches("seen") if b < batch_id]:
-            return None
-        seen = self.spark.read.schema("review_id long, batch int").parquet(f"{self.root}/seen")
-        return seen.where(F.col("batch") < batch_id).select("review_id")
+    def _read(self, name: str, schema: str, batches: list[int]) -> DataFrame:
+        if not batches:
+            return self.spark.createDataFrame([], f"{schema}, batch int")
+        rows = self.spark.read.schema(f"{schema}, batch int").option("basePath", f"{self.root}/{name}")
+        return rows.parquet(*[f"{self.root}/{name}/batch={b}" for b in batches])
+
+    def _seen_before(self, batch_id: int | None = None) -> DataFrame | None:
+        """Ids counted by batches before ``batch_id``, or by any; None if there are no such batches."""
+        batches = [b for b in self.processed_batches() if batch_id is None or b < batch_id]
+        return self._read("seen", "review_id long", batches).select("review_id") if batches else None
+
+    def refresh(self, reviews: DataFrame, stop_words: DataFrame, n_batches: int = 1) -> None:
+        """Count every review of the log that isn't counted yet, as ``n_batches`` new batches.
+
+        What is new is decided by the stored ids alone, so reviews that are
+        logged late, and the rest of a run that stopped, are counted as well.
+        """
+        seen = self._seen_before()
+        if seen is not None:
+            reviews = reviews.join(seen, "review_id", "left_anti").select(reviews.columns)
+        first = max(self.processed_batches(), default=-1) + 1
+        for number, batch in ingest_batches(reviews, n_batches):
+            self.merge(first + number, batch, stop_words)
 
     def merge(self, batch_id: int, reviews: DataFrame, stop_words: DataFrame) -> None:
         """Count the reviews of one batch that no earlier batch counted.
@@ -76,10 +95,11 @@ class WordCountLedger:
         counts = scope_counts(view, stop_words).withColumn("batch", F.lit(batch_id))
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(f"{self.root}/counts"))
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.root}/done/batch={batch_id}")
 
     def totals(self) -> DataFrame:
-        """scope, word, n summed over every committed batch."""
-        counts = self.spark.read.parquet(f"{self.root}/counts")
+        """scope, word, n summed over every completed batch."""
+        counts = self._read("counts", "scope string, word string, n long", self.processed_batches())
         return counts.groupBy("scope", "word").agg(F.sum("n").cast("long").alias("n"))
 
     def report(self, k: int = TOP_K) -> DataFrame:
@@ -90,11 +110,11 @@ def ingest_batches(reviews: DataFrame, n_batches: int) -> list[tuple[int, DataFr
     """Split the arrival log into ``n_batches`` consecutive ingested_at ranges.
 
     Range bounds come from one min/max aggregate; each batch is a filter
-    on the log, so no batch is ever collected.
+    on the log, so no batch is ever collected. Rows without a time are in the first.
     """
     bounds = reviews.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
     if bounds["lo"] is None:
-        return []
+        return [] if reviews.isEmpty() else [(0, reviews)]
     lo = bounds["lo"]
     span = (bounds["hi"] - lo) / n_batches
     out = []
@@ -103,5 +123,7 @@ def ingest_batches(reviews: DataFrame, n_batches: int) -> list[tuple[int, DataFr
         cond = F.col("ingested_at") >= F.lit(start)
         if b < n_batches - 1:
             cond = cond & (F.col("ingested_at") < F.lit(lo + span * (b + 1)))
+        if b == 0:
+            cond = cond | F.col("ingested_at").isNull()
         out.append((b, reviews.where(cond)))
     return out

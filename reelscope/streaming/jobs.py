@@ -23,7 +23,6 @@ local disk of the executors and in checkpoints, not in JVM heap.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -207,11 +206,13 @@ def saved_search_matches(stream: DataFrame, terms: DataFrame, out_path: str, che
 
 # ---------------------------------------------------------------- scoring
 
-def score_reviews(stream: DataFrame, model: PipelineModel, out_path: str, checkpoint: str,
+def score_reviews(stream: DataFrame, model: DataFrame, out_path: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Score each arriving review_id once with a saved model; append the scores."""
+    """Score each arriving review_id once with a saved model; each batch writes its own partition."""
     texts = distinct_reviews(stream).select("review_id", "submitted_at", "review")
-    scored = score(model, texts).select("review_id", "submitted_at", "prediction", "probability")
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
-    return _run(writer, available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = score(model, batch).select("review_id", "submitted_at", "prediction", "probability")
+        _write_batch(scored, out_path, batch_id)
+
+    return _run(texts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)

@@ -26,6 +26,24 @@ def test_word_count_ledger_rerun_changes_nothing(spark):
     assert sorted(tuple(r) for r in direct.collect()) == once
 
 
+def test_word_counts_follow_a_growing_log(spark):
+    """Made-up log: half of it, then all of it with late rows and copies, then the same again."""
+    folder = tables_dir("sf0.001")
+    reviews, stops = read_table(spark, folder, "reviews"), read_table(spark, folder, "stop_words")
+    ledger = word_report.WordCountLedger(spark, new_work_path(spark, "ledger"))
+    ledger.refresh(reviews.limit(0), stops, 2)
+    assert ledger.totals().count() == 0
+    # Every second id, so that the rest is logged before and after what is counted.
+    ledger.refresh(reviews.where("review_id % 2 = 0"), stops, 2)
+    ledger.refresh(reviews, stops, 2)
+    want = sorted(tuple(r) for r in words.scope_counts(words.review_view(reviews), stops).collect())
+    assert sorted(tuple(r) for r in ledger.totals().collect()) == want
+    batches = ledger.processed_batches()
+    ledger.refresh(reviews, stops, 2)
+    assert ledger.processed_batches() == batches
+    assert sorted(tuple(r) for r in ledger.totals().collect()) == want
+
+
 def test_publishing_edits_twice_gives_identical_versions(spark):
     folder = tables_dir("sf0.001")
     reviews, feed = read_table(spark, folder, "reviews"), read_table(spark, folder, "review_edits")

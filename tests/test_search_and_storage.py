@@ -21,9 +21,10 @@ TEXTS = [
     (6, None, "positive"),
     (7, "the end. The End? theend", "neutral"),
     (7, "the end. The End? theend", "neutral"),
+    (8, "ΟΔΟΣ'Α", "positive"),
 ]
 TERMS = [(1, "great"), (2, "("), (3, "cat|dog"), (4, "  twist  "), (5, "映画"),
-         (6, ""), (7, None), (8, "the end"), (9, "zzz"), (10, "end?"), (11, "a.b")]
+         (6, ""), (7, None), (8, "the end"), (9, "zzz"), (10, "end?"), (11, "a.b"), (12, "οδος")]
 
 
 def test_search_hits_match_brute_force(spark):

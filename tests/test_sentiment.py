@@ -58,7 +58,7 @@ def test_saved_model_scores_identically(spark, small_model):
     root = new_work_path(spark, "models")
     path = sentiment_jobs.save_model(small_model, root)
     assert sentiment_jobs.latest_model_path(spark, root) == path
-    loaded = sentiment_jobs.load_model(path)
+    loaded = sentiment_jobs.load_model(spark, path)
     texts = spark.createDataFrame([(i, t) for i, t, _ in TRAIN] + [(9, "great dull")],
                                   "review_id long, review string")
     a = sorted(tuple(r) for r in sentiment.score(small_model, texts).collect())
@@ -101,19 +101,30 @@ def test_term_counts_match_tokens(spark):
     assert len(got) == 8
 
 
-def test_training_summary_counts(spark, small_model):
-    view = spark.createDataFrame(TRAIN, "review_id long, review string, sentiment string")
-    rows = {r.label: r for r in sentiment_jobs.training_summary(small_model, view, share=100).collect()}
+def test_training_summary_counts(small_model):
+    rows = {r.label: r for r in sentiment.model_summary(small_model).collect()}
     assert (rows[1].n_docs, rows[1].n_tokens, rows[1].vocabulary_size) == (2, 5, 5)
     assert (rows[0].n_docs, rows[0].n_tokens) == (2, 5)
 
 
-def test_scoring_is_map_only(spark, small_model):
-    texts = spark.range(10).select(F.col("id").alias("review_id"), F.lit("great").alias("review"))
-    from tests.conftest import plan_text
+def test_vocabulary_has_no_limit(spark):
+    """More made-up terms than the ranked vocabulary may hold: all of them count."""
+    rows, each = 300, 1000
+    assert rows * each > sentiment.VOCAB_SIZE
+    view = spark.range(rows).select(
+        F.col("id").alias("review_id"),
+        F.array_join(F.transform(F.sequence(F.lit(0), F.lit(each - 1)), lambda k: F.concat(F.lit("t"), F.col("id") * each + k)), " ").alias("review"),
+        F.lit("positive").alias("sentiment"))
+    summary = {r.label: r for r in sentiment.model_summary(sentiment.fit_sentiment_model(view, share=100)).collect()}
+    assert summary[1].vocabulary_size == summary[1].n_tokens == rows * each
+
 
-    plan = plan_text(sentiment.score(small_model, texts))
-    assert "Exchange" not in plan
+def test_a_half_saved_model_is_passed_over(spark, small_model):
+    root = new_work_path(spark, "models")
+    path = sentiment_jobs.save_model(small_model, root)
+    # A later version whose job stopped before its commit: data files, no marker.
+    small_model.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/v=999999999999999-stopped")
+    assert sentiment_jobs.latest_model_path(spark, root) == path
 
 
 def test_bayes_table_matches_the_closed_form(spark):
