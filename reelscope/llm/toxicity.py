@@ -30,7 +30,7 @@ STEMS = (4, 6)
 BATCH = 64
 # Passes over the sample; a small sample is passed until so many steps are made.
 EPOCHS = 8
-STEPS = 600
+STEPS = 1200
 RATE = 0.05
 
 
