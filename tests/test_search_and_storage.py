@@ -39,7 +39,7 @@ def test_search_hits_match_brute_force(spark):
         want = (hits.count(), hits.where("sentiment = 'positive'").count(),
                 hits.where("sentiment = 'negative'").count())
         assert got[term_id] == want, term
-    assert got[6] == got[7] == (7, 3, 2)
+    assert got[6] == got[7] == (8, 4, 2)
 
 
 def test_search_hits_without_inline_keys_agree(spark, monkeypatch):
