@@ -6,6 +6,8 @@ after it restates the job for DuckDB over the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,18 +171,47 @@ SELECT * FROM (
   FROM ({VIEW})) WHERE position BETWEEN 7 AND 12"""
 
 
-def page_count(spark: SparkSession, tables: str, per_page: int = browse.PER_PAGE) -> DataFrame:
+def paginate_view(spark: SparkSession, tables: str, page: int = 2, per_page: int = browse.PER_PAGE,
+                  sentiment: str | None = "negative", spoilers: str | None = "without",
+                  terms: Sequence[str | None] | None = ("film",), order: str | None = "shortest") -> DataFrame:
+    """One page of the current browse view with positions and the number of pages in all."""
+    reviews = _reviews(spark, tables)
+    rows = browse.paginate(reviews, page, per_page, order, sentiment, spoilers, terms)
+    pages = browse.page_count(reviews, per_page, sentiment, spoilers, terms)
+    # Both sides are bounded: a page of rows and a single count.
+    return rows.join(pages.select(F.col("pages").alias("total_pages"))).select(
+        "review_id", "review", "sentiment", "position", "total_pages")
+
+
+PAGINATE_VIEW_SQL = f"""
+SELECT * FROM (
+  SELECT review_id, review, sentiment, row_number() OVER (ORDER BY length(review), review_id) AS position,
+         ceil(count(*) OVER () / 6.0)::BIGINT AS total_pages
+  FROM ({VIEW}) WHERE sentiment = 'negative' AND {SPOILER_SCORE} <= 0 AND regexp_matches(review, '{literal_search("film")}'))
+WHERE position BETWEEN 7 AND 12"""
+
+
+def review_length_profile(spark: SparkSession, tables: str,
+                          percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+    """Estimated quantiles of the review length, overall and per sentiment."""
+    return browse.length_profile(_reviews(spark, tables), percents)
+
+
+
+def page_count(spark: SparkSession, tables: str, per_page: int = browse.PER_PAGE, sentiment: str | None = None,
+               spoilers: str | None = None, terms: Sequence[str | None] | None = None) -> DataFrame:
     """Reviews in the view and the pages of six they fill."""
-    return browse.page_count(_reviews(spark, tables), per_page)
+    return browse.page_count(_reviews(spark, tables), per_page, sentiment, spoilers, terms)
 
 
 PAGE_COUNT_SQL = f"""
 SELECT count(*) AS n_reviews, ((count(*) + 5) // 6)::BIGINT AS pages FROM ({VIEW})"""
 
 
-def sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
+def sentiment_counts(spark: SparkSession, tables: str, sentiment: str | None = None, spoilers: str | None = None,
+                     terms: Sequence[str | None] | None = None) -> DataFrame:
     """Total, positive and negative counts of the view."""
-    return browse.sentiment_counts(_reviews(spark, tables))
+    return browse.sentiment_counts(_reviews(spark, tables), sentiment, spoilers, terms)
 
 
 SENTIMENT_COUNTS_SQL = f"""

@@ -283,3 +283,20 @@ def export_view_pages(reviews: DataFrame, sentiment: str | None = None,
         page.alias("page"),
         (F.col("position") - (page - 1) * per_page).cast("int").alias("slot"),
     )
+
+
+def length_profile(reviews: DataFrame, percents: Sequence[int], k: int = 1000) -> DataFrame:
+    """scope, percent, length_est: lengths that ``percent`` % of a scope's reviews don't exceed.
+
+    One pass of quantile sketches over lengths; at k = 1000 their error in rank is
+    about 0.3 %. Scopes are ``all``, ``positive`` and ``negative``; one without
+    reviews has no rows.
+    """
+    lengths = dedupe_reviews(reviews.select("review_id", "sentiment", F.length(view_text("review")).cast("long").alias("length")))
+    scopes = F.array_compact(F.array(F.lit("all"), *[F.when(is_label("sentiment", s), F.lit(s)) for s in ("positive", "negative")]))
+    sketches = lengths.select(F.explode(scopes).alias("scope"), "length").groupBy("scope").agg(
+        F.kll_sketch_agg_bigint("length", k).alias("sketch"))
+    return sketches.select("scope", F.explode(F.array(*[
+        F.struct(F.lit(p).alias("percent"), F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias("length_est"))
+        for p in percents
+    ])).alias("q")).select("scope", "q.percent", "q.length_est")

@@ -158,3 +158,12 @@ def test_number_rows_handles_empty_and_tiny_inputs(spark):
     assert number_rows(empty, [F.col("v")]).count() == 0
     tiny = spark.range(3).repartition(16)
     assert sorted(r.position for r in number_rows(tiny, [F.col("id")]).collect()) == [1, 2, 3]
+
+
+def test_length_profile_stays_within_its_error(spark):
+    """Made-up reviews of 1 to 2,000 characters; each length once, half of them positive."""
+    reviews = spark.range(1, 2001).selectExpr(
+        "id AS review_id", "repeat('x', int(id)) AS review", "if(id % 2 = 0, 'positive', null) AS sentiment")
+    rows = browse.length_profile(reviews, [25, 50, 99]).collect()
+    assert {r.scope for r in rows} == {"all", "positive"} and len(rows) == 6
+    assert all(abs(r.length_est - 20 * r.percent) <= 20 for r in rows)
