@@ -29,9 +29,6 @@ SENTIMENTS = ("positive", "negative")
 SPOILER_FILTERS = ("with", "without")
 ORDERS = ("longest", "shortest")
 
-# Deep pages switch from a top-k to full numbering past this many rows.
-TOP_K_MAX_ROWS = 100_000
-
 
 def is_label(sentiment: Column | str, label: str) -> Column:
     col = F.col(sentiment) if isinstance(sentiment, str) else sentiment
@@ -98,13 +95,32 @@ def browse_view(reviews: DataFrame, sentiment: str | None = None, spoilers: str
 def browse_reviews(reviews: DataFrame, sentiment: str | None = None,
                    spoilers: str | None = None, terms: Sequence[str | None] | None = None,
                    order: str | None = None) -> DataFrame:
-    """Every qualifying review with its 1-based position in the chosen order."""
-    view = browse_view(reviews, sentiment, spoilers, terms).withColumn(
-        "review_length", review_length("review"))
-    return number_rows(view, _length_order(order)).select(
+    """Every qualifying review with its 1-based position in the chosen order.
+
+    Only ids and lengths are sorted and numbered; the texts join their positions afterwards.
+    """
+    positions = browse_positions(reviews, sentiment, spoilers, terms, order)
+    view = browse_view(reviews, sentiment, spoilers, terms)
+    return view.join(positions.select("review_id", "position"), "review_id").select(
         "review_id", "review", "sentiment", "position")
 
 
+def browse_positions(reviews: DataFrame, sentiment: str | None = None,
+                     spoilers: str | None = None, terms: Sequence[str | None] | None = None,
+                     order: str | None = None) -> DataFrame:
+    """review_id, review_length and 1-based position of every review in a browse view."""
+    keys = _length_keys(reviews, _filters(sentiment, spoilers, terms))
+    return number_rows(keys, _length_order(order)).select("review_id", "review_length", "position")
+
+
+def _filters(sentiment: str | None, spoilers: str | None,
+             terms: Sequence[str | None] | None) -> Column | None:
+    """The browse predicate over rows of the log, or None without any filter."""
+    if sentiment is None and spoilers is None and not terms:
+        return None
+    return browse_predicate(view_text("review"), "sentiment", sentiment, spoilers, terms)
+
+
 def _length_keys(reviews: DataFrame, where: Column | None) -> DataFrame:
     """``(review_id, review_length)`` once per qualifying review.
 
@@ -127,19 +143,16 @@ def _length_order(order: str | None) -> list[Column]:
 
 def order_by_length(reviews: DataFrame, longest: bool = True) -> DataFrame:
     """review_id, review_length and position (1 = longest or shortest)."""
-    keys = _length_keys(reviews, None)
-    return number_rows(keys, _length_order("longest" if longest else "shortest")).select(
-        "review_id", "review_length", "position")
+    return browse_positions(reviews, order="longest" if longest else "shortest")
 
 
 def _with_texts(reviews: DataFrame, page: DataFrame) -> DataFrame:
-    """Attach cleaned text and label to the few ids of a page.
+    """Attach cleaned text and label to the ids of a page.
 
-    ``page`` holds at most one page of rows, so it is broadcast into a
-    single join; the big table is only scanned, never shuffled, and the
-    page itself is computed once.
+    A page has a row limit, so Spark knows its size: it broadcasts an ordinary
+    page, and the log is only scanned, and shuffles for a page that is too large.
     """
-    joined = reviews.join(F.broadcast(page), "review_id").select(
+    joined = reviews.join(page, "review_id").select(
         *page.columns, view_text("review").alias("review"), "sentiment")
     return dedupe_reviews(joined)
 
@@ -150,26 +163,18 @@ def paginate(reviews: DataFrame, page: int, per_page: int = PER_PAGE,
              terms: Sequence[str | None] | None = None) -> DataFrame:
     """One page of a browse view, numbered from 1, with overall positions.
 
-    Output: review_id, review, sentiment, review_length, position. Shallow
-    pages run as a top-k that keeps ``page * per_page`` candidates per
-    partition; deep pages number the whole view instead, so no task holds
-    an unbounded candidate list. A page past the end is empty.
+    Output: review_id, review, sentiment, review_length, position. A page is a
+    top-k over ids and lengths that keeps ``page * per_page`` candidates per
+    partition; to go deep into a large view, follow :func:`seek_next_page`,
+    whose cost doesn't grow, or number it once with :func:`browse_positions`.
+    A page past the end is empty.
     """
     if page < 1:
         raise ValueError("page numbers start at 1")
     if per_page < 1:
         raise ValueError("per_page must be positive")
-    where = None
-    if sentiment is not None or spoilers is not None or terms:
-        where = browse_predicate(view_text("review"), "sentiment", sentiment, spoilers, terms)
-    keys = _length_keys(reviews, where)
-    skip = (page - 1) * per_page
-    order_keys = _length_order(order)
-    if skip + per_page <= TOP_K_MAX_ROWS:
-        top = number_top(keys, order_keys, per_page, skip)
-    else:
-        top = number_rows(keys, order_keys).filter(
-            F.col("position").between(skip + 1, skip + per_page))
+    keys = _length_keys(reviews, _filters(sentiment, spoilers, terms))
+    top = number_top(keys, _length_order(order), per_page, (page - 1) * per_page)
     top = top.withColumn("position", F.col("position").cast("long"))
     return _with_texts(reviews, top).select(
         "review_id", "review", "sentiment", "review_length", "position")
@@ -276,7 +281,7 @@ def export_view_pages(reviews: DataFrame, sentiment: str | None = None,
                       spoilers: str | None = None, terms: Sequence[str | None] | None = None,
                       order: str | None = "longest", per_page: int = PER_PAGE) -> DataFrame:
     """Every review of a view with its page and slot for a static export."""
-    numbered = browse_reviews(reviews, sentiment, spoilers, terms, order)
+    numbered = browse_positions(reviews, sentiment, spoilers, terms, order)
     page = F.floor((F.col("position") - 1) / F.lit(per_page)).cast("long") + 1
     return numbered.select(
         "review_id",

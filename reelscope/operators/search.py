@@ -2,100 +2,71 @@
 
 If a term occurs in a text between word boundaries, every run of word
 characters inside the term is also a complete run of word characters in
-the text (a boundary-aligned match cannot cut a run). So a review can only
-match a term if it contains the term's first word run as one of its own
-runs, compared case-folded. Reviews are exploded into their distinct runs
-and equi-joined with the terms on that run; each candidate pair is then
-confirmed with the exact boundary regex. Terms that contain no word
-character (such as ``(``) join on an empty sentinel run that every review
-carries, and are confirmed the same way.
+the text: a boundary-aligned match cannot cut a run. A term without any
+word character needs a word character on both sides, so it is itself a
+complete run of other characters. Texts are therefore exploded into their
+distinct runs of both kinds and equi-joined with the terms on one run per
+term, compared case-folded; each candidate pair is then confirmed with the
+exact boundary regex.
+
+A term joins on its longest run, as long words are mostly the rarer ones:
+``the end of`` makes candidates of the texts with ``end``, not of all with ``of``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import literal_term_regex, search_tokens
+from reelscope.functions.text import WORD_CHAR, literal_term_regex, search_fold, search_tokens, view_text
 from reelscope.operators.browse import is_label
-from reelscope.session import broadcast_if_small
+from reelscope.operators.view import dedupe_reviews
 
-SENTINEL = ""
+# A complete run of word characters, or of other characters.
+_RUNS = WORD_CHAR + "+|[^" + WORD_CHAR[1:-1] + "]+"
 
 
-def term_keys(terms: DataFrame, empty_matches_all: bool = False) -> DataFrame:
-    """term_id, term, join key (first folded word run, or the sentinel), pattern.
-
-    Null and empty terms are dropped, or, with ``empty_matches_all``, kept
-    with the sentinel key and an always-matching pattern so they pair with
-    every review in the same join.
-    """
-    runs = search_tokens("term")
-    empty = F.col("term").isNull() | (F.col("term") == F.lit(""))
-    rows = terms if empty_matches_all else terms.where(~empty)
-    return rows.select(
-        "term_id", "term",
-        F.when(empty, F.lit(SENTINEL))
-        .otherwise(F.coalesce(F.try_element_at(runs, F.lit(1)), F.lit(SENTINEL))).alias("key"),
-        F.when(empty, F.lit("")).otherwise(literal_term_regex("term")).alias("pattern"),
-    )
-
-
-def review_keys(view: DataFrame) -> DataFrame:
-    """One row per (review, distinct folded word run), plus the sentinel."""
-    return view.select(
-        "*", F.explode(F.array_union(search_tokens("review"), F.array(F.lit(SENTINEL)))).alias("key"))
+def _no_filter(term: str) -> Column:
+    return F.col(term).isNull() | (F.col(term) == F.lit(""))
 
 
-# Term sets up to this many distinct keys are shipped to tasks as one array
-# so each review explodes only the runs some term starts with; larger sets
-# are matched by a hash join on every run.
-INLINE_KEYS_MAX = 1_000
-
+def term_keys(terms: DataFrame) -> DataFrame:
+    """term_id, join key (the longest folded word run, else the whole term) and pattern of each non-empty term."""
+    longest = F.array_max(F.transform(
+        search_tokens("term"), lambda run: F.struct(F.length(run).alias("length"), run.alias("run"))))
+    return terms.where(~_no_filter("term")).select(
+        "term_id",
+        F.coalesce(longest["run"], search_fold("term")).alias("key"),
+        literal_term_regex("term").alias("pattern"),
+    )
 
-def term_matches(view: DataFrame, terms: DataFrame, empty_matches_all: bool = False) -> DataFrame:
-    """Every view column plus term_id for each (review, term) match.
 
-    Null or empty terms match nothing, or every review with ``empty_matches_all``.
-    """
-    keyed = term_keys(terms, empty_matches_all)
-    distinct_keys = keyed.select("key").distinct()
-    if distinct_keys.limit(INLINE_KEYS_MAX + 1).count() <= INLINE_KEYS_MAX:
-        key_array = distinct_keys.agg(F.collect_set("key")).scalar()
-        runs = view.select("*", F.array_union(search_tokens("review"), F.array(F.lit(SENTINEL)))
-                           .alias("_runs"), key_array.alias("_keys"))
-        # hash-based intersection: the review's runs that start some term
-        rows = runs.select(*view.columns, F.explode(F.array_intersect("_runs", "_keys")).alias("key"))
-        candidates = rows.join(broadcast_if_small(keyed), "key")
-    else:
-        candidates = review_keys(view).join(broadcast_if_small(keyed), "key")
-    matched = candidates.where(F.regexp_like(F.col("review"), F.col("pattern")))
-    return matched.drop("key", "pattern", "term")
+def term_matches(view: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every view column plus term_id for each (review, term) match; null or empty terms match nothing."""
+    runs = F.array_distinct(F.regexp_extract_all(search_fold("review"), F.lit(_RUNS), 0))
+    candidates = view.select("*", F.explode(runs).alias("key")).join(term_keys(terms), "key")
+    return candidates.where(F.regexp_like("review", F.col("pattern"))).drop("key", "pattern")
 
 
 def search_hits_by_term(reviews: DataFrame, terms: DataFrame) -> DataFrame:
     """term_id, n_matches, positive, negative for every saved search.
 
-    One pass: each review's text is tested only against its candidate terms
-    (null or empty terms are candidates of every review and match it), and
-    deduplication happens on the short (term_id, review_id) pairs.
+    One pass tests each text only against its candidate terms, and
+    deduplication happens on the short (term_id, review_id) pairs. Null and
+    empty terms match every review, so one count of the view answers them all.
     """
-    from reelscope.functions.text import view_text
-
-    text_rows = reviews.select(
-        "review_id", view_text("review").alias("review"),
-        is_label("sentiment", "positive").alias("is_positive"),
-        is_label("sentiment", "negative").alias("is_negative"))
-    pairs = term_matches(text_rows, terms, empty_matches_all=True).select(
-        "term_id", "review_id", "is_positive", "is_negative")
-    pairs = pairs.dropDuplicates(["term_id", "review_id"])
-    counted = pairs.groupBy("term_id").agg(
-        F.count(F.lit(1)).alias("n_matches"),
-        F.count_if("is_positive").alias("positive"),
-        F.count_if("is_negative").alias("negative"),
-    )
-    out = terms.select("term_id").join(counted, "term_id", "left")
-    return out.select("term_id", *[
-        F.coalesce(name, F.lit(0)).cast("long").alias(name)
-        for name in ("n_matches", "positive", "negative")
+    labels = [is_label("sentiment", label).alias(f"is_{label}") for label in ("positive", "negative")]
+    counts = [F.count(F.lit(1)).alias("n_matches"), F.count_if("is_positive").alias("positive"),
+              F.count_if("is_negative").alias("negative")]
+    texts = reviews.select("review_id", view_text("review").alias("review"), *labels)
+    pairs = term_matches(texts, terms).drop("review").dropDuplicates(["term_id", "review_id"])
+    per_term = pairs.groupBy("term_id").agg(*counts).withColumn("whole_view", F.lit(False))
+    whole_view = dedupe_reviews(reviews.select("review_id", *labels)).agg(*counts).select(
+        F.lit(-1).cast("long").alias("term_id"), "*", F.lit(True).alias("whole_view"))
+    answers = per_term.unionByName(whole_view).withColumnRenamed("term_id", "answer_id")
+    asked = terms.select(
+        "term_id", _no_filter("term").alias("whole_view"),
+        F.when(_no_filter("term"), F.lit(-1)).otherwise(F.col("term_id")).alias("answer_id"))
+    return asked.join(answers, ["whole_view", "answer_id"], "left").select("term_id", *[
+        F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_matches", "positive", "negative")
     ])

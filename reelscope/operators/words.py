@@ -2,9 +2,10 @@
 and the three-scope top-ten report.
 
 Tokens are produced by JVM string functions and exploded in the same
-stage; stop words are removed with a size-checked broadcast anti join
-*before* the shuffle, and counts use partial (map-side) aggregation, so a
-hot word such as ``movie`` is combined per partition before it is shuffled.
+stage. Counts use partial (map-side) aggregation, so a hot word such as
+``movie`` is combined per partition before it is shuffled. Stop words are
+removed from the counts, where every word is one row; Spark moves that join
+below the count by itself when the list is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -18,15 +19,10 @@ from reelscope.functions.text import normalize_word, view_text, word_pieces, wor
 from reelscope.operators.browse import browse_predicate, is_label
 from reelscope.operators.numbering import number_rows
 from reelscope.operators.view import dedupe_reviews, review_view
-from reelscope.session import broadcast_if_small
 
 SCOPES = ("all", "positive", "negative")
 TOP_K = 10
 
-# Stop lists up to this size are shipped to tasks as one array value; larger
-# ones are joined, so no row pays for scanning a long list.
-INLINE_STOP_MAX = 1_000
-
 
 def tokenize_words(reviews: DataFrame) -> DataFrame:
     """review_id and its normalized words in text order."""
@@ -52,54 +48,42 @@ def stop_set(stop_words: DataFrame) -> DataFrame:
 def exclude_stopwords(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """review_id and its normalized words with stop-list entries removed.
 
-    A stop list of at most ``INLINE_STOP_MAX`` entries travels to the tasks
-    as one scalar-subquery array. Each row first intersects its tokens with
-    it (hash based) and the deduplicating aggregate carries that short
-    per-review list, so the order-keeping filter after it only scans the
-    stop words a review actually contains. A larger list is exploded
-    against a broadcast or shuffled join and the survivors regrouped.
+    Each review's words are looked up in the stop list by a join and put back
+    in order. The view is already spread by review_id, so with a list small
+    enough to broadcast, the words don't move again.
     """
-    stops = stop_set(stop_words)
-    n_stops = stops.limit(INLINE_STOP_MAX + 1).count()
-    if n_stops <= INLINE_STOP_MAX:
-        stop_array = stops.agg(F.collect_set("word")).scalar()
-        tokens = reviews.select("review_id", word_tokens(view_text("review")).alias("words"))
-        marked = tokens.select(
-            "review_id", "words", F.array_intersect("words", stop_array).alias("_present"))
-        # Copies are identical, so deduplicating after tokenizing is exact;
-        # the aggregate also keeps the optimizer from re-deriving _present
-        # inside the lambda for every token.
-        unique = dedupe_reviews(marked)
-        return unique.select(
-            "review_id",
-            F.filter("words", lambda w: ~F.array_contains(F.col("_present"), w)).alias("words"),
-        )
-    view = review_view(reviews)
     # Every review keeps at least one row (posexplode_outer), and stop words
     # are only marked, so a review made of stop words still gets [].
-    tokens = view.select("review_id", F.posexplode_outer(word_tokens("review")).alias("pos", "word"))
-    marked = tokens.join(broadcast_if_small(stops.withColumn("_stop", F.lit(True))), "word", "left")
+    tokens = tokenize_words(reviews).select("review_id", F.posexplode_outer("words").alias("pos", "word"))
+    marked = tokens.join(stop_set(stop_words).withColumn("_stop", F.lit(True)), "word", "left")
     kept = F.when(F.col("word").isNotNull() & F.col("_stop").isNull(), F.struct("pos", "word"))
     regrouped = marked.groupBy("review_id").agg(F.array_sort(F.collect_list(kept)).alias("_w"))
     return regrouped.select("review_id", F.transform("_w", lambda x: x["word"]).alias("words"))
 
 
-def scoped_tokens(view: DataFrame, stop_words: DataFrame | None = None) -> DataFrame:
+def without_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Rows whose ``word`` isn't on the stop list."""
+    return words.join(stop_set(stop_words), "word", "left_anti")
+
+
+def scoped_tokens(view: DataFrame) -> DataFrame:
     """One row per token occurrence: word, is_positive, is_negative."""
-    tokens = view.select(
+    return view.select(
         F.explode(word_tokens("review")).alias("word"),
         is_label("sentiment", "positive").alias("is_positive"),
         is_label("sentiment", "negative").alias("is_negative"),
     )
-    if stop_words is not None:
-        tokens = tokens.join(broadcast_if_small(stop_set(stop_words)), "word", "left_anti")
-    return tokens
+
+
+def view_word_counts(view: DataFrame) -> DataFrame:
+    """word and n, its occurrences over the reviews of a view."""
+    tokens = view.select(F.explode(word_tokens("review")).alias("word"))
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_counts(reviews: DataFrame) -> DataFrame:
     """word and n, its occurrences over all reviews; stop words kept."""
-    tokens = review_view(reviews).select(F.explode(word_tokens("review")).alias("word"))
-    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return view_word_counts(review_view(reviews))
 
 
 def scope_counts(view: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -108,12 +92,12 @@ def scope_counts(view: DataFrame, stop_words: DataFrame) -> DataFrame:
     Each word is counted once per scope in a single aggregate (conditional
     counts), then unpivoted; words absent from a scope get no row there.
     """
-    counted = scoped_tokens(view, stop_words).groupBy("word").agg(
+    counted = scoped_tokens(view).groupBy("word").agg(
         F.count(F.lit(1)).alias("all"),
         F.count_if("is_positive").alias("positive"),
         F.count_if("is_negative").alias("negative"),
     )
-    stacked = counted.select(
+    stacked = without_stop_words(counted, stop_words).select(
         "word",
         F.explode(F.array(*[
             F.struct(F.lit(s).alias("scope"), F.col(s).alias("n")) for s in SCOPES
@@ -136,8 +120,7 @@ def frequent_words(reviews: DataFrame, stop_words: DataFrame, scope: str = "all"
     The rank is a global numbering of the distinct words, computed without
     a single-partition window.
     """
-    tokens = scoped_tokens(_scope_view(reviews, scope), stop_words)
-    counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = without_stop_words(view_word_counts(_scope_view(reviews, scope)), stop_words)
     return number_rows(counts, [F.col("n").desc(), F.col("word").asc()], "rank").select(
         "word", "n", "rank")
 
@@ -153,8 +136,7 @@ def _top_k(counts: DataFrame, k: int) -> DataFrame:
 def top_words(reviews: DataFrame, stop_words: DataFrame, scope: str = "all",
               k: int = TOP_K) -> DataFrame:
     """rank, word, n of the k most frequent non-stop words in a scope."""
-    tokens = scoped_tokens(_scope_view(reviews, scope), stop_words)
-    return _top_k(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")), k)
+    return _top_k(without_stop_words(view_word_counts(_scope_view(reviews, scope)), stop_words), k)
 
 
 def top_words_for_view(reviews: DataFrame, stop_words: DataFrame, sentiment: str | None = None,
@@ -164,8 +146,7 @@ def top_words_for_view(reviews: DataFrame, stop_words: DataFrame, sentiment: str
     """The k most frequent non-stop words among the reviews of a browse view."""
     view = review_view(
         reviews, where=browse_predicate("review", "sentiment", sentiment, spoilers, list(terms or [])))
-    tokens = scoped_tokens(view, stop_words)
-    return _top_k(tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n")), k)
+    return _top_k(without_stop_words(view_word_counts(view), stop_words), k)
 
 
 def rank_within_scope(counts: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -194,8 +175,8 @@ def approx_top_words(reviews: DataFrame, stop_words: DataFrame, k: int = TOP_K,
     there are; the count error is bounded by a small fraction of the token
     total (about 3.5 / max_items_tracked of it).
     """
-    tokens = scoped_tokens(review_view(reviews), stop_words)
-    sketch = tokens.agg(
+    tokens = review_view(reviews).select(F.explode(word_tokens("review")).alias("word"))
+    sketch = without_stop_words(tokens, stop_words).agg(
         F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top"))
     return sketch.select(F.explode("top").alias("t")).select(
         F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("n_est"))

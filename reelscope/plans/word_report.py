@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelscope.operators.view import review_view
 from reelscope.operators.words import TOP_K, rank_within_scope, scope_counts, word_report
 from reelscope.plans import storage
-from reelscope.session import broadcast_if_small, cut_lineage
+from reelscope.session import cut_lineage
 
 
 def publish_word_report(reviews: DataFrame, stop_words: DataFrame, root: str,
@@ -76,15 +76,13 @@ class WordCountLedger:
     def merge(self, batch_id: int, reviews: DataFrame, stop_words: DataFrame) -> None:
         """Count the reviews of one batch that no earlier batch counted.
 
-        The batch's ids (a size-checked broadcast when small) probe the
-        stored ids, so the ever-growing seen table is scanned, one column,
-        but never shuffled.
+        The batch's ids probe the stored ids first, so of the ever-growing
+        seen table only the ids that the batch repeats go on.
         """
         view = review_view(reviews)
         seen = self._seen_before(batch_id)
         if seen is not None:
-            batch_ids = broadcast_if_small(view.select("review_id"))
-            already = seen.join(batch_ids, "review_id", "left_semi")
+            already = seen.join(view.select("review_id"), "review_id", "left_semi")
             view = view.join(already, "review_id", "left_anti")
         # Materialize the new reviews once: both writes read the same rows,
         # and neither plan reads the folder it overwrites.

@@ -1,35 +1,39 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts."""
+"""Session-level helpers: shared work folders and lineage cuts."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Small-side row limit below which a join side is broadcast. Above it the
-# planner is left to choose a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and lineage cuts.
 
     This is ``spark.checkpoint.dir`` when the cluster names one. Otherwise a
-    ``_reelscope`` folder under the session's warehouse directory (also a
-    location the cluster configuration names) is used and registered as
-    the checkpoint folder. Never a machine-local temporary folder, so work
-    written there survives the loss of an executor.
+    ``_reelscope`` folder under the session's warehouse directory is used and
+    registered as the checkpoint folder. On a cluster a warehouse on the local
+    file system is refused: each executor would write to its own disk.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not is_shared(spark.sparkContext.master, warehouse):
+            raise ValueError(
+                f"the warehouse {warehouse} is a local folder; set spark.checkpoint.dir to one that every executor shares")
         folder = f"{warehouse.rstrip('/')}/_reelscope"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def is_shared(master: str, folder: str) -> bool:
+    """Whether all executors see ``folder``: always in one process, else unless it is a local path."""
+    one_process = re.match(r"local(\[|$)", master) is not None
+    return one_process or re.match(r"(?!file:)[A-Za-z][A-Za-z0-9+.-]*:", folder) is not None
+
+
 def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one job's output."""
     return f"{shared_folder(spark)}/reelscope/{name}-{uuid.uuid4().hex}"
@@ -52,28 +56,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count.
-
-    Small user tables (stop lists, saved searches) are broadcast so the big
-    side is never shuffled for them; if the table turns out large the
-    planner's own join choice stands.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parquet row groups are not split, so a small file written as one row
-    group is read by one task and all regex work on it runs on one core.
-    A large table already yields far more splits than cores and is returned
-    unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reelscope.session import spread_small_input
-
 REVIEWS = T.StructType([
     T.StructField("review_id", T.LongType()),
     T.StructField("movie_id", T.LongType()),
@@ -64,15 +62,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry review text; regex work on them should use every core.
-TEXT_TABLES = {"reviews", "review_edits", "review_lines", "unscored_reviews"}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet under ``root`` with its schema.
-
-    Text tables are spread over all cores when the files yield too few
-    scan tasks (see :func:`reelscope.session.spread_small_input`).
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    return spread_small_input(df) if name in TEXT_TABLES else df
+    """Read table ``name`` stored as Parquet under ``root`` with its schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

@@ -31,7 +31,7 @@ from reelscope.functions.text import view_text
 from reelscope.operators.browse import is_label
 from reelscope.operators.search import term_matches
 from reelscope.operators.sentiment import score
-from reelscope.operators.words import TOP_K, rank_within_scope, scoped_tokens
+from reelscope.operators.words import TOP_K, rank_within_scope, scoped_tokens, without_stop_words
 from reelscope.sources.tables import REVIEWS, UNSCORED_REVIEWS
 
 
@@ -136,7 +136,8 @@ def read_windowed_counts(spark: SparkSession, out_root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- words
 
-def _publish_top_words(updates: DataFrame, batch_id: int, report_root: str, k: int) -> None:
+def _publish_top_words(updates: DataFrame, stop_words: DataFrame, batch_id: int, report_root: str,
+                       k: int) -> None:
     """Merge one batch of updated counts into the published top-k report.
 
     Counts only grow, so the new top k of a scope lies within the previous
@@ -144,7 +145,7 @@ def _publish_top_words(updates: DataFrame, batch_id: int, report_root: str, k: i
     those few rows, never from the whole count state.
     """
     spark = updates.sparkSession
-    candidates = updates.select("scope", "word", "n")
+    candidates = without_stop_words(updates, stop_words).select("scope", "word", "n")
     earlier = [b for b in _report_batches(spark, report_root) if b < batch_id]
     if earlier:
         previous = spark.read.parquet(f"{report_root}/batch={max(earlier)}")
@@ -159,8 +160,7 @@ def top_words(stream: DataFrame, stop_words: DataFrame, report_root: str, checkp
     """Keep the three-scope top-k report current as reviews arrive."""
     view = distinct_reviews(stream).select(
         "review_id", view_text("review").alias("review"), "sentiment")
-    tokens = scoped_tokens(view, stop_words)
-    scoped = tokens.select(
+    scoped = scoped_tokens(view).select(
         "word",
         F.explode(F.array(
             F.lit("all"),
@@ -170,7 +170,7 @@ def top_words(stream: DataFrame, stop_words: DataFrame, report_root: str, checkp
     ).where(F.col("scope").isNotNull())
     counts = scoped.groupBy("scope", "word").agg(F.count(F.lit(1)).alias("n"))
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: _publish_top_words(df, bid, report_root, k)))
+              .foreachBatch(lambda df, bid: _publish_top_words(df, stop_words, bid, report_root, k)))
     return _run(writer, available_now)
 
 

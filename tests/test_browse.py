@@ -62,10 +62,11 @@ def test_pages_concatenate_to_the_ordered_view(reviews):
     assert list(itertools.chain(*pages)) == full
 
 
-def test_deep_page_numbering_path_matches_top_k(reviews, monkeypatch):
-    shallow = ids(browse.paginate(reviews, 2, per_page=3), "position")
-    monkeypatch.setattr(browse, "TOP_K_MAX_ROWS", 0)
-    assert ids(browse.paginate(reviews, 2, per_page=3), "position") == shallow
+def test_pages_agree_with_the_numbered_view(reviews):
+    numbered = {r.review_id: r.position for r in browse.browse_positions(reviews, order="longest").collect()}
+    page = browse.paginate(reviews, 2, per_page=3).collect()
+    assert len(page) == 3
+    assert all(numbered[r.review_id] == r.position for r in page)
 
 
 def test_seek_next_page_follows_the_last_row(reviews):

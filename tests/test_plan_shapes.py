@@ -37,7 +37,15 @@ def test_page_is_a_top_k_and_fetches_texts_by_broadcast(tables):
     assert "RangePartitioning" not in plan
 
 
-def test_word_report_removes_stop_words_before_the_shuffle(tables):
+def test_numbering_a_view_moves_no_text(tables):
+    """Exporting the pages of an unfiltered view sorts ids and lengths only."""
+    keys = browse._length_keys(tables["reviews"], None)
+    assert keys.columns == ["review_id", "review_length"]
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[([^\]]*)\]", plan_text(keys))
+    assert len(shuffled) == 1 and "review#" not in shuffled[0]
+
+
+def test_word_report_probes_a_short_stop_list_before_the_shuffle(tables):
     tree = plan_text(words.word_report(tables["reviews"], tables["stop_words"]), "simple")
     assert tree.count("WindowGroupLimit") == 2  # partial before the scope shuffle, final after
     word_shuffle = tree.index("Exchange hashpartitioning(word")
@@ -47,6 +55,17 @@ def test_word_report_removes_stop_words_before_the_shuffle(tables):
     assert word_shuffle < partial < anti
 
 
+def test_word_report_joins_a_long_stop_list_after_the_count(spark, tables):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tree = plan_text(words.word_report(tables["reviews"], tables["stop_words"]), "simple")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # no word occurrence is shuffled: the join sits above the finished count
+    assert tree.index("LeftAnti") < tree.index("partial_count")
+
+
 def test_no_single_partition_window_over_the_corpus(tables):
     ranked = number_rows(tables["reviews"].select("review_id"), [F.col("review_id")])
     plan = plan_text(ranked)

@@ -24,7 +24,8 @@ TEXTS = [
     (8, "ΟΔΟΣ'Α", "positive"),
 ]
 TERMS = [(1, "great"), (2, "("), (3, "cat|dog"), (4, "  twist  "), (5, "映画"),
-         (6, ""), (7, None), (8, "the end"), (9, "zzz"), (10, "end?"), (11, "a.b"), (12, "οδος")]
+         (6, ""), (7, None), (8, "the end"), (9, "zzz"), (10, "end?"), (11, "a.b"), (12, "οδος"),
+         (13, " "), (14, ", "), (15, "|"), (16, ") "), (17, "GREAT film"), (18, " 映画 だ")]
 
 
 def test_search_hits_match_brute_force(spark):
@@ -42,13 +43,18 @@ def test_search_hits_match_brute_force(spark):
     assert got[6] == got[7] == (8, 4, 2)
 
 
-def test_search_hits_without_inline_keys_agree(spark, monkeypatch):
+def test_only_empty_searches_and_no_reviews(spark):
     reviews = spark.createDataFrame(TEXTS, "review_id long, review string, sentiment string")
-    terms = spark.createDataFrame(TERMS, "term_id long, term string")
-    inline = sorted(tuple(r) for r in search.search_hits_by_term(reviews, terms).collect())
-    monkeypatch.setattr(search, "INLINE_KEYS_MAX", 0)
-    joined = sorted(tuple(r) for r in search.search_hits_by_term(reviews, terms).collect())
-    assert inline == joined
+    terms = spark.createDataFrame([(-1, "great"), (1, ""), (2, None)], "term_id long, term string")
+    got = search.search_hits_by_term(reviews, terms).orderBy("term_id").collect()
+    assert [tuple(r) for r in got] == [(-1, 1, 1, 0), (1, 8, 4, 2), (2, 8, 4, 2)]
+    none = search.search_hits_by_term(reviews.limit(0), terms).collect()
+    assert all((r.n_matches, r.positive, r.negative) == (0, 0, 0) for r in none)
+
+
+def test_a_search_joins_on_its_longest_word(spark):
+    terms = spark.createDataFrame([(1, "of the Ending"), (2, " - "), (3, None)], "term_id long, term string")
+    assert {r.term_id: r.key for r in search.term_keys(terms).collect()} == {1: "ending", 2: " - "}
 
 
 def test_latest_complete_version_wins(spark):

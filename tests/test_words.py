@@ -49,10 +49,10 @@ def test_exclude_stopwords_keeps_order_and_repeats(reviews, stops):
     assert got[8] == []
 
 
-def test_exclude_stopwords_large_list_path_agrees(reviews, stops, monkeypatch):
+def test_exclude_stopwords_with_a_large_list(spark, reviews, stops):
+    longer = stops.select("word").union(spark.range(50_000).selectExpr("concat('filler', id)"))
     small = {r.review_id: r.words for r in words.exclude_stopwords(reviews, stops).collect()}
-    monkeypatch.setattr(words, "INLINE_STOP_MAX", 0)
-    big = {r.review_id: r.words for r in words.exclude_stopwords(reviews, stops).collect()}
+    big = {r.review_id: r.words for r in words.exclude_stopwords(reviews, longer).collect()}
     assert big == small
 
 
