@@ -79,12 +79,13 @@ def ingest_review_files(spark: SparkSession, tables: str) -> DataFrame:
 INGEST_REVIEW_FILES_SQL = _FILE_IDS
 
 
-def ingest_new_review_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Load every export file not yet in the target table, each whole and once.
+def ingest_new_review_files(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Load every export file not yet in the table at ``target``, each whole and once.
 
-    Run it again as files arrive: each run adds only files the target lacks.
+    Run it again with the same target as files arrive: each run adds only what
+    is missing. Without a target, a new table is begun.
     """
-    loader = ingest.IncrementalFileIngest(spark, new_work_path(spark, "reviews_by_file"))
+    loader = ingest.IncrementalFileIngest(spark, target or new_work_path(spark, "reviews_by_file"))
     loader.run(_lines(spark, tables))
     return loader.table()
 

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.plans import storage
-from reelscope.session import broadcast_if_small
 from reelscope.sources.export_lines import (
-    LINE_BITS,
     accepted_lines,
     file_ordinals,
     ingest_review_files,
@@ -19,8 +17,8 @@ from reelscope.sources.export_lines import (
 )
 
 REVIEW_FILE_COLUMNS = ["review_id", "file_name", "line_no", "review", "sentiment"]
-TABLE_SCHEMA = "review_id long, line_no long, review string, sentiment string, file_name string"
-LEDGER_SCHEMA = "file_name string, file_ordinal long"
+TABLE_SCHEMA = "review_id long, file_name string, line_no long, review string, sentiment string"
+FILES_SCHEMA = "file_name string, file_ordinal long"
 
 
 def write_reviews_table(lines: DataFrame, out_path: str) -> str:
@@ -41,14 +39,12 @@ def write_quarantine(lines: DataFrame, accepted_path: str, quarantine_path: str)
 class IncrementalFileIngest:
     """Loads export files not yet in the target table, each whole and once.
 
-    The target is partitioned by ``file_name``. Every run writes only the
-    new files' partitions with dynamic partition overwrite; the job commit
-    moves each partition into place in one rename, so after a stop a file
-    is either fully present or absent, and a rerun rewrites a half-finished
-    run's files identically. The loaded-files ledger (``<target>_files``,
-    one row per file) is appended after the data commit; a file committed
-    without its ledger row is recovered from its own partition. Neither
-    step scans the loaded data.
+    A run that finds new files adds one version to ``files`` (file_name,
+    file_ordinal) and then one to ``reviews``, both under the target. It counts
+    once its reviews carry the success marker that Spark writes last. What a
+    stopped run left is ignored, also on object stores that copy piece by
+    piece, and the next run loads those files again. Run one loader per
+    target at a time.
 
     review_id = file ordinal << 32 | line_no. Ordinals continue from the
     largest one already loaded, in file-name order, and never change once a
@@ -58,54 +54,33 @@ class IncrementalFileIngest:
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
         self.target = target.rstrip("/")
-        self.ledger = f"{self.target}_files"
 
-    def committed_files(self) -> list[str]:
-        """Files whose partition folder the job commit has moved into place."""
-        from urllib.parse import unquote
-
-        return [unquote(d.split("=", 1)[1]) for d in storage.list_dirs(self.spark, self.target)
-                if d.startswith("file_name=")]
+    def _read(self, part: str, schema: str) -> DataFrame:
+        """Table ``part`` over all completed runs."""
+        runs = storage.complete_versions(self.spark, f"{self.target}/reviews")
+        if not runs:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.target}/{part}/{run}" for run in runs])
 
     def loaded_files(self) -> DataFrame:
-        """file_name and ordinal of every committed file.
-
-        Read from the ledger (one row per file). A file committed without a
-        ledger row (a stop between the two writes) gets its ordinal back
-        from its own partition only, and the ledger is completed.
-        """
-        committed = self.committed_files()
-        empty = self.spark.createDataFrame([], LEDGER_SCHEMA)
-        if not committed:
-            return empty
-        has_ledger = storage.exists(self.spark, self.ledger)
-        ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger) if has_ledger else empty
-        known = {r.file_name for r in ledger.select("file_name").collect()}
-        missing = [f for f in committed if f not in known]
-        if missing:
-            table = self.spark.read.schema(TABLE_SCHEMA).parquet(self.target)
-            recovered = table.where(F.col("file_name").isin(missing)).groupBy("file_name").agg(
-                F.max(F.shiftright("review_id", LINE_BITS)).alias("file_ordinal"))
-            recovered.write.mode("append").parquet(self.ledger)
-            ledger = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger)
-        return ledger.where(F.col("file_name").isin(committed))
+        """file_name and file_ordinal of every loaded file."""
+        return self._read("files", FILES_SCHEMA)
 
     def run(self, lines: DataFrame) -> int:
         """Load every file of ``lines`` missing from the target; return how many."""
         loaded = self.loaded_files()
         start = loaded.agg(F.coalesce(F.max("file_ordinal"), F.lit(0))).first()[0]
         parsed = parse_lines(lines)
-        new_files = parsed.select("file_name").distinct().join(
-            broadcast_if_small(loaded.select("file_name")), "file_name", "left_anti")
-        ordinals = file_ordinals(new_files, int(start))
+        new_files = parsed.select("file_name").distinct().join(loaded, "file_name", "left_anti")
+        ordinals = file_ordinals(new_files, start)
         n_new = ordinals.count()
-        if n_new == 0:
-            return 0
-        rows = with_review_ids(parsed, ordinals).select(*REVIEW_FILE_COLUMNS)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_name").parquet(self.target))
-        ordinals.select("file_name", "file_ordinal").write.mode("append").parquet(self.ledger)
+        if n_new:
+            version = storage.new_version()
+            storage.publish(ordinals, f"{self.target}/files", version=version)
+            rows = with_review_ids(parsed, ordinals).select(*REVIEW_FILE_COLUMNS)
+            storage.publish(rows, f"{self.target}/reviews", version=version)
         return n_new
 
     def table(self) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(self.target).select(*REVIEW_FILE_COLUMNS)
+        """The reviews of every loaded file."""
+        return self._read("reviews", TABLE_SCHEMA)

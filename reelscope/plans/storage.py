@@ -40,10 +40,15 @@ def complete_versions(spark: SparkSession, root: str) -> list[str]:
     return [v for v in versions if exists(spark, f"{root}/{v}/_SUCCESS")]
 
 
-def publish(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+def new_version() -> str:
+    """A version name that sorts after all earlier ones."""
+    return f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(df: DataFrame, root: str, partition_by: list[str] | None = None,
+            version: str | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root``; return its path."""
-    version = f"v={int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    path = f"{root.rstrip('/')}/{version}"
+    path = f"{root.rstrip('/')}/{version or new_version()}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.text import clean_breaks
 from reelscope.operators.numbering import number_rows
-from reelscope.session import broadcast_if_small
+from reelscope.session import written
 
 HEADER = "review,sentiment"
 LABELS = ("positive", "negative")
@@ -78,17 +78,17 @@ def line_review_id(file_ordinal: Column, line_no: Column) -> Column:
     return F.shiftleft(file_ordinal.cast("long"), LINE_BITS) + line_no
 
 
-def file_ordinals(file_names: DataFrame, start: int | Column = 0) -> DataFrame:
+def file_ordinals(file_names: DataFrame, start: int = 0) -> DataFrame:
     """file_name -> ordinal (start + 1, start + 2, ... in name order)."""
     names = file_names.select("file_name").distinct()
-    start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = number_rows(names, [F.col("file_name").asc()], "_n")
-    return numbered.select("file_name", (F.col("_n") + start_col).cast("long").alias("file_ordinal"))
+    return written(
+        numbered.select("file_name", (F.col("_n") + F.lit(start)).cast("long").alias("file_ordinal")), "file_ordinals")
 
 
 def with_review_ids(parsed: DataFrame, ordinals: DataFrame) -> DataFrame:
-    """Attach review_id from the file ordinals (one row per file, broadcast if small)."""
-    joined = parsed.join(broadcast_if_small(ordinals), "file_name")
+    """Attach review_id from the file ordinals (one row per file)."""
+    joined = parsed.join(ordinals, "file_name")
     too_long = F.col("line_no") >= F.lit(1 << LINE_BITS)
     return joined.withColumn(
         "review_id",

@@ -3,9 +3,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from reelscope.plans import storage
 from reelscope.plans.ingest import IncrementalFileIngest
 from reelscope.session import new_work_path
 from reelscope.sources import export_lines
@@ -94,22 +97,24 @@ def test_incremental_ingest_loads_each_file_once(spark):
             assert first_ids[(r.file_name, r.line_no)] == r.review_id
 
 
-def test_incremental_ingest_rewrites_a_half_loaded_file(spark):
-    """A run that stopped after writing part of a file's partition is healed."""
-    rows = [(i, "g.csv", i, f"t{i},negative") for i in range(1, 11)]
-    lines = lines_df(spark, rows)
-    target = new_work_path(spark, "ingest_partial")
-    loader = IncrementalFileIngest(spark, target)
-    loader.run(lines)
-    full = sorted(tuple(r) for r in loader.table().collect())
-    # Load again into a fresh target after a simulated crash that left the
-    # staging folder of an unfinished job behind: the partition is complete
-    # or absent, never partial, because the job commit moves it in one step.
-    target2 = new_work_path(spark, "ingest_partial")
-    spark.createDataFrame([], "x int").write.mode("overwrite").parquet(target2 + "/.spark-staging-dead")
-    loader2 = IncrementalFileIngest(spark, target2)
-    assert loader2.run(lines) == 1
-    assert sorted(tuple(r) for r in loader2.table().collect()) == full
+def test_incremental_ingest_loads_a_half_written_file_again(spark):
+    """A run that stopped while copying its files leaves no trace in the table."""
+    lines = lines_df(spark, [(i, f"g{i % 2}.csv", i, f"t{i},negative") for i in range(1, 11)])
+    loader = IncrementalFileIngest(spark, new_work_path(spark, "ingest_partial"))
+    assert loader.run(lines.where("file_name = 'g0.csv'")) == 1
+    before = {(r.file_name, r.line_no): r.review_id for r in loader.table().collect()}
+    # Made up for the test: some rows of g1.csv arrived, the success marker did not.
+    version = storage.new_version()
+    files = spark.createDataFrame([("g1.csv", 2)], "file_name string, file_ordinal long")
+    storage.publish(files, f"{loader.target}/files", version=version)
+    part = storage.publish(loader.table().limit(2).withColumn("file_name", F.lit("g1.csv")),
+                           f"{loader.target}/reviews", version=version)
+    os.remove(part.replace("file:", "") + "/_SUCCESS")
+    assert len(loader.table().collect()) == 5
+    assert loader.run(lines) == 1
+    after = {(r.file_name, r.line_no): r.review_id for r in loader.table().collect()}
+    assert len(after) == loader.table().count() == len(set(after.values())) == 10
+    assert all(after[k] == v for k, v in before.items())
 
 
 @pytest.mark.parametrize("value, want", [("a,b,c", ("a,b", "c")), (",", ("", ""))])
@@ -117,21 +122,3 @@ def test_split_helper(spark, value, want):
     text, label = export_lines.split_at_last_comma(F.lit(value))
     row = spark.range(1).select(text.alias("t"), label.alias("l")).first()
     assert (row.t, row.l) == want
-
-
-def test_incremental_ingest_recovers_a_missing_ledger_row(spark):
-    """A stop after the data commit but before the ledger write loses nothing."""
-    import shutil
-
-    rows = [(i, f"h{i % 2}.csv", i, f"t{i},positive") for i in range(1, 9)]
-    lines = lines_df(spark, rows)
-    target = new_work_path(spark, "ingest_ledger")
-    loader = IncrementalFileIngest(spark, target)
-    loader.run(lines.where(F.col("file_name") == "h0.csv"))
-    before = {(r.file_name, r.line_no): r.review_id for r in loader.table().collect()}
-    # the ledger folder was made by this test's loader run
-    shutil.rmtree(loader.ledger.replace("file:", ""))
-    assert loader.run(lines) == 1
-    after = {(r.file_name, r.line_no): r.review_id for r in loader.table().collect()}
-    assert len(after) == 8 and len(set(after.values())) == 8
-    assert all(after[k] == v for k, v in before.items())
