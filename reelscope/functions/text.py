@@ -73,15 +73,17 @@ def literal_term_regex(term: Column | str) -> Column:
     A boundary sits where exactly one side is a word character and text
     edges count as non-word. Whether the boundary wants a word or a
     non-word neighbour therefore depends on the term's own first and last
-    character; lookarounds spell that out. Matching ignores case with
+    character; lookarounds spell that out. The one for the left side comes
+    after the term, so that it runs where the term occurs and not at every
+    character. Matching ignores case with
     Unicode case folding. Works for a literal term and for a column of
     terms (then the pattern is built per row).
     """
     term = _col(term)
     first = F.substring(term, 1, 1)
     last = F.substring(term, -1, 1)
-    before = F.when(_is_word_char(first), F.lit("(?<!" + WORD_CHAR + ")")).otherwise(
-        F.lit("(?<=" + WORD_CHAR + ")")
+    before = F.when(_is_word_char(first), F.lit("(?<!" + WORD_CHAR)).otherwise(
+        F.lit("(?<=" + WORD_CHAR)
     )
     after = F.when(_is_word_char(last), F.lit("(?!" + WORD_CHAR + ")")).otherwise(
         F.lit("(?=" + WORD_CHAR + ")")
@@ -89,7 +91,7 @@ def literal_term_regex(term: Column | str) -> Column:
     quoted = F.concat(
         F.lit(r"\Q"), F.replace(term, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")
     )
-    return F.concat(F.lit("(?iu)"), before, quoted, after)
+    return F.concat(F.lit("(?iu)"), quoted, before, quoted, F.lit(")"), after)
 
 
 def matches_term(text: Column | str, term: str | None) -> Column:
@@ -167,7 +169,8 @@ def search_fold(text: Column | str) -> Column:
     because its lower case is two characters. Lower-casing a capital sigma gives
     its final form at the end of a word only, so that is mapped last.
     """
-    return F.translate(F.lower(F.upper(F.translate(_col(text), "İ", "I"))), "ς", "σ")
+    one_letter = F.replace(_col(text), F.lit("İ"), F.lit("I"))
+    return F.replace(F.lower(F.upper(one_letter)), F.lit("ς"), F.lit("σ"))
 
 
 def search_tokens(text: Column | str) -> Column:
