@@ -197,7 +197,6 @@ def review_length_profile(spark: SparkSession, tables: str,
     return browse.length_profile(_reviews(spark, tables), percents)
 
 
-
 def page_count(spark: SparkSession, tables: str, per_page: int = browse.PER_PAGE, sentiment: str | None = None,
                spoilers: str | None = None, terms: Sequence[str | None] | None = None) -> DataFrame:
     """Reviews in the view and the pages of six they fill."""
@@ -236,9 +235,10 @@ SELECT * FROM (
 
 
 def view_summary(spark: SparkSession, tables: str, sentiment: str | None = None,
-                 spoilers: str | None = "with", terms=()) -> DataFrame:
+                 spoilers: str | None = "with", terms: Sequence[str | None] | None = None,
+                 per_page: int = browse.PER_PAGE) -> DataFrame:
     """Counts by label and page total of a browse view."""
-    return browse.view_summary(_reviews(spark, tables), sentiment, spoilers, list(terms or []))
+    return browse.view_summary(_reviews(spark, tables), sentiment, spoilers, terms, per_page)
 
 
 VIEW_SUMMARY_SQL = f"""
@@ -263,10 +263,12 @@ SELECT * FROM (
   WHERE length(review) < 1000 OR (length(review) = 1000 AND review_id > 0)) WHERE rank <= 6"""
 
 
-def export_view_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """Write every review of the (unfiltered, longest-first) view as pages."""
+def export_view_pages(spark: SparkSession, tables: str, sentiment: str | None = None,
+                      spoilers: str | None = None, terms: Sequence[str | None] | None = None,
+                      order: str | None = "longest", per_page: int = browse.PER_PAGE) -> DataFrame:
+    """Write every review of a browse view as pages; by default of all reviews, longest first."""
     out = new_work_path(spark, "view_pages")
-    maintenance.write_view_pages(_reviews(spark, tables), out)
+    maintenance.write_view_pages(_reviews(spark, tables), out, sentiment, spoilers, terms, order, per_page)
     return spark.read.parquet(out).select("review_id", "page", "slot")
 
 

@@ -2,9 +2,11 @@
 
 Each job streams a table file (a glob over the one file, so the file
 source accepts it), runs its Structured Streaming query with an
-``availableNow`` trigger and a checkpoint in the shared folder, then
-reads back what the sink holds. The reference SQL is the batch query
-the stream must converge to.
+``availableNow`` trigger, then reads back what the sink holds. Called again
+with the same ``out`` and ``checkpoint`` folders, a job goes on with what has
+arrived since, also after a stop; without them it starts in new folders.
+``files_per_batch`` bounds a micro-batch, and so the work that a failure
+repeats. The reference SQL is the batch query the stream must converge to.
 """
 
 from __future__ import annotations
@@ -19,16 +21,27 @@ from reelscope.sources.tables import read_table, table_path
 from reelscope.streaming import jobs as stream
 
 
+FILES_PER_BATCH = 1_000
+
+
 def _source(tables: str, name: str) -> str:
     # A trailing glob makes the file stream source list the single file.
     return table_path(tables, name) + "*"
 
 
-def stream_ingest_reviews(spark: SparkSession, tables: str) -> DataFrame:
+def _folders(spark: SparkSession, name: str, out: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """The output and checkpoint folders: both as given, or both new."""
+    if (out is None) != (checkpoint is None):
+        raise ValueError("out and checkpoint belong together: give both or neither")
+    return (out, checkpoint) if out else (new_work_path(spark, name), new_work_path(spark, "checkpoint"))
+
+
+def stream_ingest_reviews(spark: SparkSession, tables: str, out: str | None = None,
+                          checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the log into a table holding each review once."""
-    out = new_work_path(spark, "reviews_stream")
-    query = stream.ingest_reviews(stream.review_stream(spark, _source(tables, "reviews")),
-                                  out, new_work_path(spark, "checkpoint"))
+    out, checkpoint = _folders(spark, "reviews_stream", out, checkpoint)
+    query = stream.ingest_reviews(stream.review_stream(spark, _source(tables, "reviews"), files_per_batch),
+                                  out, checkpoint)
     query.awaitTermination()
     return spark.read.schema(stream.REVIEWS).parquet(out)
 
@@ -36,11 +49,12 @@ def stream_ingest_reviews(spark: SparkSession, tables: str) -> DataFrame:
 STREAM_INGEST_REVIEWS_SQL = table_jobs.DEDUPE_REVIEWS_SQL
 
 
-def stream_sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_sentiment_counts(spark: SparkSession, tables: str, out: str | None = None,
+                            checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running total, positive and negative counts over the streamed log."""
-    out = new_work_path(spark, "sentiment_counts_stream")
-    query = stream.sentiment_counts(stream.review_stream(spark, _source(tables, "reviews")),
-                                    out, new_work_path(spark, "checkpoint"))
+    out, checkpoint = _folders(spark, "sentiment_counts_stream", out, checkpoint)
+    query = stream.sentiment_counts(stream.review_stream(spark, _source(tables, "reviews"), files_per_batch),
+                                    out, checkpoint)
     query.awaitTermination()
     return stream.read_sentiment_counts(spark, out)
 
@@ -52,12 +66,13 @@ SELECT count(*) AS total,
 FROM (SELECT DISTINCT review_id, sentiment FROM reviews)"""
 
 
-def stream_windowed_sentiment_counts(spark: SparkSession, tables: str) -> DataFrame:
+def stream_windowed_sentiment_counts(spark: SparkSession, tables: str, out: str | None = None,
+                                     checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Hourly counts by posting time over the streamed log, late rows included."""
-    out = new_work_path(spark, "windowed_counts_stream")
+    out, checkpoint = _folders(spark, "windowed_counts_stream", out, checkpoint)
     query = stream.windowed_sentiment_counts(
-        stream.review_stream(spark, _source(tables, "reviews")), out,
-        new_work_path(spark, "checkpoint"))
+        stream.review_stream(spark, _source(tables, "reviews"), files_per_batch), out,
+        checkpoint)
     query.awaitTermination()
     return stream.read_windowed_counts(spark, out)
 
@@ -71,12 +86,13 @@ FROM (SELECT DISTINCT review_id, posted_at, sentiment FROM reviews)
 GROUP BY 1"""
 
 
-def stream_top_words(spark: SparkSession, tables: str) -> DataFrame:
+def stream_top_words(spark: SparkSession, tables: str, out: str | None = None,
+                     checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The three-scope top-ten report, kept current as the log streams in."""
-    out = new_work_path(spark, "top_words_stream")
-    query = stream.top_words(stream.review_stream(spark, _source(tables, "reviews")),
+    out, checkpoint = _folders(spark, "top_words_stream", out, checkpoint)
+    query = stream.top_words(stream.review_stream(spark, _source(tables, "reviews"), files_per_batch),
                              read_table(spark, tables, "stop_words"), out,
-                             new_work_path(spark, "checkpoint"))
+                             checkpoint)
     query.awaitTermination()
     return stream.read_top_words(spark, out)
 
@@ -84,12 +100,13 @@ def stream_top_words(spark: SparkSession, tables: str) -> DataFrame:
 STREAM_TOP_WORDS_SQL = word_jobs.WORD_REPORT_SQL
 
 
-def stream_saved_search_matches(spark: SparkSession, tables: str) -> DataFrame:
+def stream_saved_search_matches(spark: SparkSession, tables: str, out: str | None = None,
+                                checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Saved-search matches of the streamed reviews, each once."""
-    out = new_work_path(spark, "search_matches_stream")
+    out, checkpoint = _folders(spark, "search_matches_stream", out, checkpoint)
     query = stream.saved_search_matches(
-        stream.review_stream(spark, _source(tables, "reviews")),
-        read_table(spark, tables, "search_terms"), out, new_work_path(spark, "checkpoint"))
+        stream.review_stream(spark, _source(tables, "reviews"), files_per_batch),
+        read_table(spark, tables, "search_terms"), out, checkpoint)
     query.awaitTermination()
     return spark.read.parquet(out).select("term_id", "review_id", "posted_at")
 
@@ -111,16 +128,14 @@ FROM t JOIN v ON regexp_matches(v.review, t.pattern)"""
 
 
 def stream_score_reviews(spark: SparkSession, tables: str, model_path: str | None = None,
-                         out: str | None = None, checkpoint: str | None = None) -> DataFrame:
-    """Score the unscored texts as a stream with a saved model (trained first if none is given).
-
-    With the same ``out`` and ``checkpoint``, a later call scores what is new.
-    """
+                         out: str | None = None, checkpoint: str | None = None,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Score the unscored texts as a stream with a saved model (trained first if none is given)."""
     if model_path is None:
         model_path, _ = sentiment_jobs.train_sentiment_model(read_table(spark, tables, "reviews"), new_work_path(spark, "models"))
-    out = out or new_work_path(spark, "scores_stream")
-    query = stream.score_reviews(stream.text_stream(spark, _source(tables, "unscored_reviews")),
+    out, checkpoint = _folders(spark, "scores_stream", out, checkpoint)
+    query = stream.score_reviews(stream.text_stream(spark, _source(tables, "unscored_reviews"), files_per_batch),
                                  sentiment_jobs.load_model(spark, model_path), out,
-                                 checkpoint or new_work_path(spark, "checkpoint"))
+                                 checkpoint)
     query.awaitTermination()
     return spark.read.parquet(out).select("review_id", "submitted_at", "prediction", "probability")

@@ -6,6 +6,8 @@ after it restates the job for DuckDB over the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.catalog.sql_fragments import SPOILER_SCORE, TOKENS, VIEW, WHITESPACE, literal_search
@@ -168,9 +170,11 @@ def refresh_word_report(spark: SparkSession, tables: str, n_batches: int = 6,
 REFRESH_WORD_REPORT_SQL = f"SELECT scope, word, n FROM ({_SCOPE_COUNTS})"
 
 
-def top_words_for_view(spark: SparkSession, tables: str) -> DataFrame:
-    """The ten most frequent non-stop words of a browse view."""
-    return words.top_words_for_view(_reviews(spark, tables), _stops(spark, tables))
+def top_words_for_view(spark: SparkSession, tables: str, sentiment: str | None = None,
+                       spoilers: str | None = "with", terms: Sequence[str | None] | None = ("plot",),
+                       k: int = words.TOP_K) -> DataFrame:
+    """The most frequent non-stop words of a browse view."""
+    return words.top_words_for_view(_reviews(spark, tables), _stops(spark, tables), sentiment, spoilers, terms, k)
 
 
 TOP_WORDS_FOR_VIEW_SQL = f"""

@@ -4,6 +4,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from reelscope.plans import storage
 from reelscope.plans.ingest import IncrementalFileIngest
 from reelscope.session import new_work_path
-from reelscope.sources import export_lines
+from reelscope.sources import export_files, export_lines
 
 LINE_SCHEMA = "line_id long, file_name string, line_no long, value string"
 
@@ -122,3 +123,31 @@ def test_split_helper(spark, value, want):
     text, label = export_lines.split_at_last_comma(F.lit(value))
     row = spark.range(1).select(text.alias("t"), label.alias("l")).first()
     assert (row.t, row.l) == want
+
+
+def test_text_files_become_numbered_lines_also_across_splits(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    files = {"a 1+2.csv": ["review,sentiment"] + [f"text {i},positive" for i in range(500)],
+             "b.csv": ["review,sentiment\r", "crlf,negative\r", ""], "empty.csv": []}
+    for name, values in files.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write("".join(v + "\n" for v in values))
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = export_files.read_export_lines(spark, folder)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    got = lines.collect()
+    assert len({r.line_id for r in got}) == len(got) == 504
+    assert {(r.file_name, r.line_no): r.value for r in got} == {
+        (name, i): v for name, values in files.items() for i, v in enumerate(values, 1)}
+    reviews = export_lines.ingest_review_files(lines)
+    assert reviews.where("sentiment = 'positive'").count() == 500
+
+
+def test_stop_list_file(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "stops.txt")
+    with open(path, "w") as f:
+        f.write("the\n\n of\nthe\n")
+    assert [r.word for r in export_files.read_stop_words(spark, path).collect()] == ["the", " of", "the"]

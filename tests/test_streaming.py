@@ -120,3 +120,26 @@ def test_stream_scores_equal_batch_scores(spark):
     want = {r.review_id: (r.prediction, r.probability)
             for r in predict_texts(model, read_table(spark, folder, "unscored_reviews")).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job, sql", [
+    (stream_jobs.stream_ingest_reviews, stream_jobs.STREAM_INGEST_REVIEWS_SQL),
+    (stream_jobs.stream_sentiment_counts, stream_jobs.STREAM_SENTIMENT_COUNTS_SQL),
+    (stream_jobs.stream_windowed_sentiment_counts, stream_jobs.STREAM_WINDOWED_SENTIMENT_COUNTS_SQL),
+    (stream_jobs.stream_top_words, stream_jobs.STREAM_TOP_WORDS_SQL),
+    (stream_jobs.stream_saved_search_matches, stream_jobs.STREAM_SAVED_SEARCH_MATCHES_SQL),
+], ids=lambda v: getattr(v, "__name__", "sql"))
+def test_a_job_called_again_adds_what_arrived_since(spark, chunked, job, sql):
+    folder, paths = chunked
+    tables, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for name in ("search_terms", "stop_words"):
+        os.symlink(os.path.join(folder, f"{name}.parquet"), os.path.join(tables, f"{name}.parquet"))
+    log = os.path.join(tables, "reviews.parquet")
+    os.mkdir(log)
+    add_rest(log, paths[:3], 0)
+    folders = {"out": os.path.join(work, "out"), "checkpoint": os.path.join(work, "checkpoint")}
+    job(spark, tables, **folders, files_per_batch=2).collect()
+    add_rest(log, paths, 3)
+    assert_same_rows(job(spark, tables, **folders, files_per_batch=2), sql, folder)
+    with pytest.raises(ValueError):
+        job(spark, tables, out=folders["out"])
