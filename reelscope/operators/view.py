@@ -18,8 +18,9 @@ from reelscope.functions.text import view_text
 def dedupe_reviews(reviews: DataFrame, key: str = "review_id") -> DataFrame:
     """One row per review_id with every column unchanged.
 
-    Runs as a hash aggregate on the key with map-side partial aggregation,
-    so a review redelivered many times is collapsed before the shuffle.
+    Copies are combined map-side, so a review redelivered many times is
+    collapsed before the shuffle. With text columns Spark sorts by the key to
+    do so; with numbers and flags alone it hashes.
     """
     return reviews.dropDuplicates([key])
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import matches_term
 from reelscope.operators import search
 from reelscope.plans import storage
-from reelscope.session import new_work_path
+from reelscope.session import is_shared, new_work_path
 
 TEXTS = [
     (1, "A great film, not a GREAT cast.", "positive"),
@@ -65,3 +66,12 @@ def test_latest_complete_version_wins(spark):
     # An unfinished newer version (no _SUCCESS marker) is ignored by readers.
     os.makedirs(root.replace("file:", "") + "/v=999999999999999-dead", exist_ok=True)
     assert storage.read_latest(spark, root).count() == 5
+
+
+@pytest.mark.parametrize("master, folder, shared", [
+    ("local[8]", "file:/tmp/w", True), ("local", "/tmp/w", True),
+    ("yarn", "hdfs://names/w", True), ("spark://host:7077", "s3a://bucket/w", True),
+    ("yarn", "file:/tmp/w", False), ("local-cluster[3,1,1024]", "/tmp/w", False),
+])
+def test_a_local_warehouse_is_no_work_folder_on_a_cluster(master, folder, shared):
+    assert is_shared(master, folder) == shared
