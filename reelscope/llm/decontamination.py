@@ -6,6 +6,10 @@ enough windows of a question lie in one place of a document, the values in its
 placeholders are checked: a question whose numbers were changed has each old value
 replaced by one new value throughout.
 
+Names are told by their capitals, which a copy may have lost or gained. So every
+text is read twice, with names as placeholders and with names as plain words; the
+second reading is the same in any case.
+
 Documents are searched for windows of the benchmark by a bitmap of fixed size, so
 what they send to the join are almost only true matches.
 """
@@ -52,8 +56,8 @@ def _hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = np.sort(_hashes(UNITS))
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words, the hashes of the words in their placeholders (else 0), first word of each text.
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words, the same with names as plain words, hashes of all words, first word of each text.
 
     Punctuation is left out. A word that begins with a digit is a number. One with
     a capital inside a sentence is a name, unless its second letter is a capital
@@ -63,7 +67,7 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     short = data[kept]
     hashes, bounds, starts = hash_words(short, np.searchsorted(kept, offsets))
     if not len(hashes):
-        return hashes, hashes, bounds
+        return hashes, hashes, hashes, bounds
     at = kept[starts]
     # The last character before each word that is no space; line ends count as characters.
     solid = np.where(_SPACE[data] & (data != 10), -1, np.arange(len(data)))
@@ -75,43 +79,67 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     name = _CAPITAL[short[starts]] & ~_CAPITAL[second] & ~opens
     found = np.minimum(np.searchsorted(_UNIT_HASHES, hashes), len(_UNIT_HASHES) - 1)
     unit = (_UNIT_HASHES[found] == hashes) & np.append(False, number[:-1])
-    words = np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], hashes)
-    return words, np.where(number | name | unit, hashes, np.uint64(0)), bounds
+    unnamed = np.select([number, unit], [_NUMBER, _UNIT], hashes)
+    return np.where(name & ~number, _NAME, unnamed), unnamed, hashes, bounds
 
 
 _WINDOWS = "doc_id long, place int, window long, slots array<long>"
 
 
+def _text_windows(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The window that begins at each word; a text shorter than a window is one as a whole."""
+    hashes, full = np.zeros(len(words), np.uint64), windows(words, WINDOW)
+    hashes[: len(full)] = full
+    for k in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < WINDOW)):
+        hashes[bounds[k]] = windows(words[bounds[k] : bounds[k + 1]], bounds[k + 1] - bounds[k])[0]
+    return hashes
+
+
 def _find_windows(bitmap: bytes | None):
+    """Windows of both readings: of questions without a bitmap, of documents with that of the questions.
+
+    ``slots`` has the words of a window; for questions, only those in placeholders, else 0.
+    """
     marks = None if bitmap is None else np.frombuffer(bitmap, np.uint8)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in slices(batch.column(1)):
-                words, values, bounds = template(data, offsets)
+                named, unnamed, plain, bounds = template(data, offsets)
                 owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 counts = np.diff(bounds)[owner]
-                place = np.arange(len(words)) - bounds[owner]
-                hashes, valid = np.zeros(len(words), np.uint64), place + WINDOW <= counts
-                full = windows(words, WINDOW)
-                hashes[: len(full)] = full
-                for k in np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < WINDOW)):
-                    # A text shorter than a window is one as a whole.
-                    hashes[bounds[k]], valid[bounds[k]] = windows(words[bounds[k] : bounds[k + 1]], bounds[k + 1] - bounds[k])[0], True
-                # Windows of little but placeholders would match anywhere.
-                filled = np.append(0, np.cumsum(values > 0))
-                ends = np.minimum(np.arange(len(words)) + WINDOW, bounds[owner + 1])
-                valid &= 2 * (filled[ends] - filled[:-1]) <= WINDOW
-                if marks is not None:
-                    bit = hashes >> np.uint64(64 - BITS)
-                    valid &= (marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                chosen = np.flatnonzero(valid)
-                slots = np.append(values, np.zeros(WINDOW, np.uint64))[chosen[:, None] + np.arange(WINDOW)].astype(np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(row + owner[chosen])),
-                    pa.array(place[chosen].astype(np.int32)),
-                    pa.array(hashes[chosen].astype(np.int64)), pa.FixedSizeListArray.from_arrays(slots.ravel(), WINDOW).cast(pa.list_(pa.int64())),
-                ], ["doc_id", "place", "window", "slots"])
+                place = np.arange(len(plain)) - bounds[owner]
+                ends = np.minimum(np.arange(len(plain)) + WINDOW, bounds[owner + 1])
+                whole = place + np.minimum(counts, WINDOW) <= counts
+
+                def loose(words: np.ndarray) -> np.ndarray:
+                    """Windows of little but placeholders would match anywhere."""
+                    filled = np.append(0, np.cumsum(words != plain))
+                    return whole & (2 * (filled[ends] - filled[:-1]) <= WINDOW)
+
+                first, second = _text_windows(named, bounds), _text_windows(unnamed, bounds)
+                counted = loose(named)
+                if marks is None:
+                    # A question is measured by the places that its template has. If names
+                    # leave it none, those of the other reading count.
+                    has = np.bincount(owner[counted], minlength=len(bounds)) > 0
+                    other = np.where(has[owner], counted, loose(unnamed))
+                else:
+                    other = loose(unnamed)
+                kinds = [(first, counted), (second, other & ~(counted & (first == second)))]
+                values = plain if marks is not None else np.where(named != plain, plain, np.uint64(0))
+                for hashes, valid in kinds:
+                    if marks is not None:
+                        bit = hashes >> np.uint64(64 - BITS)
+                        valid = valid & (marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                    chosen = np.flatnonzero(valid)
+                    at = chosen[:, None] + np.arange(WINDOW)
+                    slots = np.where(at < ends[chosen, None], np.append(values, np.zeros(WINDOW, np.uint64))[at], np.uint64(0)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(row + owner[chosen])),
+                        pa.array(place[chosen].astype(np.int32)),
+                        pa.array(hashes[chosen].astype(np.int64)), pa.FixedSizeListArray.from_arrays(slots.ravel(), WINDOW).cast(pa.list_(pa.int64())),
+                    ], ["doc_id", "place", "window", "slots"])
 
     return run
 

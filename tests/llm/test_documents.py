@@ -123,6 +123,15 @@ def test_leaks_with_other_values_are_found_where_they_are_consistent(spark):
     assert {r.doc_id for r in decontamination.decontaminate(docs, benchmark).collect()} >= {3, 4, 5, 6}
 
 
+def test_leaks_are_found_in_any_case(spark):
+    items = ["A train leaves Boston at 40 km per hour and meets another train from Boston after 3 hours on the same long track",
+             "Natalia sold clips to 48 of her friends in April, and then she sold half as many clips in May. How many clips did Natalia sell?"]
+    copies = [f"so it goes. {case(item)} and so on" for item in items for case in (str.lower, str.upper, str.title)]
+    benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.changed_slots) for r in decontamination.find_leaks(documents(spark, copies), benchmark).collect()}
+    assert got == {(k + 1, k // 3, 0) for k in range(6)}
+
+
 def test_packed_pieces_make_up_every_document(spark):
     from tokenizers import Tokenizer
 
