@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.wordhash import hash_words, mix, slices, windows
@@ -155,6 +155,15 @@ def _bitmap(found: DataFrame) -> bytes:
     return bytes(marks)
 
 
+def _one_to_one(values: Column) -> Column:
+    """Whether each value of a question stands for one value."""
+    return F.size(values) == F.size(F.array_distinct(F.transform(values, lambda v: v["item_slots"])))
+
+
+def _changed(values: Column) -> Column:
+    return F.size(F.filter(values, lambda v: v["item_slots"] != v["slots"]))
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
     item_text: str = "text", percent: int = PERCENT,
@@ -178,26 +187,33 @@ def find_leaks(
 
     # A copy with a word more or less continues at a shift nearby: one place still.
     near = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    values = F.filter(F.arrays_zip("item_slots", "slots"), lambda v: v["item_slots"] != 0)
     by_shift = (
         matches.groupBy("doc_id", "item_id", "shift")
-        .agg(
-            F.collect_set("item_place").alias("places"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"),
-        )
+        .agg(F.collect_set(F.struct("item_place", values.alias("values"))).alias("found"))
         .withColumn("opens", (F.col("shift") - F.lag("shift").over(near) > WINDOW).cast("int"))
         .withColumn("copy", F.sum(F.coalesce("opens", F.lit(0))).over(near))
     )
-    copies = by_shift.groupBy("doc_id", "item_id", "copy").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"),
-        F.filter(F.array_distinct(F.flatten(F.collect_list("values"))), lambda v: v["item_slots"] != 0).alias("values"),
+    # Parallel clauses of a question also match each other, a few words off. So each
+    # place of it counts where it lies nearest to the shift at which most are found;
+    # of equal shifts, to one at which each value stands for one value.
+    own = F.array_distinct(F.flatten("found.values"))
+    order = F.struct(F.size(F.array_distinct("found.item_place")), _one_to_one(own), -_changed(own), -F.col("shift"))
+    main = F.max_by("shift", order).over(Window.partitionBy("doc_id", "item_id", "copy"))
+    places = (
+        by_shift.withColumn("main", main)
+        .select("doc_id", "item_id", "copy", F.struct(F.abs(F.col("shift") - F.col("main")), "shift").alias("distance"), F.inline("found"))
+        .groupBy("doc_id", "item_id", "copy", "item_place").agg(F.min_by("values", "distance").alias("values"))
+    )
+    copies = places.groupBy("doc_id", "item_id", "copy").agg(
+        F.count(F.lit(1)).alias("windows"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
     )
-    one_to_one = F.size("values") == F.size(F.array_distinct(F.transform("values", lambda v: v["item_slots"])))
     return (
         copies.join(totals, "item_id")
-        .filter((100 * F.col("windows") >= percent * F.col("item_windows")) & one_to_one)
+        .filter((100 * F.col("windows") >= percent * F.col("item_windows")) & _one_to_one(F.col("values")))
         .select(
             "doc_id", "item_id", (100 * F.col("windows") / F.col("item_windows")).alias("found_percent"),
-            F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"])).alias("changed_slots"),
+            _changed(F.col("values")).alias("changed_slots"),
         )
         .groupBy("doc_id", "item_id").agg(F.max("found_percent").alias("found_percent"), F.min("changed_slots").alias("changed_slots"))
     )

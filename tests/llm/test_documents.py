@@ -132,6 +132,15 @@ def test_leaks_are_found_in_any_case(spark):
     assert got == {(k + 1, k // 3, 0) for k in range(6)}
 
 
+def test_leaks_with_parallel_clauses_are_found(spark):
+    item = "Tom has 3 apples, Ann has 4 apples, Bob has 5 apples. How many apples do they have together?"
+    changed = item.replace("3", "6").replace("4", "8").replace("5", "9").replace("Ann", "Eve")
+    docs = documents(spark, [f"so it goes. {item} and so on", f"{item} {item}", f"so it goes. {changed} and so on"])
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r.doc_id: (r.found_percent, r.changed_slots) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert got == {1: (100.0, 0), 2: (100.0, 0), 3: (100.0, 4)}
+
+
 def test_packed_pieces_make_up_every_document(spark):
     from tokenizers import Tokenizer
 
