@@ -10,6 +10,9 @@ Names are told by their capitals, which a copy may have lost or gained. So every
 text is read twice, with names as placeholders and with names as plain words; the
 second reading is the same in any case.
 
+Questions of fewer words than a window, and those that are little but numbers, have
+no template that tells them from other texts. They are found word for word.
+
 Documents are searched for windows of the benchmark by a bitmap of fixed size, so
 what they send to the join are almost only true matches.
 """
@@ -117,16 +120,22 @@ def _find_windows(bitmap: bytes | None):
                     filled = np.append(0, np.cumsum(words != plain))
                     return whole & (2 * (filled[ends] - filled[:-1]) <= WINDOW)
 
-                first, second = _text_windows(named, bounds), _text_windows(unnamed, bounds)
+                first, second, exact = (_text_windows(words, bounds) for words in (named, unnamed, plain))
                 counted = loose(named)
                 if marks is None:
                     # A question is measured by the places that its template has. If names
-                    # leave it none, those of the other reading count.
+                    # leave it none, those of the other reading count, and then its own words.
                     has = np.bincount(owner[counted], minlength=len(bounds)) > 0
                     other = np.where(has[owner], counted, loose(unnamed))
+                    has = np.bincount(owner[other], minlength=len(bounds)) > 0
+                    verbatim = [(exact, whole & (~has[owner] | (counts < WINDOW)))]
                 else:
                     other = loose(unnamed)
-                kinds = [(first, counted), (second, other & ~(counted & (first == second)))]
+                    verbatim = [(exact, whole & (exact != second))]
+                    for size in range(1, WINDOW):
+                        short = windows(plain, size)
+                        verbatim.append((np.append(short, np.zeros(len(plain) - len(short), np.uint64)), place + size <= counts))
+                kinds = [(first, counted), (second, other & ~(counted & (first == second))), *verbatim]
                 values = plain if marks is not None else np.where(named != plain, plain, np.uint64(0))
                 for hashes, valid in kinds:
                     if marks is not None:
@@ -173,6 +182,7 @@ def find_leaks(
     A question is found where one place of the document has at least ``percent``
     % of its template windows and each value in its placeholders stands for one
     value there. ``changed_slots`` counts values that differ: 0 for a plain copy.
+    Even a question of one word is found wherever that word stands.
     Texts without words, and nulls, hold nothing and are held by nothing.
     Repeated rows give one pair. Rows without an id can't be named and are left out.
     """

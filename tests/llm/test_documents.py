@@ -141,6 +141,14 @@ def test_leaks_with_parallel_clauses_are_found(spark):
     assert got == {1: (100.0, 0), 2: (100.0, 0), 3: (100.0, 4)}
 
 
+def test_short_questions_and_sums_are_found_in_longer_texts(spark):
+    items = ["What is 12 + 7 + 5 ?", "Who wrote Hamlet?", "12 + 7 + 5 + 30 + 8 + 1 = ?", "What is 9?"]
+    benchmark = spark.createDataFrame(enumerate(items), "item_id long, text string")
+    docs = documents(spark, [*[f"so it goes. {item} and so on" for item in items], "so what is 13 + 7 + 5 ? Who wrote Macbeth?", "What is 8?"])
+    got = {(r.doc_id, r.item_id, r.changed_slots) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert got == {(1, 0, 0), (2, 1, 0), (3, 2, 0), (4, 3, 0), (6, 3, 1)}
+
+
 def test_packed_pieces_make_up_every_document(spark):
     from tokenizers import Tokenizer
 
