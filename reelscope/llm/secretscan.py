@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -24,10 +24,14 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
 KINDS = ("assign", "access", "hex", "password")
 
-# Where credentials stand; the value may hold any characters but white space.
+# Where credentials stand; the value may hold any characters but white space. The
+# keyword may be part of a longer name: PGPASSWORD, AWS_SECRET_ACCESS_KEY, tokenValue.
+# Parts after a hyphen count only before a sign, as prose has "secret-service is".
+_PART = r"_[a-z0-9]{0,40}+|(?-i:(?<=[a-z0-9])[A-Z][a-z0-9]{0,40}+)|[0-9]{1,40}+"
 CONTEXT = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|credentials?)\b["']?\x20*(?:[:=]|\x20is\x20)\x20*["']?([^\s"'<>]+)""",
-    re.I | re.A,
+    rf"""(?:password|passwd|passphrase|passcode|pwd|secret|token|api[_-]?key|credentials?)
+    (?:(?:{_PART}|-[a-z0-9]{{1,40}}+){{0,8}}+["']?\x20*[:=]|(?:{_PART}){{0,8}}+["']?\x20*\x20is\x20)\x20*["']?([^\s"'<>]+)""",
+    re.I | re.A | re.X,
 )
 
 # Values that take at least 10**8 guesses are secrets.
@@ -110,7 +114,8 @@ class Secret(NamedTuple):
 def find_secrets(text: str, least: float = MIN_GUESSES) -> list[Secret]:
     """All secrets of a text by start, then kind, in code points; ends are exclusive.
 
-    A value already found by its form isn't reported as a password again.
+    A value that lies within one found by its form isn't reported as a password
+    again. One that runs past it is judged as a whole.
     """
     found = [Secret(*m.span(), "assign", round(guess_cost(m[2]), 2)) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [Secret(*m.span(), "access", None) for m in ACCESS.finditer(text)]
@@ -120,8 +125,8 @@ def find_secrets(text: str, least: float = MIN_GUESSES) -> list[Secret]:
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
         end -= len(m[1]) - len(m[1].rstrip(".,;:)]}"))
-        before = bisect_left(starts, end)
-        if end > start and not (before and furthest[before - 1] > start):
+        before = bisect_right(starts, start)
+        if end > start and not (before and furthest[before - 1] >= end):
             cost = guess_cost(text[start:end])
             if cost >= least:
                 found.append(Secret(start, end, "password", round(cost, 2)))

@@ -200,6 +200,21 @@ def test_secrets_are_found_and_removed(spark):
     assert all(r.n_chars == len(r.text or "") and r.secrets == "own" for r in clean.collect())
 
 
+@pytest.mark.parametrize(("text", "clean"), [
+    # Credentials made up for the test.
+    ("DB_PASSWORD=Vx9$kQ2!ab", "DB_PASSWORD=[password removed]"),
+    ("PGPASSWORD=Vx9$kQ2!ab x", "PGPASSWORD=[password removed] x"),
+    ("AWS_SECRET_ACCESS_KEY=wJalrXUt/K7MD+bPx", "AWS_SECRET_ACCESS_KEY=[password removed]"),
+    ("secret-access-key: wJalrXUt/K7MD", "secret-access-key: [password removed]"),
+    ("dbPasswordProd2 = 'Vx9$kQ2!ab'", "dbPasswordProd2 = '[password removed]'"),
+    ("password=abQ7defGhijk!Zr9$Lm2x end", "[assign removed] end"),
+    ("pwd: Vx9$0123456789abcdef!k end", "pwd: [password removed] end"),
+    ("the secretary is unavailable, the secret-service is investigating", None),
+])
+def test_whole_secrets_are_removed_after_any_name(text, clean):
+    assert secretscan.redact(text, secretscan.find_secrets(text)) == (clean or text)
+
+
 def test_main_text_of_pages(spark):
     pages = {
         "<body><nav><a>Home</a></nav><article><h1>T &amp; U</h1><p>One,\n two<p><b>three</b> four<br>five</article><footer>f</footer>": "T & U\nOne, two\nthree four five",
