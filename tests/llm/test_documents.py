@@ -9,7 +9,9 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -185,6 +187,27 @@ def test_licenses_in_other_spellings(spark):
     assert got == {1: (["Apache-2.0"], None), 2: (["MIT"], "MIT"), 3: ([], None), 4: ([], None), 5: ([], None)}
 
 
+def test_full_licenses_and_headers(spark):
+    """In full, wrapped anew, and inside a longer text; holders are made up."""
+    full = {name: files("reelscope.llm").joinpath("license_texts", f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause", "BSD-2-Clause", "Apache-2.0", "GPL-3.0")}
+    whole = [f"Copyright (c) 2020 Some Body\n\n{text}" for text in full.values()]
+    wrapped = ["\n\n".join(textwrap.fill(part, 50) for part in text.split("\n\n")) for text in (full["MIT"], full["BSD-3-Clause"].replace("the copyright holder nor", "Some Body nor"))]
+    header = """# Copyright 2020 Some Body
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+import this"""
+    gpl = "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n *\n */ int x;"
+    texts = [*whole, *wrapped, header, header.replace('");\n# you', '"); you'), gpl, *[f"About it.\n\n{text}\n\nMore." for text in full.values()]]
+    rows = licenses.find_licenses(documents(spark, texts), licenses.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r.whole_text_license for r in rows] == [*full, "MIT", "BSD-3-Clause", *[None] * 8]
+    names = [*full, "MIT", "BSD-3-Clause", "Apache-2.0", "Apache-2.0", "GPL-3.0", "MIT", "BSD-3-Clause", "BSD", "Apache-2.0", "GPL-3.0"]
+    assert all(name in r.licenses for name, r in zip(names, rows, strict=True))
+
+
 @pytest.mark.parametrize(("weak", "strong"), [("password123", "vX9$kQ2!"), ("qwertyuiop", "k3Vw0pXz"), ("aaaaaaaaaaaa", "h7GqLzPw"), ("2024-05-06", "ux7Bq9Lm")])
 def test_guess_costs_tell_patterns_from_chance(weak, strong):
     assert secretscan.guess_cost(weak) < secretscan.MIN_GUESSES < secretscan.guess_cost(strong)
