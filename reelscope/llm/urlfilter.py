@@ -24,15 +24,52 @@ SITE_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
-# Word patterns of hosts that publish for search engines, not for readers. They
-# decide where no site rule fits.
-PATTERN_RULES = [
-    ("cheap-pills", r"(^|[./-])cheap-pills([./-]|$)", "block"),
-    ("spam-farm", r"(^|[./-])spam-farm([./-]|$)", "block"),
-    ("casino-bonus", r"(^|[./-])casino-bonus([./-]|$)", "block"),
-    ("free-download", r"(^|[./-])free-download([./-]|$)", "block"),
-    ("link-exchange", r"(^|[./-])link-exchange([./-]|$)", "block"),
-]
+# Phrases of pages that are made for search engines, not for readers, anywhere in the address.
+PHRASES = ["cheap-pills", "spam-farm", "casino-bonus", "free-download", "link-exchange"]
+
+# Words that name what a site sells, by category: one of them in the host is enough.
+HOST_WORDS = {
+    "gambling": """casino casinos poker roulette blackjack baccarat sportsbook sportsbooks bookmaker bookmakers jackpot jackpots
+        bets betting onlinecasino freebets freespins""",
+    "adult": "porn porno pornos pornstar pornstars xxx hentai camgirl camgirls sexcam sexcams milf milfs escorts nudes upskirt",
+    "tracking": """adserver adservers adserving adservice adtrack adtracker adtracking adclick adclicks clicktrack clicktracker
+        clicktracking webbug trackingpixel popunder popunders""",
+    "pills": "viagra cialis levitra kamagra sildenafil tadalafil tramadol xanax phentermine modafinil",
+    "link farms": "linkfarm linkfarms linkexchange linkwheel backlink backlinks spamfarm doorwaypages",
+}
+
+# Words that do so only together: one from each side, in any order.
+HOST_PAIRS = {
+    "gambling": [("bet slot slots lotto lottery bingo gambling wager", "free online win wins winner live bonus best top real money cash sport sports play spin spins vip")],
+    "adult": [("sex sexy adult nude naked erotic", "cam cams chat tube video videos movies pics photos dating girls shop stories live")],
+    "tracking": [("ad ads advert adverts banner banners click clicks pixel popup popups", "track tracks tracker trackers tracking server servers serve serving sync exchange network count counter stats metrics redirect")],
+    "pills": [
+        ("pill pills med meds drugs steroids tablets", "cheap cheapest buy discount online order generic canadian diet"),
+        ("pharmacy pharma viagra", "cheap cheapest discount generic canadian"),
+    ],
+    "link farms": [("link links spam", "farm farms exchange exchanges wheel swap trade builder building boost ring buy cheap free")],
+}
+
+# Public bodies and schools inform about these things.
+_NOT_PUBLIC = r"^(?![^/]*\.(?:gov|edu|mil|ac)(?:\.[a-z]{2})?(?:[/:]|$))"
+
+
+def _in_host(word: str) -> str:
+    return rf"(?=(?:[^/]*[.-])?{word}(?:[./:-]|$))"
+
+
+def word_rules() -> list[tuple[str, str, str]]:
+    """Name, pattern and verdict for all phrases and words above. They decide where no site rule fits."""
+    rules = {phrase: rf"(^|[./-]){phrase}([./-]|$)" for phrase in PHRASES}
+    for words in HOST_WORDS.values():
+        rules |= {word: _NOT_PUBLIC + _in_host(word) for word in words.split()}
+    for pairs in HOST_PAIRS.values():
+        for firsts, seconds in pairs:
+            rules |= {f"{a} {b}": _NOT_PUBLIC + _in_host(a) + _in_host(b) for a in firsts.split() for b in seconds.split()}
+    return [(name, pattern, "block") for name, pattern in rules.items()]
+
+
+PATTERN_RULES = word_rules()
 
 
 def host_of(url: Column) -> Column:
