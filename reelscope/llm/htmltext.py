@@ -1,10 +1,12 @@
 """The main text of web pages by scoring their element trees.
 
 What is never part of an article (menus, forms, adverts, comments and the like)
-is cut off the tree. Each paragraph then passes points for its length and commas
-to the elements above it, fewer with each step, and the share of text in links
-takes points away. The best container is kept, with those siblings that are text
-rather than links.
+is cut off the tree. Where only a class, id or role says so, the element stays if it
+holds most of the page's text: "has-sidebar" may name the container of everything.
+Each paragraph then passes points for its length and commas to the elements above
+it, fewer with each step, and the share of text in links takes points away. The best
+container is kept; if others come near it, the element that joins them. Of the
+siblings there, those that are text rather than links are kept too.
 """
 
 from __future__ import annotations
@@ -47,28 +49,34 @@ _PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td",
 
 
 class Node:
-    __slots__ = ("children", "chars", "dropped", "linked", "parent", "score", "tag")
+    __slots__ = ("children", "chars", "dropped", "linked", "marked", "parent", "score", "tag")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Node] = []
         self.score, self.chars, self.linked = 0.0, 0, 0
+        # The nearest element from here up whose names speak against it, or the root.
+        self.marked: Node = parent.marked if parent else self
 
 
-def _is_dropped(tag: str, attributes: str) -> bool:
-    if tag in _DROPPED:
-        return True
-    if tag in ("body", "html") or not attributes:
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role speaks against the element; articles are beyond doubt."""
+    if tag in ("body", "html", "article", "main") or not attributes:
         return False
     return any(w in _DROPPED_NAMES for a in _ATTRIBUTE.findall(attributes) for w in _WORD.findall("".join(a).lower()))
 
 
+def _points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
+
+
 class Page:
     """The tree of a page, with its blocks of text in order."""
 
     def __init__(self, html: str) -> None:
         self.root = self.node = Node("html", None, False)
-        self.blocks: list[tuple[Node, str]] = []
+        self.blocks: list[tuple[Node, str, int]] = []
+        self.marked = [self.root]
         self.pieces: list[str] = []
         self.owner, self.links, self.linked = self.root, 0, 0
         at = 0
@@ -87,6 +95,41 @@ class Page:
                     at = end.start() if end else len(html)
         self._text(html[at:])
         self._end_block()
+        self._cut_marked()
+        for owner, text, linked in self.blocks:
+            self._pass_points(owner, text, linked)
+
+    def _cut_marked(self) -> None:
+        """Cut off marked elements, but for those that hold most of the page's text."""
+        if len(self.marked) == 1:
+            return
+        # Points of the text under each marked element: all, and without further marked ones between.
+        total, plain, named = ({id(n): 0.0 for n in self.marked} for _ in range(3))
+        for owner, text, linked in self.blocks:
+            points, node = _points(text, linked), owner
+            plain[id(owner.marked)] += points
+            while node.parent and node.marked is owner.marked and node.tag not in ("article", "main"):
+                node = node.parent
+            if node.marked is owner.marked and node.tag in ("article", "main"):
+                named[id(owner.marked)] += points
+        for node in reversed(self.marked):
+            total[id(node)] += plain[id(node)]
+            if node.parent:
+                total[id(node.parent.marked)] += total[id(node)]
+        # A list of comments is made of marked elements, none of which prevails. What
+        # prevails in a marked element speaks for it.
+        value = dict(plain)
+        for node in reversed(self.marked[1:]):
+            above = id(node.parent.marked)
+            if 2 * total[id(node)] > total[above]:
+                value[above] += value[id(node)]
+        outside = {id(self.root): 0.0}
+        for node in self.marked[1:]:
+            above = node.parent.marked
+            # Text of an article elsewhere weighs more.
+            outside[id(node)] = outside[id(above)] + plain[id(above)] + 3 * named[id(above)]
+            node.dropped = above.dropped or 2 * total[id(node)] <= total[id(self.root)] or value[id(node)] <= outside[id(node)]
+        self.blocks = [b for b in self.blocks if not b[0].marked.dropped]
 
     def _text(self, text: str) -> None:
         if text and not self.node.dropped:
@@ -99,14 +142,13 @@ class Page:
         if self.pieces:
             text = " ".join(unescape("".join(self.pieces)).split())
             if text:
-                self.blocks.append((self.owner, text))
-                self._pass_points(text, min(self.linked, len(text)))
+                self.blocks.append((self.owner, text, min(self.linked, len(text))))
             self.pieces = []
         self.linked = 0
 
-    def _pass_points(self, text: str, linked: int) -> None:
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        node, share = self.owner, 1.0
+    def _pass_points(self, owner: Node, text: str, linked: int) -> None:
+        points = _points(text, linked)
+        node, share = owner, 1.0
         while node:
             node.chars += len(text)
             node.linked += linked
@@ -124,7 +166,12 @@ class Page:
             self._close_before(name)
         if name in _VOID or name in ("html", "body"):
             return
-        node = Node(name, self.node, self.node.dropped or _is_dropped(name, attributes))
+        marked = not self.node.dropped and name not in _DROPPED and _is_marked(name, attributes)
+        # Marked words within a line are cut at once.
+        node = Node(name, self.node, self.node.dropped or name in _DROPPED or marked and not block)
+        if marked and block:
+            node.marked = node
+            self.marked.append(node)
         self.node.children.append(node)
         self.node = node
         self.links += name == "a"
@@ -168,11 +215,15 @@ class Page:
             self._leave(node)
 
 
-def _kept(root: Node) -> list[Node]:
-    """The best container, or the article that it is in, and siblings of its kind."""
-    best, stack = root, [root]
+def _kept(root: Node) -> tuple[list[Node], Node | None]:
+    """The elements to keep, and one of which only the text outside other elements is kept.
+
+    These are the best container, or the article that it is in, and siblings of its kind.
+    """
+    best, stack, nodes = root, [root], []
     while stack:
         node = stack.pop()
+        nodes.append(node)
         if node.score > best.score:
             best = node
         stack += node.children
@@ -183,16 +234,26 @@ def _kept(root: Node) -> list[Node]:
     for tag in ("article", "main"):
         if named := [n for n in above if n.tag == tag]:
             best = named[-1]
-            return [n for n in best.parent.children if n is best or n.tag == tag and n.score >= 0.2 * best.score]
+            return [n for n in best.parent.children if n is best or n.tag == tag and n.score >= 0.2 * best.score], None
     if not best.parent:
-        return [best]
-    return [n for n in best.parent.children if n is best or n.linked < 0.5 * n.chars]
+        return [best], None
+    # The lowest element that joins the best container with all that come near it.
+    # Those above it have their points from below, so they don't count themselves.
+    steps, joint = {id(n): k for k, n in enumerate(above)}, 0
+    for node in nodes:
+        if id(node) not in steps and 3 * node.score >= best.score and 2 * node.linked < node.chars:
+            while id(node) not in steps:
+                node = node.parent
+            joint = max(joint, steps[id(node)])
+    top = above[max(joint, 1)]
+    return [n for n in top.children if id(n) in steps or n.linked < 0.5 * n.chars], top if joint else None
 
 
 def main_text(html: str) -> str:
     """The blocks of the main text, one a line, with single spaces inside."""
     page = Page(html)
-    kept = {id(node) for node in _kept(page.root)}
+    nodes, joint = _kept(page.root)
+    kept = {id(node) for node in nodes}
 
     def inside(node: Node | None) -> bool:
         while node:
@@ -201,9 +262,9 @@ def main_text(html: str) -> str:
             node = node.parent
         return False
 
-    known: dict[int, bool] = {}
+    known = {id(joint): True}
     lines = []
-    for owner, text in page.blocks:
+    for owner, text, _ in page.blocks:
         if id(owner) not in known:
             known[id(owner)] = inside(owner)
         if known[id(owner)]:

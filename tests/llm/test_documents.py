@@ -248,6 +248,20 @@ def test_main_text_of_pages(spark):
     assert {r.html: r.text for r in htmltext.extract_text(df).collect()} == pages | {None: ""}
 
 
+def test_main_text_is_kept_whatever_its_classes():
+    text = [f"Paragraph {k}, with some words, and with a few more of them to read." for k in range(6)]
+    body = "".join(f"<p>{t}</p>" for t in text)
+    comments = "<div class='comments'>" + "".join(f"<div class='comment'><p>Comment {k}, as long as a paragraph, or longer, who knows.</p></div>" for k in range(20)) + "</div>"
+    rows = "".join(f"<div class='row'><div class='col'>{''.join(f'<p>{t}</p>' for t in text[k : k + 2])}</div></div>" for k in (0, 2, 4))
+    menu = "<div class='row'><div><a href='/'>Home, and more</a></div></div>"
+    pages = [
+        f"<div class='container has-sidebar'>{body}<div class='sidebar'><p>Aside, from this.</p></div></div>", f"<article class='post comments-open'>{body}</article>",
+        f"<div class='has-nav'><div class='has-sidebar'><div>{body}</div>{comments}</div></div>", f"<div>{body}</div>{comments}", f"<article>{body}{comments}</article>",
+        f"<body><div>{rows}{menu}</div></body>", f"<main class='search-open'>{body}</main>",
+    ]
+    assert [htmltext.main_text(page) for page in pages] == ["\n".join(text)] * len(pages)
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.EXAMPLE.net/en/1": "example.net/en/", "https://example.net/de/": "net/", "http://x.org/fr/": "org/fr/", "http://x.org/french/": None,
