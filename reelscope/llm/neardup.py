@@ -193,6 +193,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     nothing. Rows without an id take part; where all of a component lack one, its
     id is null and they are kept. Repeated ids are judged by row.
     """
+    return _judge(docs, doc_id, text, shingle, percent).drop("text_key")
+
+
+def _judge(docs: DataFrame, doc_id: str, text: str, shingle: int, percent: int) -> DataFrame:
+    """The result of :func:`near_duplicates` with ``text_key``, which tells rows of one id apart."""
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     signed = docs.mapInArrow(_sign(shingle), _SIGNED).persist(StorageLevel.MEMORY_AND_DISK)
     classes = signed.filter("class is not null").groupBy("class").agg(
@@ -227,8 +232,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     found = classes.join(linked, classes["class"] == linked["node"], "left").select("class", F.coalesce("root", "class").alias("root"), "doc_id")
     ids = found.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     labels = found.select("class", "root").join(ids, "root").select("class", "component_id")
-    return signed.select("doc_id", "n_shingles", "class").join(labels, "class", "left").select(
-        "doc_id", "n_shingles",
+    return signed.select("doc_id", "text_key", "n_shingles", "class").join(labels, "class", "left").select(
+        "doc_id", "text_key", "n_shingles",
         F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -236,11 +241,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicates` keeps; of rows repeated with id and text, one.
 
-    Only ids travel to the join; texts are moved for repeated ids alone.
+    Only ids travel to the join; texts are moved for repeated ids alone. Rows with
+    a repeated id, or without one, are told apart by their text.
     """
     columns = docs.columns
-    found = near_duplicates(docs, shingle=shingle, percent=percent)
-    rest = docs.join(found.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(columns)
-    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1 and doc_id is not null").select("doc_id")
-    once = rest.join(repeated, "doc_id", "left_anti").select(columns)
-    return once.unionByName(rest.join(repeated, "doc_id", "left_semi").select(columns).dropDuplicates(["doc_id", "text"]))
+    dropped = _judge(docs, "doc_id", "text", shingle, percent).filter("not kept").select("doc_id", "text_key")
+    named = docs.filter("doc_id is not null")
+    repeated = named.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1").select("doc_id")
+    once = named.join(dropped.select("doc_id").unionByName(repeated.select(F.col("doc_id").cast("long"))), "doc_id", "left_anti").select(columns)
+
+    keys = dropped.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).distinct()
+    own = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key"))
+    several = named.join(repeated, "doc_id", "left_semi").select(columns).dropDuplicates(["doc_id", "text"])
+    return once.unionByName(several.unionByName(docs.filter("doc_id is null")).join(keys, own, "left_anti"))

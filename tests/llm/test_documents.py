@@ -106,6 +106,12 @@ def test_dropping_near_duplicates_keeps_one_of_each_group(spark):
     assert sorted(r.doc_id for r in neardup.drop_near_duplicates(docs).collect()) == [1, 3, 4]
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    copy, other, third = (" ".join(words(60, seed)) for seed in (3, 4, 5))
+    docs = spark.createDataFrame([(1, copy), (2, copy), (2, other), (None, copy), (None, third), (3, copy)], "doc_id long, text string")
+    assert {tuple(r) for r in neardup.drop_near_duplicates(docs).collect()} == {(1, copy), (2, other), (None, third)}
+
+
 def test_components_of_chains_and_rings(spark):
     edges = [(k, k + 1) for k in range(40)] + [(50, 52), (51, 52), (51, 50), (60, 60)]
     got = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
