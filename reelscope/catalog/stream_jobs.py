@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.catalog import table_jobs, word_jobs
 from reelscope.catalog.sql_fragments import NON_WORD_OR_EDGE_AFTER, NON_WORD_OR_EDGE_BEFORE, WORD
-from reelscope.plans import sentiment_jobs
+from reelscope.plans import sentiment_jobs, storage
 from reelscope.session import new_work_path
 from reelscope.sources.tables import read_table, table_path
 from reelscope.streaming import jobs as stream
@@ -49,6 +49,21 @@ def stream_ingest_reviews(spark: SparkSession, tables: str, out: str | None = No
 STREAM_INGEST_REVIEWS_SQL = table_jobs.DEDUPE_REVIEWS_SQL
 
 
+def stream_current_reviews(spark: SparkSession, tables: str, out: str | None = None,
+                           checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream log and edit feed together, and publish every review in its current state."""
+    out, checkpoint = _folders(spark, "current_reviews_stream", out, checkpoint)
+    query = stream.current_reviews(
+        stream.review_stream(spark, _source(tables, "reviews"), files_per_batch),
+        stream.edit_stream(spark, _source(tables, "review_edits"), files_per_batch), f"{out}/states", checkpoint)
+    query.awaitTermination()
+    storage.publish(stream.read_current_reviews(spark, f"{out}/states"), f"{out}/reviews")
+    return storage.read_latest(spark, f"{out}/reviews")
+
+
+STREAM_CURRENT_REVIEWS_SQL = table_jobs.APPLY_REVIEW_EDITS_SQL
+
+
 def stream_sentiment_counts(spark: SparkSession, tables: str, out: str | None = None,
                             checkpoint: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Running total, positive and negative counts over the streamed log."""
@@ -138,4 +153,4 @@ def stream_score_reviews(spark: SparkSession, tables: str, model_path: str | Non
                                  sentiment_jobs.load_model(spark, model_path), out,
                                  checkpoint)
     query.awaitTermination()
-    return spark.read.parquet(out).select("review_id", "submitted_at", "prediction", "probability")
+    return spark.read.schema("review_id long, submitted_at timestamp, prediction double, probability double").parquet(out)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.catalog.sql_fragments import SPOILER_SCORE, TOKENS, VIEW, WHITESPACE, literal_search
+from reelscope.catalog.table_jobs import APPLY_REVIEW_EDITS_SQL
 from reelscope.operators import words
 from reelscope.plans import storage, word_report
 from reelscope.session import new_work_path
@@ -140,7 +141,7 @@ def word_report_job(spark: SparkSession, tables: str) -> DataFrame:
     """Publish the three-scope report as a new table version and read it back."""
     root = new_work_path(spark, "word_report")
     word_report.publish_word_report(_reviews(spark, tables), _stops(spark, tables), root)
-    return storage.read_latest(spark, root).select("scope", "rank", "word", "n")
+    return storage.read_latest(spark, root, "rank long, word string, n long, scope string").select("scope", "rank", "word", "n")
 
 
 _SCOPE_COUNTS = f"""
@@ -170,6 +171,28 @@ def refresh_word_report(spark: SparkSession, tables: str, n_batches: int = 6,
 REFRESH_WORD_REPORT_SQL = f"SELECT scope, word, n FROM ({_SCOPE_COUNTS})"
 
 
+def refresh_word_counts_after_edits(spark: SparkSession, tables: str, n_batches: int = 3,
+                                    ledger_root: str | None = None) -> DataFrame:
+    """Per-scope word counts of the reviews as edited: first the log is counted, then edits come in batches.
+
+    With a stable ``ledger_root`` each call merges what has arrived since in
+    either table; rows that were merged before change nothing.
+    """
+    ledger = word_report.EditedWordCountLedger(spark, ledger_root or new_work_path(spark, "edited_word_counts"))
+    ledger.merge(_reviews(spark, tables), None, _stops(spark, tables))
+    for _, edits in word_report.ingest_batches(read_table(spark, tables, "review_edits"), n_batches, "edited_at"):
+        ledger.merge(None, edits, _stops(spark, tables))
+    return ledger.totals()
+
+
+def _counts_after_edits_sql() -> str:
+    current = f"WITH current_reviews AS ({APPLY_REVIEW_EDITS_SQL})"
+    return f"{current} SELECT scope, word, n FROM ({_SCOPE_COUNTS.replace('FROM reviews', 'FROM current_reviews')})"
+
+
+REFRESH_WORD_COUNTS_AFTER_EDITS_SQL = _counts_after_edits_sql()
+
+
 def top_words_for_view(spark: SparkSession, tables: str, sentiment: str | None = None,
                        spoilers: str | None = "with", terms: Sequence[str | None] | None = ("plot",),
                        k: int = words.TOP_K) -> DataFrame:

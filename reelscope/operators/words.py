@@ -106,6 +106,19 @@ def scope_counts(view: DataFrame, stop_words: DataFrame) -> DataFrame:
     return stacked.where(F.col("n") > 0)
 
 
+def scope_count_changes(texts: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """scope, word, n: how counts change when texts come (``sign`` 1) and go (``sign`` -1).
+
+    Words whose count stays the same have no row, so an edit that changes one
+    word of a long review gives a few rows.
+    """
+    scopes = F.array_compact(F.array(F.lit("all"), *[F.when(is_label("sentiment", s), F.lit(s)) for s in SCOPES[1:]]))
+    scoped = texts.select("sign", "review", F.explode(scopes).alias("scope"))
+    tokens = scoped.select("sign", "scope", F.explode(word_tokens("review")).alias("word"))
+    changes = tokens.groupBy("scope", "word").agg(F.sum("sign").alias("n")).where("n != 0")
+    return without_stop_words(changes, stop_words).select("scope", "word", "n")
+
+
 def _scope_view(reviews: DataFrame, scope: str) -> DataFrame:
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}")

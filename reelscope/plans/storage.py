@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,6 +64,11 @@ def latest_path(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{versions[-1]}"
 
 
-def read_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete version of the table at ``root``."""
-    return spark.read.parquet(latest_path(spark, root))
+def read_latest(spark: SparkSession, root: str, schema: StructType | str | None = None) -> DataFrame:
+    """The newest complete version of the table at ``root``.
+
+    A partitioned table without rows has no file that tells its columns; give
+    its ``schema``.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(latest_path(spark, root))

@@ -3,13 +3,14 @@ incremental refresh from arriving batches of reviews."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.operators.view import review_view
-from reelscope.operators.words import TOP_K, rank_within_scope, scope_counts, word_report
+from reelscope.functions.text import view_text
+from reelscope.operators.edits import merge_changes, review_changes, visible_reviews
+from reelscope.operators.words import TOP_K, rank_within_scope, scope_count_changes, scope_counts, word_report
 from reelscope.plans import storage
-from reelscope.session import cut_lineage
+from reelscope.plans.ledger import BatchLedger, ReviewLedger, ingest_batches
 
 
 def publish_word_report(reviews: DataFrame, stop_words: DataFrame, root: str,
@@ -22,106 +23,67 @@ def publish_word_report(reviews: DataFrame, stop_words: DataFrame, root: str,
     return storage.publish(word_report(reviews, stop_words, k), root, ["scope"])
 
 
-class WordCountLedger:
-    """Running per-scope word counts, merged batch by batch, exactly once.
-
-    State under ``root``:
-
-    * ``seen/batch=<b>``: review_ids first counted by batch ``b``;
-    * ``counts/batch=<b>``: (scope, word, n) that batch ``b`` added;
-    * ``done/batch=<b>``: written last; without it a batch doesn't count.
-
-    A batch only counts reviews no earlier batch has seen, and rewriting
-    a batch replaces exactly its own partitions (dynamic partition
-    overwrite), so rerunning a batch after a stop changes nothing. The
-    totals are the sum of all batches' contributions.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _batches(self, name: str) -> list[int]:
-        return [int(d.split("=", 1)[1]) for d in storage.list_dirs(self.spark, f"{self.root}/{name}")
-                if d.startswith("batch=")]
-
-    def processed_batches(self) -> list[int]:
-        """Batches that were written completely."""
-        return sorted(self._batches("done"))
-
-    def _read(self, name: str, schema: str, batches: list[int]) -> DataFrame:
-        if not batches:
-            return self.spark.createDataFrame([], f"{schema}, batch int")
-        rows = self.spark.read.schema(f"{schema}, batch int").option("basePath", f"{self.root}/{name}")
-        return rows.parquet(*[f"{self.root}/{name}/batch={b}" for b in batches])
-
-    def _seen_before(self, batch_id: int | None = None) -> DataFrame | None:
-        """Ids counted by batches before ``batch_id``, or by any; None if there are no such batches."""
-        batches = [b for b in self.processed_batches() if batch_id is None or b < batch_id]
-        return self._read("seen", "review_id long", batches).select("review_id") if batches else None
+class WordCountLedger(ReviewLedger):
+    """Running per-scope word counts; the totals are the sum of what all batches added."""
 
     def refresh(self, reviews: DataFrame, stop_words: DataFrame, n_batches: int = 1) -> None:
-        """Count every review of the log that isn't counted yet, as ``n_batches`` new batches.
-
-        What is new is decided by the stored ids alone, so reviews that are
-        logged late, and the rest of a run that stopped, are counted as well.
-        """
-        seen = self._seen_before()
-        if seen is not None:
-            reviews = reviews.join(seen, "review_id", "left_anti").select(reviews.columns)
-        first = max(self.processed_batches(), default=-1) + 1
-        for number, batch in ingest_batches(reviews, n_batches):
+        """Count every review of the log that isn't counted yet, as ``n_batches`` new batches."""
+        first = self.next_batch()
+        for number, batch in ingest_batches(self.uncounted(reviews), n_batches):
             self.merge(first + number, batch, stop_words)
 
     def merge(self, batch_id: int, reviews: DataFrame, stop_words: DataFrame) -> None:
-        """Count the reviews of one batch that no earlier batch counted.
-
-        The batch's ids probe the stored ids first, so of the ever-growing
-        seen table only the ids that the batch repeats go on.
-        """
-        view = review_view(reviews)
-        seen = self._seen_before(batch_id)
-        if seen is not None:
-            already = seen.join(view.select("review_id"), "review_id", "left_semi")
-            view = view.join(already, "review_id", "left_anti")
-        # Materialize the new reviews once: both writes read the same rows,
-        # and neither plan reads the folder it overwrites.
-        view = cut_lineage(view.withColumn("batch", F.lit(batch_id)))
-        (view.select("review_id", "batch").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-         .parquet(f"{self.root}/seen"))
-        counts = scope_counts(view, stop_words).withColumn("batch", F.lit(batch_id))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{self.root}/counts"))
-        self.spark.range(1).write.mode("overwrite").parquet(f"{self.root}/done/batch={batch_id}")
+        """Count the reviews of one batch that no earlier batch counted."""
+        self.add(batch_id, reviews, "counts", lambda view: scope_counts(view, stop_words))
 
     def totals(self) -> DataFrame:
         """scope, word, n summed over every completed batch."""
-        counts = self._read("counts", "scope string, word string, n long", self.processed_batches())
-        return counts.groupBy("scope", "word").agg(F.sum("n").cast("long").alias("n"))
+        return total_counts(self)
 
     def report(self, k: int = TOP_K) -> DataFrame:
         return rank_within_scope(self.totals(), k)
 
 
-def ingest_batches(reviews: DataFrame, n_batches: int) -> list[tuple[int, DataFrame]]:
-    """Split the arrival log into ``n_batches`` consecutive ingested_at ranges.
+class EditedWordCountLedger(BatchLedger):
+    """Per-scope word counts that follow both new reviews and edits.
 
-    Range bounds come from one min/max aggregate; each batch is a filter
-    on the log, so no batch is ever collected. Rows without a time are in the first.
+    Each batch stores the state of the reviews it changed (``states``) and what
+    that does to the counts (``counts``): the words of the old state are taken
+    away, those of the new one added. States only ever move forward (see
+    :func:`merge_changes`), so batches may come in any order, an edit may come
+    before its review, and rows that were merged before change nothing.
     """
-    bounds = reviews.agg(F.min("ingested_at").alias("lo"), F.max("ingested_at").alias("hi")).first()
-    if bounds["lo"] is None:
-        return [] if reviews.isEmpty() else [(0, reviews)]
-    lo = bounds["lo"]
-    span = (bounds["hi"] - lo) / n_batches
-    out = []
-    for b in range(n_batches):
-        start = lo + span * b
-        cond = F.col("ingested_at") >= F.lit(start)
-        if b < n_batches - 1:
-            cond = cond & (F.col("ingested_at") < F.lit(lo + span * (b + 1)))
-        if b == 0:
-            cond = cond | F.col("ingested_at").isNull()
-        out.append((b, reviews.where(cond)))
-    return out
+
+    STATE = ("review_id long, stored struct<review:string,sentiment:string>, "
+             "edit struct<edited_at:timestamp,edit_id:long,action:string,review:string,sentiment:string>")
+
+    def merge(self, reviews: DataFrame | None, edits: DataFrame | None, stop_words: DataFrame) -> None:
+        """Merge new rows of the log, of the edit feed or of both, as one batch."""
+        earlier, batch = self.processed_batches(), self.next_batch()
+        news = merge_changes(review_changes(reviews, edits, ["review", "sentiment"]))
+        before = self._states(earlier, news)
+        after = merge_changes(before.unionByName(news))
+        changed = after.alias("a").join(before.alias("b"), "review_id", "left").where(
+            ~(F.col("a.stored").eqNullSafe(F.col("b.stored")) & F.col("a.edit").eqNullSafe(F.col("b.edit"))))
+        self.write("states", batch, changed.select("review_id", "a.stored", "a.edit"))
+        after = self.read("states", self.STATE, [batch])
+        signed = visible_reviews(after).withColumn("sign", F.lit(1)).unionByName(
+            visible_reviews(self._states(earlier, after)).withColumn("sign", F.lit(-1)))
+        texts = signed.select("sign", "sentiment", view_text("review").alias("review"))
+        self.write("counts", batch, scope_count_changes(texts, stop_words))
+        self.finish(batch)
+
+    def _states(self, batches: list[int], of: DataFrame) -> DataFrame:
+        """The stored states of the reviews in ``of``."""
+        rows = self.read("states", self.STATE, batches)
+        return merge_changes(rows.join(of.select("review_id"), "review_id", "left_semi"))
+
+    def totals(self) -> DataFrame:
+        """scope, word, n of every word that the current reviews hold."""
+        return total_counts(self).where("n > 0")
+
+
+def total_counts(ledger: BatchLedger) -> DataFrame:
+    """scope, word, n summed over the completed batches of a ledger."""
+    counts = ledger.read("counts", "scope string, word string, n long")
+    return counts.groupBy("scope", "word").agg(F.sum("n").cast("long").alias("n"))

@@ -29,10 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.functions.text import view_text
 from reelscope.operators.browse import is_label
+from reelscope.operators.edits import REVIEW_COLUMNS, merge_changes, review_changes, visible_reviews
 from reelscope.operators.search import term_matches
 from reelscope.operators.sentiment import score
 from reelscope.operators.words import TOP_K, rank_within_scope, scoped_tokens, without_stop_words
-from reelscope.sources.tables import REVIEWS, UNSCORED_REVIEWS
+from reelscope.sources.tables import REVIEW_EDITS, REVIEWS, UNSCORED_REVIEWS
 
 
 def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,6 +44,14 @@ def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
+def edit_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The edit feed as a stream of Parquet files."""
+    reader = spark.readStream.schema(REVIEW_EDITS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
 def text_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Unscored review texts as a stream of Parquet files."""
     reader = spark.readStream.schema(UNSCORED_REVIEWS)
@@ -68,9 +77,9 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(root))
 
 
-def latest_per_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest micro-batch."""
-    rows = spark.read.parquet(root)
+def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """Per key, the row written by the latest micro-batch; ``schema`` names the columns, also of no rows."""
+    rows = spark.read.schema(f"{schema}, batch int").parquet(root)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
 
@@ -85,6 +94,31 @@ def ingest_reviews(stream: DataFrame, out_path: str, checkpoint: str,
     return _run(writer, available_now)
 
 
+# ---------------------------------------------------------------- current state
+
+def current_reviews(reviews: DataFrame, edits: DataFrame, out_root: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Keep the current state of every review while log and edit feed both stream in.
+
+    One state per review_id holds its log row and its deciding edit, whichever
+    comes first, so early edits wait for their review and late ones are judged
+    by their own time. Each micro-batch writes the states it changed. They are
+    maxima, so a replayed batch, or reading several states of one review, does
+    no harm. Read the result with :func:`read_current_reviews`.
+    """
+    states = merge_changes(review_changes(reviews, edits))
+    writer = (states.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, bid: _write_batch(df, out_root, bid)))
+    return _run(writer, available_now)
+
+
+def read_current_reviews(spark: SparkSession, out_root: str) -> DataFrame:
+    """The reviews that have arrived and aren't deleted, in their latest state, with last_edited_at."""
+    empty = spark.createDataFrame([], REVIEWS), spark.createDataFrame([], REVIEW_EDITS)
+    rows = spark.read.schema(review_changes(*empty).schema).parquet(out_root)
+    return visible_reviews(merge_changes(rows)).select(*REVIEW_COLUMNS, "last_edited_at")
+
+
 # ---------------------------------------------------------------- counts
 
 def sentiment_counts(stream: DataFrame, out_root: str, checkpoint: str,
@@ -130,8 +164,8 @@ def windowed_sentiment_counts(stream: DataFrame, out_root: str, checkpoint: str,
 
 
 def read_windowed_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    return latest_per_key(spark, out_root, ["window_start"]).select(
-        "window_start", "total", "positive", "negative")
+    return latest_per_key(spark, out_root, ["window_start"],
+                          "window_start timestamp, total long, positive long, negative long")
 
 
 # ---------------------------------------------------------------- words
