@@ -23,6 +23,7 @@ from reelscope.functions.text import clean_breaks, matches_regex, spoiler_score
 from reelscope.operators import browse, search
 from reelscope.operators.view import dedupe_reviews, review_view
 from reelscope.plans import maintenance
+from reelscope.plans.indexes import PageIndex, SearchIndex
 from reelscope.session import new_work_path
 from reelscope.sources.tables import read_table
 
@@ -322,3 +323,34 @@ FROM sf CROSS JOIN pf LEFT JOIN v
  AND (spoiler_filter = 'all' OR (spoiler_filter = 'with' AND v.s > 0)
       OR (spoiler_filter = 'without' AND v.s <= 0))
 GROUP BY sentiment_filter, spoiler_filter"""
+
+
+def build_page_index(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Index the length of every review, so that :class:`PageIndex` opens any page of a filtered view."""
+    index = PageIndex(spark, root or new_work_path(spark, "page_index"))
+    index.build(_reviews(spark, tables))
+    return index.lengths()
+
+
+BUILD_PAGE_INDEX_SQL = f"""
+WITH v AS (SELECT sentiment, {SPOILER_SCORE} AS s, length(review)::INTEGER AS review_length FROM ({VIEW})),
+sf AS (SELECT * FROM (VALUES ('all'), ('positive'), ('negative')) x(sentiment_filter)),
+pf AS (SELECT * FROM (VALUES ('all'), ('with'), ('without')) y(spoiler_filter)),
+c AS (SELECT sentiment_filter, spoiler_filter, review_length, count(*) AS n_reviews
+      FROM sf CROSS JOIN pf JOIN v
+        ON (sentiment_filter = 'all' OR v.sentiment = sentiment_filter)
+       AND (spoiler_filter = 'all' OR (spoiler_filter = 'with') = (v.s > 0))
+      GROUP BY ALL)
+SELECT *, coalesce(sum(n_reviews) OVER (PARTITION BY sentiment_filter, spoiler_filter ORDER BY review_length DESC
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::BIGINT AS n_longer
+FROM c"""
+
+
+def refresh_search_index(spark: SparkSession, tables: str, n_batches: int = 3, root: str | None = None) -> DataFrame:
+    """Index the words of the reviews that aren't indexed yet, for searches by :class:`SearchIndex`.
+
+    With a stable ``root`` each call adds what has arrived since the last one.
+    """
+    index = SearchIndex(spark, root or new_work_path(spark, "search_index"))
+    index.refresh(_reviews(spark, tables), n_batches)
+    return index.postings().select("word", "review_id", "positions")

@@ -9,7 +9,10 @@ the tests instead).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.catalog.sql_fragments import IS_TRAIN, MODEL_TOKENS, NB_HOLDOUT, VIEW
 from reelscope.operators import sentiment
@@ -177,6 +180,48 @@ GROUP BY c.label"""
 TRAIN_SENTIMENT_MODEL_SQL = _TRAIN_SUMMARY.replace("{view}", VIEW)
 
 
+def tune_sentiment_model(spark: SparkSession, tables: str, smoothings: Sequence[float] = (0.1, 0.5, 1.0, 2.0),
+                         model_root: str | None = None) -> DataFrame:
+    """Choose the model's smoothing by cross-validation and save the best model under ``model_root``."""
+    _, table = sentiment_jobs.tune_sentiment_model(
+        _reviews(spark, tables), model_root or new_work_path(spark, "models"), smoothings)
+    return table
+
+
+def refresh_model_counts(spark: SparkSession, tables: str, n_batches: int = 4,
+                         ledger_root: str | None = None) -> DataFrame:
+    """Merge the reviews that aren't counted yet into the stored model; its counts by label and term.
+
+    With a stable ``ledger_root`` each call adds what has arrived since the last one.
+    """
+    ledger = sentiment_jobs.SentimentLedger(spark, ledger_root or new_work_path(spark, "model_counts"))
+    ledger.refresh(_reviews(spark, tables), n_batches)
+    return ledger.model().select("term", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("label"), F.col(f"n_{c}").alias("n")) for c in (0, 1)])).alias("c")).select("c.label", "term", "c.n")
+
+
+REFRESH_MODEL_COUNTS_SQL = f"""
+WITH tok AS (SELECT sentiment = 'positive' AS is_positive, {IS_TRAIN} AND sentiment IS NOT NULL AS trains, {MODEL_TOKENS} AS t
+             FROM ({VIEW})),
+terms AS (SELECT is_positive, trains, unnest(t) AS term FROM tok
+          UNION ALL SELECT is_positive, trains, NULL FROM tok UNION ALL SELECT false, false, NULL)
+SELECT l.label::INTEGER AS label, term, count(*) FILTER (WHERE trains AND is_positive = (l.label = 1)) AS n
+FROM terms CROSS JOIN (VALUES (0), (1)) l(label) GROUP BY l.label, term"""
+
+
+def explain_predictions(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
+    """What each word of the unscored texts adds to the prediction, by the saved model at ``model_path`` if given."""
+    texts = dedupe_reviews(read_table(spark, tables, "unscored_reviews").select("review_id", "review"))
+    return sentiment.explain(_trained(spark, tables, model_path), texts)
+
+
+def complete_labels(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
+    """Write every review's label, predicted where the stored one is missing or odd."""
+    out = new_work_path(spark, "completed_labels")
+    sentiment_jobs.completed_labels(_trained(spark, tables, model_path), _reviews(spark, tables)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def score_unscored_reviews(spark: SparkSession, tables: str, model_path: str | None = None,
                            out: str | None = None) -> DataFrame:
     """Score the unscored texts with a saved model (trained first if none is given) and write the scores."""

@@ -93,6 +93,19 @@ def ingest_new_review_files(spark: SparkSession, tables: str, target: str | None
 INGEST_NEW_REVIEW_FILES_SQL = _FILE_IDS
 
 
+def merge_overlapping_exports(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the reviews of exports that overlap, each distinct text and label once."""
+    out = new_work_path(spark, "merged_exports")
+    export_lines.merge_repeated_lines(_lines(spark, tables)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+MERGE_OVERLAPPING_EXPORTS_SQL = f"""
+SELECT arg_min(line_id, (file_name, line_no, line_id)) AS line_id, min(file_name) AS file_name,
+       arg_min(line_no, (file_name, line_no, line_id)) AS line_no, review, sentiment, count(*) AS n_lines
+FROM ({_PARSED}) GROUP BY review, sentiment"""
+
+
 def quarantine_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Export lines rejected for a missing comma or a bad label."""
     lines = _lines(spark, tables)

@@ -211,6 +211,24 @@ SELECT rank, word, n FROM (
 WHERE rank <= 10"""
 
 
+def movie_report(spark: SparkSession, tables: str, k: int = words.TOP_K) -> DataFrame:
+    """Write each movie's review counts and most frequent non-stop words."""
+    root = new_work_path(spark, "movie_report")
+    storage.publish(words.movie_report(_reviews(spark, tables), _stops(spark, tables), k), root)
+    return storage.read_latest(spark, root)
+
+
+MOVIE_REPORT_SQL = f"""
+WITH v AS (SELECT DISTINCT review_id, movie_id, sentiment, coalesce(replace(review, '<br /><br />', ' '), '') AS review FROM reviews),
+o AS (SELECT movie_id, unnest({TOKENS}) AS word FROM v),
+c AS (SELECT movie_id, word, count(*) AS n FROM o WHERE word NOT IN (SELECT word FROM stop_words) GROUP BY movie_id, word),
+r AS (SELECT movie_id, word, row_number() OVER (PARTITION BY movie_id ORDER BY n DESC, word) AS rank FROM c),
+t AS (SELECT movie_id, list(word ORDER BY rank) AS top_words FROM r WHERE rank <= 10 GROUP BY movie_id)
+SELECT movie_id, count(*) AS total, count(*) FILTER (WHERE sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment = 'negative') AS negative, coalesce(any_value(top_words), []::VARCHAR[]) AS top_words
+FROM v LEFT JOIN t USING (movie_id) GROUP BY movie_id"""
+
+
 def approx_top_words(spark: SparkSession, tables: str) -> DataFrame:
     """One-pass sketch estimate of the ten most frequent non-stop words."""
     return words.approx_top_words(_reviews(spark, tables), _stops(spark, tables))

@@ -17,6 +17,9 @@ DOUBLE_BREAK = "<br /><br />"
 # digit or numeral, or the underscore.
 WORD_CHAR = r"[\p{L}\p{N}_]"
 
+# A complete run of word characters, or of other characters.
+RUNS = WORD_CHAR + "+|[^" + WORD_CHAR[1:-1] + "]+"
+
 # Separators for word statistics: Unicode White_Space plus the four ASCII
 # information separators U+001C..U+001F, which plain-text splitters also
 # treat as whitespace.

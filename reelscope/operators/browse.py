@@ -146,7 +146,7 @@ def order_by_length(reviews: DataFrame, longest: bool = True) -> DataFrame:
     return browse_positions(reviews, order="longest" if longest else "shortest")
 
 
-def _with_texts(reviews: DataFrame, page: DataFrame) -> DataFrame:
+def with_texts(reviews: DataFrame, page: DataFrame) -> DataFrame:
     """Attach cleaned text and label to the ids of a page.
 
     A page has a row limit, so Spark knows its size: it broadcasts an ordinary
@@ -176,7 +176,7 @@ def paginate(reviews: DataFrame, page: int, per_page: int = PER_PAGE,
     keys = _length_keys(reviews, _filters(sentiment, spoilers, terms))
     top = number_top(keys, _length_order(order), per_page, (page - 1) * per_page)
     top = top.withColumn("position", F.col("position").cast("long"))
-    return _with_texts(reviews, top).select(
+    return with_texts(reviews, top).select(
         "review_id", "review", "sentiment", "review_length", "position")
 
 

@@ -18,13 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import WORD_CHAR, literal_term_regex, search_fold, search_tokens, view_text
+from reelscope.functions.text import RUNS, literal_term_regex, search_fold, search_tokens, view_text
 from reelscope.operators.browse import is_label
 from reelscope.operators.view import dedupe_reviews
 
-# A complete run of word characters, or of other characters.
-_RUNS = WORD_CHAR + "+|[^" + WORD_CHAR[1:-1] + "]+"
-
 
 def _no_filter(term: str) -> Column:
     return F.col(term).isNull() | (F.col(term) == F.lit(""))
@@ -43,7 +40,7 @@ def term_keys(terms: DataFrame) -> DataFrame:
 
 def term_matches(view: DataFrame, terms: DataFrame) -> DataFrame:
     """Every view column plus term_id for each (review, term) match; null or empty terms match nothing."""
-    runs = F.array_distinct(F.regexp_extract_all(search_fold("review"), F.lit(_RUNS), 0))
+    runs = F.array_distinct(F.regexp_extract_all(search_fold("review"), F.lit(RUNS), 0))
     candidates = view.select("*", F.explode(runs).alias("key")).join(term_keys(terms), "key")
     return candidates.where(F.regexp_like("review", F.col("pattern"))).drop("key", "pattern")
 

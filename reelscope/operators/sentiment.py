@@ -136,26 +136,35 @@ def fit_sentiment_model(view: DataFrame, seed: int = SPLIT_SEED, share: int = TR
     return terms.groupBy("term").agg(*[F.count_if(F.col("label") == c).alias(f"n_{c}") for c in (0, 1)])
 
 
-def model_summary(model: DataFrame) -> DataFrame:
-    """label, n_docs (training rows), n_tokens (terms in them) and vocabulary_size."""
+def _totals(model: DataFrame) -> DataFrame:
+    """One row: the sums over a model's terms and training rows, and its smoothing."""
     is_term = F.col("term").isNotNull()
-    totals = model.agg(F.count_if(is_term).alias("vocabulary_size"), *[
+    smoothing = F.max("smoothing") if "smoothing" in model.columns else F.lit(None)
+    return model.agg(F.count_if(is_term).alias("vocabulary_size"), F.coalesce(smoothing, F.lit(1.0)).alias("smoothing"), *[
         F.coalesce(F.sum(F.when(is_term if kind == "tokens" else ~is_term, F.col(f"n_{c}"))), F.lit(0)).alias(f"{kind}_{c}")
         for kind in ("docs", "tokens") for c in (0, 1)
     ])
-    return totals.select(F.explode(F.array(*[
+
+
+def model_summary(model: DataFrame) -> DataFrame:
+    """label, n_docs (training rows), n_tokens (terms in them) and vocabulary_size."""
+    return _totals(model).select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("label"), F.col(f"docs_{c}").alias("n_docs"), F.col(f"tokens_{c}").alias("n_tokens"),
                  "vocabulary_size") for c in (0, 1)
     ])).alias("c")).select("c.*")
 
 
 def model_weights(model: DataFrame) -> tuple[DataFrame, list[float]]:
-    """``term`` with its log-probability in each class (``w_0``, ``w_1``), and the two class priors."""
-    classes = {r.label: r for r in model_summary(model).collect()}
-    n_docs = sum(r.n_docs for r in classes.values())
-    priors = [math.log((classes[c].n_docs + 1) / (n_docs + 2)) for c in (0, 1)]
+    """``term`` with its log-probability in each class (``w_0``, ``w_1``), and the two class priors.
+
+    Counts are smoothed by what the model's column ``smoothing`` says, or by 1 without it.
+    """
+    total = _totals(model).first()
+    extra = total.smoothing
+    priors = [math.log((total[f"docs_{c}"] + extra) / (total.docs_0 + total.docs_1 + 2 * extra)) for c in (0, 1)]
     weights = model.filter("term is not null").select("term", *[
-        F.log((F.col(f"n_{c}") + 1) / F.lit(classes[c].n_tokens + classes[c].vocabulary_size)).alias(f"w_{c}") for c in (0, 1)
+        F.log((F.col(f"n_{c}") + extra) / F.lit(total[f"tokens_{c}"] + extra * total.vocabulary_size)).alias(f"w_{c}")
+        for c in (0, 1)
     ])
     return weights, priors
 
@@ -164,6 +173,81 @@ def vocabulary_model(model: PipelineModel) -> CountVectorizerModel:
     return next(s for s in model.stages if isinstance(s, CountVectorizerModel))
 
 
+def text_terms(texts: DataFrame) -> DataFrame:
+    """review_id, term, tf: how often each model token occurs in each text."""
+    return token_pipeline().transform(texts.select("review_id", "review")).select(
+        "review_id", F.explode("filtered").alias("term")).groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
+def explain(model: DataFrame, texts: DataFrame) -> DataFrame:
+    """review_id, term, tf, contribution: what speaks for a positive (above 0) or negative review.
+
+    The contributions of a text add up to the difference of its class scores;
+    the row without a term is the share of the class priors. ``texts`` has one
+    row per review_id. Terms that the model doesn't know have no row.
+    """
+    weights, priors = model_weights(model)
+    terms = text_terms(texts).join(weights, "term").select(
+        "review_id", "term", "tf", (F.col("tf") * (F.col("w_1") - F.col("w_0"))).alias("contribution"))
+    return terms.unionByName(texts.select(
+        "review_id", F.lit(None).cast("string").alias("term"), F.lit(None).cast("long").alias("tf"),
+        F.lit(priors[1] - priors[0]).alias("contribution")))
+
+
+def fold_counts(view: DataFrame, folds: int, seed: int = SPLIT_SEED, share: int = TRAIN_SHARE) -> DataFrame:
+    """``term`` with arrays ``n_0`` and ``n_1``: its occurrences in each fold's training rows of either class.
+
+    Like :func:`fit_sentiment_model`, with one count per fold instead of one in
+    all. The model without a fold is then the sum of the others.
+    """
+    rows = token_pipeline().transform(_training_folds(view, folds, seed, share))
+    terms = rows.select("fold", "label", F.explode(F.concat(F.array(F.lit(None).cast("string")), "filtered")).alias("term"))
+    return terms.groupBy("term").agg(*[
+        F.array(*[F.count_if((F.col("fold") == f) & (F.col("label") == c)) for f in range(folds)]).alias(f"n_{c}")
+        for c in (0, 1)])
+
+
+def _training_folds(view: DataFrame, folds: int, seed: int, share: int) -> DataFrame:
+    """review_id, review, label and fold; fold is null for rows that don't train."""
+    bucket = split_bucket("review_id", seed)
+    trains = (bucket < share) & F.col("sentiment").isNotNull()
+    return view.select("review_id", "review", encode_label("sentiment").alias("label"),
+                       F.when(trains, bucket % folds).cast("int").alias("fold"))
+
+
+def cross_validate(view: DataFrame, counts: DataFrame, smoothings: list[float], folds: int,
+                   seed: int = SPLIT_SEED, share: int = TRAIN_SHARE) -> list[tuple[int, int]]:
+    """(rows, correct predictions) per smoothing, each training row scored by the model without its fold.
+
+    ``counts`` comes from :func:`fold_counts`. All smoothings and folds are
+    scored in one pass over the terms of the training rows: what differs between
+    them are a few constants, and the counts that a term has outside the fold.
+    """
+    is_term = F.col("term").isNotNull()
+    sums = counts.agg(F.count_if(is_term).alias("v"), *[
+        F.coalesce(F.sum(F.when(is_term == (kind == "t"), F.col(f"n_{c}")[f])), F.lit(0)).alias(f"{kind}{c}_{f}")
+        for kind in "dt" for c in (0, 1) for f in range(folds)]).first()
+
+    def without(kind: str, c: int, f: int) -> int:
+        return sum(sums[f"{kind}{c}_{g}"] for g in range(folds) if g != f)
+
+    outside = [F.aggregate(f"n_{c}", F.lit(0).cast("long"), lambda a, x: a + x) - F.col(f"n_{c}")[F.col("fold")] for c in (0, 1)]
+    rows = _training_folds(view, folds, seed, share).where("fold is not null")
+    terms = text_terms(rows).withColumn("fold", (split_bucket("review_id", seed) % folds).cast("int")).join(counts, "term")
+    found = terms.groupBy("review_id").agg(F.sum("tf").alias("n"), *[
+        F.sum(F.col("tf") * F.log((outside[1] + a) / (outside[0] + a))).alias(f"s{k}") for k, a in enumerate(smoothings)])
+    correct = []
+    for k, a in enumerate(smoothings):
+        prior = F.array(*[F.lit(math.log((without("d", 1, f) + a) / (without("d", 0, f) + a))) for f in range(folds)])
+        size = F.array(*[F.lit(math.log((without("t", 1, f) + a * sums.v) / (without("t", 0, f) + a * sums.v)) if sums.v else 0.0)
+                         for f in range(folds)])
+        lead = prior[F.col("fold")] + F.coalesce(F.col(f"s{k}") - F.col("n") * size[F.col("fold")], F.lit(0.0))
+        # Rounded, so that the order of adding up can't decide a tie.
+        correct.append(F.count_if((F.round(lead, 9) > 0).cast("int") == F.col("label")).alias(f"c{k}"))
+    result = rows.select("review_id", "label", "fold").join(found, "review_id", "left").agg(F.count(F.lit(1)).alias("n"), *correct).first()
+    return [(result.n, result[f"c{k}"]) for k in range(len(smoothings))]
+
+
 def score(model: DataFrame, texts: DataFrame) -> DataFrame:
     """Input columns plus prediction (0.0 / 1.0) and probability of positive.
 
@@ -173,9 +257,7 @@ def score(model: DataFrame, texts: DataFrame) -> DataFrame:
     which adaptive execution splits.
     """
     weights, priors = model_weights(model)
-    counts = token_pipeline().transform(texts.select("review_id", "review")).select(
-        "review_id", F.explode("filtered").alias("term")).groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    sums = counts.join(weights, "term").groupBy("review_id").agg(*[
+    sums = text_terms(texts).join(weights, "term").groupBy("review_id").agg(*[
         # Added up in order of size, so that a score is the same to the last bit on every run.
         F.aggregate(F.array_sort(F.collect_list(F.col("tf") * F.col(f"w_{c}"))), F.lit(0.0), lambda a, x: a + x).alias(f"_s{c}")
         for c in (0, 1)])

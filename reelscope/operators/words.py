@@ -179,6 +179,25 @@ def word_report(reviews: DataFrame, stop_words: DataFrame, k: int = TOP_K) -> Da
     return rank_within_scope(scope_counts(review_view(reviews), stop_words), k)
 
 
+def movie_report(reviews: DataFrame, stop_words: DataFrame, k: int = TOP_K) -> DataFrame:
+    """movie_id, total, positive, negative and top_words, its k most frequent non-stop words.
+
+    Words are counted per movie and word, so a movie with a large part of all
+    reviews is spread by its words. Each task keeps only its k best words of a
+    movie before a movie's candidates meet.
+    """
+    flags = dedupe_reviews(reviews.select("review_id", "movie_id", *[
+        is_label("sentiment", s).alias(s) for s in SCOPES[1:]]))
+    totals = flags.groupBy("movie_id").agg(F.count(F.lit(1)).alias("total"), *[F.count_if(s).alias(s) for s in SCOPES[1:]])
+    tokens = review_view(reviews, "movie_id").select("movie_id", F.explode(word_tokens("review")).alias("word"))
+    counts = without_stop_words(tokens.groupBy("movie_id", "word").agg(F.count(F.lit(1)).alias("n")), stop_words)
+    best = Window.partitionBy("movie_id").orderBy(F.col("n").desc(), F.col("word").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    words = ranked.groupBy("movie_id").agg(F.array_sort(F.collect_list(F.struct("rank", "word"))).alias("words"))
+    return totals.join(words, "movie_id", "left").select(
+        *totals.columns, F.coalesce(F.transform("words", lambda w: w["word"]), F.array().cast("array<string>")).alias("top_words"))
+
+
 def approx_top_words(reviews: DataFrame, stop_words: DataFrame, k: int = TOP_K,
                      max_items_tracked: int = 10_000) -> DataFrame:
     """Approximate top-k non-stop words in one pass with a frequent-items sketch.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from reelscope.operators.sentiment import (
     SPLIT_SEED,
     TRAIN_SHARE,
     VOCAB_SIZE,
+    cross_validate,
     fit_sentiment_model,
+    fold_counts,
     labelled_split,
     model_filtered,
     model_summary,
@@ -19,6 +23,8 @@ from reelscope.operators.sentiment import (
 )
 from reelscope.operators.view import dedupe_reviews, review_view
 from reelscope.plans import storage
+from reelscope.plans.ledger import ReviewLedger, ingest_batches
+from reelscope.session import written
 
 
 def train_sentiment_model(reviews: DataFrame, model_root: str, seed: int = SPLIT_SEED,
@@ -43,7 +49,62 @@ def latest_model_path(spark: SparkSession, model_root: str) -> str:
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema("term string, n_0 long, n_1 long").parquet(path)
+    return spark.read.schema("term string, n_0 long, n_1 long, smoothing double").parquet(path)
+
+
+def tune_sentiment_model(reviews: DataFrame, model_root: str, smoothings: Sequence[float] = (0.1, 0.5, 1.0, 2.0),
+                         folds: int = 5, seed: int = SPLIT_SEED, share: int = TRAIN_SHARE) -> tuple[str, DataFrame]:
+    """Choose the smoothing by cross-validation on the training reviews and save the model with it.
+
+    Returns the saved model path and one row per smoothing: smoothing, n_rows,
+    n_correct, accuracy and whether it was chosen. The saved model is the sum of
+    the folds' counts, so nothing is trained twice.
+    """
+    view = review_view(reviews)
+    counts = written(fold_counts(view, folds, seed, share), "fold_counts")
+    results = cross_validate(view, counts, list(smoothings), folds, seed, share)
+    best = max(zip(smoothings, results, strict=True), key=lambda s: (s[1][1], -s[0]))[0]
+    model = counts.select("term", *[
+        F.aggregate(f"n_{c}", F.lit(0).cast("long"), lambda a, x: a + x).alias(f"n_{c}") for c in (0, 1)])
+    path = save_model(model.withColumn("smoothing", F.lit(float(best))), model_root)
+    table = [(float(s), n, good, good / n if n else None, s == best) for s, (n, good) in zip(smoothings, results, strict=True)]
+    return path, reviews.sparkSession.createDataFrame(
+        table, "smoothing double, n_rows long, n_correct long, accuracy double, chosen boolean")
+
+
+class SentimentLedger(ReviewLedger):
+    """A sentiment model that grows by batches of reviews instead of being trained anew.
+
+    The model is a table of counts, so the sum of what each batch added equals
+    a new training on all reviews so far.
+    """
+
+    def refresh(self, reviews: DataFrame, n_batches: int = 1) -> None:
+        """Merge every review of the log that isn't counted yet, as ``n_batches`` new batches."""
+        first = self.next_batch()
+        for number, batch in ingest_batches(self.uncounted(reviews), n_batches):
+            self.add(first + number, batch, "model", fit_sentiment_model)
+
+    def model(self) -> DataFrame:
+        """The merged model, in the form that scoring and :func:`save_model` take."""
+        counts = "term string, n_0 long, n_1 long"
+        none = self.spark.createDataFrame([(None, 0, 0)], counts)  # without reviews, the counts of training rows are 0
+        return self.read("model", counts).unionByName(none).groupBy("term").agg(F.sum("n_0").alias("n_0"), F.sum("n_1").alias("n_1"))
+
+
+def completed_labels(model: DataFrame, reviews: DataFrame) -> DataFrame:
+    """review_id, sentiment, predicted: the label of each review, predicted where it is missing or odd.
+
+    A label counts as given if it is ``positive`` or ``negative`` but for case and
+    white space around it. Only the texts of the others are scored.
+    """
+    given = F.regexp_replace(F.lower("sentiment"), r"(?U)^\s+|\s+$", "")
+    labels = reviews.select("review_id", "review", F.when(given.isin("positive", "negative"), given).alias("sentiment"))
+    known = dedupe_reviews(labels.where("sentiment is not null").select("review_id", "sentiment", F.lit(False).alias("predicted")))
+    scored = score(model, dedupe_reviews(labels.where("sentiment is null").select("review_id", "review")))
+    return known.unionByName(scored.select(
+        "review_id", F.when(F.col("prediction") == 1, F.lit("positive")).otherwise(F.lit("negative")).alias("sentiment"),
+        F.lit(True).alias("predicted")))
 
 
 def holdout_predictions(model: DataFrame, view: DataFrame, seed: int = SPLIT_SEED,

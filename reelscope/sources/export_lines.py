@@ -123,3 +123,15 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Parsed non-header lines that pass every check."""
     return parse_lines(lines).withColumn("reason", line_problems()).where(F.col("reason").isNull())
+
+
+def merge_repeated_lines(lines: DataFrame) -> DataFrame:
+    """Each distinct (review, sentiment) of the non-header lines once, at its first line, with n_lines.
+
+    First is the smallest file name, then line number, then line id. Exports
+    that overlap thus give each review once. Repeats combine map-side, so a line
+    found in every export meets in one task as a few rows.
+    """
+    first = F.min(F.struct("file_name", "line_no", "line_id")).alias("first")
+    merged = parse_lines(lines).groupBy("review", "sentiment").agg(first, F.count(F.lit(1)).alias("n_lines"))
+    return merged.select("first.line_id", "first.file_name", "first.line_no", "review", "sentiment", "n_lines")

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from reelscope.operators import words
 from reelscope.plans import storage
 from reelscope.plans.ingest import IncrementalFileIngest
 from reelscope.session import new_work_path
@@ -149,5 +150,7 @@ def test_text_files_become_numbered_lines_also_across_splits(spark):
 def test_stop_list_file(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "stops.txt")
     with open(path, "w") as f:
-        f.write("the\n\n of\nthe\n")
-    assert [r.word for r in export_files.read_stop_words(spark, path).collect()] == ["the", " of", "the"]
+        f.write("the\n\n of\r\nthe\n")
+    entries = export_files.read_stop_words(spark, path)
+    assert [r.word for r in entries.collect()] == ["the", "", " of\r", "the"]
+    assert {r.word for r in words.stop_set(entries).collect()} == {"the", "", " of\r"}
