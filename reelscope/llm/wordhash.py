@@ -23,15 +23,17 @@ SLICE_BYTES = 2_000_000
 _SPACES = np.frombuffer(b" \t\n\v\f\r", np.uint8)
 
 
-def _byte_values() -> np.ndarray:
-    """A random 64-bit number for each byte; 0 for white space; equal for A-Z and a-z."""
+def _byte_values(fold_case: bool = True) -> np.ndarray:
+    """A random 64-bit number for each byte; 0 for white space; equal for A-Z and a-z if case is folded."""
     values = np.random.default_rng(20240607).integers(1, 2**63, 256).astype(np.uint64)
-    values[65:91] = values[97:123]
+    if fold_case:
+        values[65:91] = values[97:123]
     values[_SPACES] = 0
     return values
 
 
 _VALUES = _byte_values()
+_CASE_VALUES = _byte_values(fold_case=False)
 _IS_WORD = _VALUES != 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,9 +76,12 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray | None
 
 
 def hash_words(
-    data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray | None = None
+    data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray | None = None, fold_case: bool = True
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, the first word of each text (one more entry than texts), start bytes."""
+    """Hashes of all words, the first word of each text (one more entry than texts), start bytes.
+
+    Without ``fold_case``, words that differ in the case of A-Z differ.
+    """
     starts = word_starts(data, offsets, kinds)
     bounds = np.searchsorted(starts, offsets)
     if not len(starts):
@@ -86,7 +91,7 @@ def hash_words(
     powers = np.full(int(runs.max()), _BASE)
     powers[0] = 1
     with np.errstate(over="ignore"):
-        values = _VALUES[data[starts[0]:]] * np.cumprod(powers)[place]
+        values = (_VALUES if fold_case else _CASE_VALUES)[data[starts[0]:]] * np.cumprod(powers)[place]
         return mix(np.add.reduceat(values, starts - starts[0])), bounds, starts
 
 
