@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import decontamination, htmltext, licenses, neardup, packing, quality, secretscan, toxicity, urlfilter
+from reelscope.llm import (
+    decontamination, filteraudit, htmltext, licenses, neardup, ngramtrie, packing, quality, secretscan, toxicity, urlfilter,
+)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -89,6 +91,18 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def filter_order_effects(spark: SparkSession, tables: str) -> DataFrame:
+    """What each of five filters removes from every language, in every order of the filters."""
+    return filteraudit.audit_filters(read(spark, tables, "documents"), read(spark, tables, "labels"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is to a model of word pairs that never saw a fifth of them."""
+    docs = read(spark, tables, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    return ngramtrie.score_documents(docs.select("doc_id", "text", held_out.alias("held_out")), ~F.col("held_out"))
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """The toxicity of every document, by a classifier that never saw a fifth of them.
 

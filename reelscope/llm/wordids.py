@@ -32,6 +32,7 @@ END = np.uint64(0x5851F42D4C957F2D)
 class Block(NamedTuple):
     """Some documents with their words as numbers."""
 
+    number: int
     docs: pa.Array  # what came with each text
     bounds: np.ndarray  # where each document's words begin, and the end of the last
     ids: np.ndarray  # the number of each word
@@ -96,7 +97,7 @@ def with_word_ids(
         lengths, local = unpack(first[0]).astype(np.int64), unpack(second[0]).astype(np.int64)
         ids, counts = (np.concatenate([np.zeros(0, np.uint64), *map(unpack, side[1:])]).astype(np.int64) for side in (first, second))
         docs = table["docs"].combine_chunks().slice(0, 1).flatten()
-        return use(Block(docs, np.append(0, np.cumsum(lengths)), ids[local], counts[local]), dictionary)
+        return use(Block(table["block"][0].as_py(), docs, np.append(0, np.cumsum(lengths)), ids[local], counts[local]), dictionary)
 
     answers = numbered.select("block", "part", F.lit(None).cast(f"array<{kept}>").alias("docs"), "first", "second")
     return rows.where("part < 0").unionByName(answers).groupBy("block").applyInArrow(finish, schema), dictionary
