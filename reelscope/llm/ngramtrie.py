@@ -29,7 +29,7 @@ from reelscope.llm.wordids import Block, Dictionary, pack, unpack, with_word_ids
 
 DISCOUNT = 0.75
 # A shard has about this many words to learn from, a class of followers at most about a sixteenth.
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 1_500_000
 
 _STEPS = 1024  # stored logarithms are multiples of 1 / 1024, to base 2
 
@@ -139,14 +139,15 @@ def _deal_out(block: Block, dictionary: Dictionary) -> pa.Table:
     group = context * parts + own
     shards = total // SHARD_WORDS + 1
     shard = (mix(group.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
+    order = np.lexsort((block.ids, shard))  # equal words side by side take less space
     borders = np.searchsorted(shard[order], np.arange(1, shards))
     learned = block.docs.field("learned").to_numpy(zero_copy_only=False)
     columns = [np.split(column[order], borders) for column in (
         place * 2 + learned[place], group, block.ids, _quantised(lower).astype(np.int64), np.where(classes > 1, seen, 0))]
     known = np.bincount(place, block.counts > 0, len(lengths))
     rows = [(-1 - block.number % shards, pack(lengths), pack(known), None, None, None, np.bincount(place, base, len(lengths)))]
-    rows += [(k, *map(pack, some), None) for k, some in enumerate(zip(*columns, strict=True)) if len(some[0])]
+    rows += [(k, pack(places), pack(groups), pack(np.diff(words, prepend=0)), pack(chances), pack(times), None)
+             for k, (places, groups, words, chances, times) in enumerate(zip(*columns, strict=True)) if len(places)]
     docs = pa.ListArray.from_arrays(pa.array([0, *[len(lengths)] * len(rows)], pa.int32()), block.docs)
     shard, *moved, sums = zip(*rows, strict=True)
     return pa.table([pa.array([block.number] * len(rows)), docs, pa.array(shard, pa.int64()), *[pa.array(m, pa.binary()) for m in moved],
@@ -162,7 +163,7 @@ def _score_shard(table: pa.Table, parts: int, discount: float) -> pa.Table:
     learned = np.concatenate(place) % 2 == 1
     place = [p // 2 for p in place]
     borders = np.cumsum([len(p) for p in place])[:-1]
-    group, word, lower, seen = map(np.concatenate, (group, word, lower, seen))
+    group, word, lower, seen = map(np.concatenate, (group, [np.cumsum(w) for w in word], lower, seen))
     lower = _chance(lower)
     trie = Trie(group[learned], word[learned], lower[learned], discount)
     chance, times = trie.chance(group, word, lower)
