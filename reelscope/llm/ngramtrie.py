@@ -30,6 +30,8 @@ from reelscope.llm.wordids import Block, Dictionary, pack, unpack, with_word_ids
 DISCOUNT = 0.75
 # A shard has about this many words to learn from, a class of followers at most about a sixteenth.
 SHARD_WORDS = 1_500_000
+# Blocks are smaller than for other uses, as each word takes part in more columns.
+BLOCK_WORDS = 1 << 20
 
 _STEPS = 1024  # stored logarithms are multiples of 1 / 1024, to base 2
 
@@ -208,7 +210,8 @@ def score_documents(docs: DataFrame, learn: Column, discount: float = DISCOUNT)
     kept = docs.select(keep.alias("doc")).schema["doc"].dataType.simpleString()
     moved = ", ".join(f"{name} binary" for name in ("first", "second", "third", "fourth", "fifth"))
     pairs, dictionary = with_word_ids(
-        docs, _deal_out, f"block long, docs array<{kept}>, shard long, {moved}, sums array<double>", keep=keep, counted=learned, ends=True)
+        docs, _deal_out, f"block long, docs array<{kept}>, shard long, {moved}, sums array<double>", keep=keep, counted=learned, ends=True,
+        block_words=BLOCK_WORDS)
     scored = pairs.groupBy("shard").applyInArrow(
         lambda table: _score_shard(table, parts, discount), f"block long, docs array<{kept}>, first binary, second binary, sums array<double>")
     summed = scored.groupBy("block").applyInArrow(

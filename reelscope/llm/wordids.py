@@ -58,17 +58,17 @@ def unpack(data: bytes) -> np.ndarray:
 
 def with_word_ids(
     docs: DataFrame, use: Callable[[Block, Dictionary], pa.Table], schema: str, *, keep: Column, counted: Column | None = None,
-    fold_case: bool = True, ends: bool = False,
+    fold_case: bool = True, ends: bool = False, block_words: int | None = None,
 ) -> tuple[DataFrame, Dictionary]:
     """What ``use`` makes of each block of documents, and the dictionary's sums.
 
     ``docs`` has a column text; a null is an empty text. ``keep`` is a struct of
     what ``use`` needs to know of each document. Words are counted over the
     documents for which ``counted`` is true. ``ends`` adds a word for the end of
-    each document.
+    each document. ``block_words`` bounds a block instead of ``BLOCK_WORDS``.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts, most = int(spark.conf.get("spark.sql.shuffle.partitions")), block_words or BLOCK_WORDS
     texts = docs.select("text", keep.alias("doc"), (F.lit(True) if counted is None else F.coalesce(counted, F.lit(False))).alias("counted"))
     kept = texts.schema["doc"].dataType.simpleString()
 
@@ -80,7 +80,7 @@ def with_word_ids(
                 found, bounds, _ = hash_words(data, offsets, fold_case=fold_case)
                 hashes.append(np.insert(found, bounds[1:], END) if ends else found)
                 sizes.append(np.diff(bounds) + ends)
-                if after == batch.num_rows or sum(map(len, hashes)) >= BLOCK_WORDS:
+                if after == batch.num_rows or sum(map(len, hashes)) >= most:
                     yield _block_rows(number, batch.slice(start, after - start), np.concatenate(hashes), np.concatenate(sizes), parts)
                     number, start, hashes, sizes = number + 1, after, [], []
 

@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from reelscope.llm import ngramtrie, wordids
+from reelscope.llm import ngramtrie
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
@@ -76,7 +76,7 @@ def plain_scores(discount: float = ngramtrie.DISCOUNT) -> dict[int, tuple]:
 def test_scores_equal_the_formula(spark, monkeypatch, shard_words, block_words):
     """Small shards part the followers of frequent words into classes, which changes scores a little."""
     monkeypatch.setattr(ngramtrie, "SHARD_WORDS", shard_words)
-    monkeypatch.setattr(wordids, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(ngramtrie, "BLOCK_WORDS", block_words)
     docs = table(spark).repartition(3)
     got = {r.doc_id: r for r in ngramtrie.score_documents(docs.select("doc_id", "text"), F.col("doc_id") % 5 > 0).collect()}
     want = plain_scores()
