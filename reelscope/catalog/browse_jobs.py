@@ -270,7 +270,7 @@ def export_view_pages(spark: SparkSession, tables: str, sentiment: str | None =
     """Write every review of a browse view as pages; by default of all reviews, longest first."""
     out = new_work_path(spark, "view_pages")
     maintenance.write_view_pages(_reviews(spark, tables), out, sentiment, spoilers, terms, order, per_page)
-    return spark.read.schema("review_id long, page long, slot int").parquet(out)
+    return spark.read.schema("review_id long, page long, slot int").parquet(out).drop("first_page")
 
 
 EXPORT_VIEW_PAGES_SQL = f"""

@@ -39,10 +39,17 @@ def term_keys(terms: DataFrame) -> DataFrame:
 
 
 def term_matches(view: DataFrame, terms: DataFrame) -> DataFrame:
-    """Every view column plus term_id for each (review, term) match; null or empty terms match nothing."""
+    """Every view column plus term_id for each (review, term) match; null or empty terms match nothing.
+
+    Only ids and words take part in the join with the terms. A review's candidate
+    terms then come to its text as one list, so each text is read once more,
+    and not at all if no term has a word of it.
+    """
     runs = F.array_distinct(F.regexp_extract_all(search_fold("review"), F.lit(RUNS), 0))
-    candidates = view.select("*", F.explode(runs).alias("key")).join(term_keys(terms), "key")
-    return candidates.where(F.regexp_like("review", F.col("pattern"))).drop("key", "pattern")
+    words = view.select("review_id", F.explode(runs).alias("key")).join(term_keys(terms), "key")
+    asked = words.groupBy("review_id").agg(F.collect_set(F.struct("term_id", "pattern")).alias("asked"))
+    matched = F.filter("asked", lambda t: F.regexp_like("review", t["pattern"]))
+    return view.join(asked, "review_id").select(*view.columns, F.explode(matched).alias("term")).select(*view.columns, "term.term_id")
 
 
 def search_hits_by_term(reviews: DataFrame, terms: DataFrame) -> DataFrame:

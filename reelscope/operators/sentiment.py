@@ -256,7 +256,12 @@ def score(model: DataFrame, texts: DataFrame) -> DataFrame:
     term once per review; a term that most reviews hold makes a skewed partition,
     which adaptive execution splits.
     """
-    weights, priors = model_weights(model)
+    return score_with(model_weights(model), texts)
+
+
+def score_with(model: tuple[DataFrame, list[float]], texts: DataFrame) -> DataFrame:
+    """:func:`score` with weights and priors that :func:`model_weights` has worked out before."""
+    weights, priors = model
     sums = text_terms(texts).join(weights, "term").groupBy("review_id").agg(*[
         # Added up in order of size, so that a score is the same to the last bit on every run.
         F.aggregate(F.array_sort(F.collect_list(F.col("tf") * F.col(f"w_{c}"))), F.lit(0.0), lambda a, x: a + x).alias(f"_s{c}")

@@ -23,6 +23,8 @@ local disk of the executors and in checkpoints, not in JVM heap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +33,7 @@ from reelscope.functions.text import view_text
 from reelscope.operators.browse import is_label
 from reelscope.operators.edits import REVIEW_COLUMNS, merge_changes, review_changes, visible_reviews
 from reelscope.operators.search import term_matches
-from reelscope.operators.sentiment import score
+from reelscope.operators.sentiment import model_weights, score_with
 from reelscope.operators.words import TOP_K, rank_within_scope, scoped_tokens, without_stop_words
 from reelscope.sources.tables import REVIEW_EDITS, REVIEWS, UNSCORED_REVIEWS
 
@@ -71,6 +73,23 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _run_on_batches(stream: DataFrame, result: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
+                    available_now: bool) -> StreamingQuery:
+    """Write ``result`` of the rows of each micro-batch as its own partition.
+
+    A result may read the rows more than once, but a stream with state must not
+    run twice for one batch, so they are kept meanwhile.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            _write_batch(result(batch), out_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+
+
 def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows as partition ``batch=<id>``, replacing a replay."""
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
@@ -232,10 +251,8 @@ def saved_search_matches(stream: DataFrame, terms: DataFrame, out_path: str, che
     """
     view = distinct_reviews(stream).select(
         "review_id", "posted_at", view_text("review").alias("review"))
-    matches = term_matches(view, terms).select("term_id", "review_id", "posted_at")
-    writer = (matches.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
-    return _run(writer, available_now)
+    return _run_on_batches(view, lambda batch: term_matches(batch, terms).select("term_id", "review_id", "posted_at"),
+                           out_path, checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- scoring
@@ -244,9 +261,7 @@ def score_reviews(stream: DataFrame, model: DataFrame, out_path: str, checkpoint
                   available_now: bool = True) -> StreamingQuery:
     """Score each arriving review_id once with a saved model; each batch writes its own partition."""
     texts = distinct_reviews(stream).select("review_id", "submitted_at", "review")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        scored = score(model, batch).select("review_id", "submitted_at", "prediction", "probability")
-        _write_batch(scored, out_path, batch_id)
-
-    return _run(texts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+    weights = model_weights(model)  # once, not in every micro-batch
+    return _run_on_batches(
+        texts, lambda batch: score_with(weights, batch).select("review_id", "submitted_at", "prediction", "probability"),
+        out_path, checkpoint, available_now)

@@ -7,10 +7,11 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from reelscope.catalog import browse_jobs
 from reelscope.operators import browse
 from reelscope.operators.numbering import number_rows
 from reelscope.operators.view import review_view
-from tests.conftest import plan_text
+from tests.conftest import plan_text, tables_dir
 
 CORPUS = [
     (1, "Great film.<br /><br />Great cast!", "positive"),
@@ -168,3 +169,9 @@ def test_length_profile_stays_within_its_error(spark):
     rows = browse.length_profile(reviews, [25, 50, 99]).collect()
     assert {r.scope for r in rows} == {"all", "positive"} and len(rows) == 6
     assert all(abs(r.length_est - 20 * r.percent) <= 20 for r in rows)
+
+
+def test_pages_of_a_view_without_reviews(spark):
+    """A search term that matches nothing gives no page, and the usual columns."""
+    pages = browse_jobs.export_view_pages(spark, tables_dir("sf0.001"), terms=["no such phrase anywhere"])
+    assert pages.columns == ["review_id", "page", "slot"] and pages.count() == 0
