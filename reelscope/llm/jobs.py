@@ -75,7 +75,7 @@ def packed_sequences(spark: SparkSession, tables: str, tokenizer: str | None = N
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """The secrets in every document: counts by kind, and all spans."""
-    found = secretscan.scan(read(spark, tables, "documents"))
+    found = secretscan.scan(read(spark, tables, "documents"), vocabulary=word_tokenizer_path())
 
     def spans(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -244,6 +244,25 @@ def test_whole_secrets_are_removed_after_any_name(text, clean):
     assert secretscan.redact(text, secretscan.find_secrets(text)) == (clean or text)
 
 
+@pytest.mark.parametrize("text", [
+    "Your password is incorrect, please try again. The secret is patience.", "The token is EXPIRED; a credential is well-known.",
+    "Password: required. Secret: unavailable", "Das Passwort fehlt, password is Geheimnisvoll.", "Le secret is éblouissant",
+    "passcode is 2024-05-06", "El secret is paciencia"])
+def test_ordinary_words_stay(text):
+    """Made-up sentences in several languages."""
+    assert secretscan.find_secrets(text, ranks=secretscan.word_ranks(jobs.word_tokenizer_path())) == []
+
+
+def test_guess_cost_is_the_least_over_all_segmentations():
+    """Made-up values cut in every possible way; a piece costs what it does alone, or its characters."""
+    for value in ["dragon7", "abcabcx", "loveqwe", "x2024y", "aaab", "Summer1"]:
+        cuts = []
+        for marks in itertools.product([0, 1], repeat=len(value) - 1):
+            edges = [0, *[k for k, cut in enumerate(marks, 1) if cut], len(value)]
+            cuts.append(sum(secretscan.guess_cost(value[a:b]) for a, b in itertools.pairwise(edges)))
+        assert secretscan.guess_cost(value) == pytest.approx(min(cuts))
+
+
 def test_main_text_of_pages(spark):
     pages = {
         "<body><nav><a>Home</a></nav><article><h1>T &amp; U</h1><p>One,\n two<p><b>three</b> four<br>five</article><footer>f</footer>": "T & U\nOne, two\nthree four five",
