@@ -39,6 +39,12 @@ litre litres gallon gallons s sec secs second seconds min mins minute minutes h
 months year years usd eur gbp dollar dollars euro euros cent cents mph kmh kph w kw kwh j kj v volt volts watt watts
 """.split()
 
+# "One" mostly isn't a number.
+NUMBERS = """
+zero two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen
+twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
+""".split()
+
 # The bitmap has 2**22 bits, 512 KB, however many questions there are. A fuller
 # bitmap lets more foreign windows into the join, which drops them.
 BITS = 22
@@ -56,13 +62,17 @@ def _hashes(words: list[str]) -> np.ndarray:
     return hash_words(data, np.array([0, len(data)]))[0]
 
 
-_UNIT_HASHES = np.sort(_hashes(UNITS))
+_UNIT_HASHES, _NUMBER_HASHES = np.sort(_hashes(UNITS)), np.sort(_hashes(NUMBERS))
+
 
+def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words, the same with names as plain words, hashes of all words, first word of each text.
 
-    Punctuation is left out. A word that begins with a digit is a number. One with
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template words, the same with names as plain words, hashes of all words, first word of each text, which words open a sentence.
+
+    Punctuation is left out. A word that begins with a digit, or says a number, is one. One with
     a capital inside a sentence is a name, unless its second letter is a capital
     too: such words are only emphasised. A unit counts after a number.
     """
@@ -70,7 +80,7 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     short = data[kept]
     hashes, bounds, starts = hash_words(short, np.searchsorted(kept, offsets))
     if not len(hashes):
-        return hashes, hashes, hashes, bounds
+        return hashes, hashes, hashes, bounds, np.zeros(0, bool)
     at = kept[starts]
     # The last character before each word that is no space; line ends count as characters.
     solid = np.where(_SPACE[data] & (data != 10), -1, np.arange(len(data)))
@@ -78,12 +88,11 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     opens = (before < 0) | _SENTENCE_END[data[before]]
     opens[bounds[:-1][bounds[:-1] < len(hashes)]] = True
     second = np.append(short, 32)[starts + 1]
-    number = _DIGIT[short[starts]]
+    number = _DIGIT[short[starts]] | _among(hashes, _NUMBER_HASHES)
     name = _CAPITAL[short[starts]] & ~_CAPITAL[second] & ~opens
-    found = np.minimum(np.searchsorted(_UNIT_HASHES, hashes), len(_UNIT_HASHES) - 1)
-    unit = (_UNIT_HASHES[found] == hashes) & np.append(False, number[:-1])
+    unit = _among(hashes, _UNIT_HASHES) & np.append(False, number[:-1])
     unnamed = np.select([number, unit], [_NUMBER, _UNIT], hashes)
-    return np.where(name & ~number, _NAME, unnamed), unnamed, hashes, bounds
+    return np.where(name & ~number, _NAME, unnamed), unnamed, hashes, bounds, opens
 
 
 _WINDOWS = "doc_id long, place int, window long, slots array<long>"
@@ -108,7 +117,8 @@ def _find_windows(bitmap: bytes | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in slices(batch.column(1)):
-                named, unnamed, plain, bounds = template(data, offsets)
+                named, unnamed, plain, bounds, opens = template(data, offsets)
+                opens = np.append(opens, True)
                 owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
                 counts = np.diff(bounds)[owner]
                 place = np.arange(len(plain)) - bounds[owner]
@@ -133,8 +143,10 @@ def _find_windows(bitmap: bytes | None):
                     other = loose(unnamed)
                     verbatim = [(exact, whole & (exact != second))]
                     for size in range(1, WINDOW):
+                        # So few words say little: they must be a sentence or line of their own.
                         short = windows(plain, size)
-                        verbatim.append((np.append(short, np.zeros(len(plain) - len(short), np.uint64)), place + size <= counts))
+                        alone = opens[:-1] & opens[np.minimum(np.arange(len(plain)) + size, len(plain))]
+                        verbatim.append((np.append(short, np.zeros(len(plain) - len(short), np.uint64)), alone & (place + size <= counts)))
                 kinds = [(first, counted), (second, other & ~(counted & (first == second))), *verbatim]
                 values = plain if marks is not None else np.where(named != plain, plain, np.uint64(0))
                 for hashes, valid in kinds:
@@ -182,7 +194,7 @@ def find_leaks(
     A question is found where one place of the document has at least ``percent``
     % of its template windows and each value in its placeholders stands for one
     value there. ``changed_slots`` counts values that differ: 0 for a plain copy.
-    Even a question of one word is found wherever that word stands.
+    A question of fewer than five words is found only as a sentence or line of its own.
     Texts without words, and nulls, hold nothing and are held by nothing.
     Repeated rows give one pair. Rows without an id can't be named and are left out.
     """
@@ -230,5 +242,10 @@ def find_leaks(
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no question of ``benchmark`` is found."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` in which no question of ``benchmark`` is found.
+
+    Each row is judged by its own text, also without an id and where ids repeat.
+    """
+    key = F.xxhash64("doc_id", "text")
+    leaks = find_leaks(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(leaks, key == F.col("_leak"), "left_anti").select(docs.columns)

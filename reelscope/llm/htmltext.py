@@ -35,7 +35,7 @@ _LISTS = {"ul", "ol", "dl", "table", "tbody", "thead", "tfoot", "select"}
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 _DROPPED = {
-    "head", "nav", "header", "footer", "aside", "form", "script", "style", "noscript", "template", "svg", "iframe", "object",
+    "head", "nav", "header", "footer", "aside", "script", "style", "noscript", "template", "svg", "iframe", "object",
     "embed", "button", "select", "textarea", "input", "dialog", "menu", "canvas", "audio", "video", "math", "title", "xmp", "noembed", "noframes",
 }
 _DROPPED_NAMES = set("""
@@ -49,18 +49,22 @@ _PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td",
 
 
 class Node:
-    __slots__ = ("children", "chars", "dropped", "linked", "marked", "parent", "score", "tag")
+    __slots__ = ("carried", "children", "chars", "dropped", "in_article", "linked", "marked", "parent", "score", "tag")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
         self.children: list[Node] = []
-        self.score, self.chars, self.linked = 0.0, 0, 0
+        self.score, self.carried, self.chars, self.linked = 0.0, 0.0, 0, 0
         # The nearest element from here up whose names speak against it, or the root.
         self.marked: Node = parent.marked if parent else self
+        # Whether an article lies between here and that element.
+        self.in_article: bool = tag in ("article", "main") or bool(parent and parent.in_article)
 
 
 def _is_marked(tag: str, attributes: str) -> bool:
-    """Whether a class, id or role speaks against the element; articles are beyond doubt."""
+    """Whether a class, id or role speaks against the element, or its being a form; articles are beyond doubt."""
+    if tag == "form":
+        return True
     if tag in ("body", "html", "article", "main") or not attributes:
         return False
     return any(w in _DROPPED_NAMES for a in _ATTRIBUTE.findall(attributes) for w in _WORD.findall("".join(a).lower()))
@@ -75,6 +79,7 @@ class Page:
 
     def __init__(self, html: str) -> None:
         self.root = self.node = Node("html", None, False)
+        self.nodes = [self.root]  # parents before their children
         self.blocks: list[tuple[Node, str, int]] = []
         self.marked = [self.root]
         self.pieces: list[str] = []
@@ -96,8 +101,7 @@ class Page:
         self._text(html[at:])
         self._end_block()
         self._cut_marked()
-        for owner, text, linked in self.blocks:
-            self._pass_points(owner, text, linked)
+        self._pass_points()
 
     def _cut_marked(self) -> None:
         """Cut off marked elements, but for those that hold most of the page's text."""
@@ -106,11 +110,9 @@ class Page:
         # Points of the text under each marked element: all, and without further marked ones between.
         total, plain, named = ({id(n): 0.0 for n in self.marked} for _ in range(3))
         for owner, text, linked in self.blocks:
-            points, node = _points(text, linked), owner
+            points = _points(text, linked)
             plain[id(owner.marked)] += points
-            while node.parent and node.marked is owner.marked and node.tag not in ("article", "main"):
-                node = node.parent
-            if node.marked is owner.marked and node.tag in ("article", "main"):
+            if owner.in_article:
                 named[id(owner.marked)] += points
         for node in reversed(self.marked):
             total[id(node)] += plain[id(node)]
@@ -146,16 +148,20 @@ class Page:
             self.pieces = []
         self.linked = 0
 
-    def _pass_points(self, owner: Node, text: str, linked: int) -> None:
-        points = _points(text, linked)
-        node, share = owner, 1.0
-        while node:
-            node.chars += len(text)
-            node.linked += linked
+    def _pass_points(self) -> None:
+        """Give each element the points of the text in it, halved at every container on the way."""
+        for owner, text, linked in self.blocks:
+            owner.carried += _points(text, linked)
+            owner.chars += len(text)
+            owner.linked += linked
+        for node in reversed(self.nodes):
             if node.tag not in _PARAGRAPHS:
-                node.score += points * share
-                share /= 2
-            node = node.parent
+                node.score = node.carried
+                node.carried /= 2
+            if node.parent:
+                node.parent.carried += node.carried
+                node.parent.chars += node.chars
+                node.parent.linked += node.linked
 
     def _open(self, name: str, attributes: str) -> None:
         if name == "br":
@@ -170,9 +176,10 @@ class Page:
         # Marked words within a line are cut at once.
         node = Node(name, self.node, self.node.dropped or name in _DROPPED or marked and not block)
         if marked and block:
-            node.marked = node
+            node.marked, node.in_article = node, False
             self.marked.append(node)
         self.node.children.append(node)
+        self.nodes.append(node)
         self.node = node
         self.links += name == "a"
         if block:
@@ -215,15 +222,14 @@ class Page:
             self._leave(node)
 
 
-def _kept(root: Node) -> tuple[list[Node], Node | None]:
+def _kept(page: Page) -> tuple[list[Node], Node | None]:
     """The elements to keep, and one of which only the text outside other elements is kept.
 
     These are the best container, or the article that it is in, and siblings of its kind.
     """
-    best, stack, nodes = root, [root], []
+    best, stack = page.root, [page.root]
     while stack:
         node = stack.pop()
-        nodes.append(node)
         if node.score > best.score:
             best = node
         stack += node.children
@@ -240,11 +246,12 @@ def _kept(root: Node) -> tuple[list[Node], Node | None]:
     # The lowest element that joins the best container with all that come near it.
     # Those above it have their points from below, so they don't count themselves.
     steps, joint = {id(n): k for k, n in enumerate(above)}, 0
-    for node in nodes:
-        if id(node) not in steps and 3 * node.score >= best.score and 2 * node.linked < node.chars:
-            while id(node) not in steps:
-                node = node.parent
-            joint = max(joint, steps[id(node)])
+    joins = dict(steps)
+    for node in page.nodes[1:]:
+        if id(node) not in steps:
+            joins[id(node)] = joins[id(node.parent)]
+            if 3 * node.score >= best.score and 2 * node.linked < node.chars:
+                joint = max(joint, joins[id(node)])
     top = above[max(joint, 1)]
     return [n for n in top.children if id(n) in steps or n.linked < 0.5 * n.chars], top if joint else None
 
@@ -252,24 +259,12 @@ def _kept(root: Node) -> tuple[list[Node], Node | None]:
 def main_text(html: str) -> str:
     """The blocks of the main text, one a line, with single spaces inside."""
     page = Page(html)
-    nodes, joint = _kept(page.root)
+    nodes, joint = _kept(page)
     kept = {id(node) for node in nodes}
-
-    def inside(node: Node | None) -> bool:
-        while node:
-            if id(node) in kept:
-                return True
-            node = node.parent
-        return False
-
-    known = {id(joint): True}
-    lines = []
-    for owner, text, _ in page.blocks:
-        if id(owner) not in known:
-            known[id(owner)] = inside(owner)
-        if known[id(owner)]:
-            lines.append(text)
-    return "\n".join(lines)
+    for node in page.nodes:
+        if node.parent and id(node.parent) in kept:
+            kept.add(id(node))
+    return "\n".join(text for owner, text, _ in page.blocks if id(owner) in kept or owner is joint)
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

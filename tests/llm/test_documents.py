@@ -10,6 +10,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zlib
 from importlib.resources import files
 
@@ -329,3 +330,41 @@ def test_empty_tables_give_empty_results(spark):
         htmltext.extract_text(docs, "text"), urlfilter.judge_urls(docs, rules, "text"), toxicity.score(docs, toxicity.fit(docs.select("text", F.lit(0).alias("toxic"), "lang", F.col("doc_id").alias("key")))),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_form_around_a_page_keeps_its_article():
+    """Made-up pages: one wrapped in a form, one with a form in its article, and one with a search form."""
+    article = "<article><p>A long text, with commas, that goes on, and on, for a while.</p><p>And more, of the same kind.</p></article>"
+    text = "A long text, with commas, that goes on, and on, for a while.\nAnd more, of the same kind."
+    inner = article.replace("<article>", "<article><form>").replace("</article>", "</form></article>")
+    search = "<form action='/find'>Search this site <input name=q><button>Go</button></form>"
+    for page in (f"<body><form id=aspnet>{article}</form></body>", f"<body>{inner}</body>", f"<body>{search}{article}</body>"):
+        assert htmltext.main_text(page) == text
+
+
+def test_deeply_nested_elements_take_linear_time():
+    """A made-up page of unclosed elements, each with a few words."""
+    seconds = []
+    for count in (10_000, 100_000):
+        start = time.process_time()
+        htmltext.main_text("<div>some words, here" * count)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 40 * seconds[0]
+
+
+def test_short_and_reworded_questions(spark):
+    """Questions and documents made up for the test."""
+    items = spark.createDataFrame([(1, "Hamlet"), (2, "Is it?"), (3, "Tom walks three miles in nine hours and then rests. How fast does Tom walk on average?")],
+                                  "item_id long, text string")
+    texts = ["We saw Hamlet in the park.", "I ask: is it raining today?", "So they say. Is it? Nobody knows.", "Answer:\nHamlet\nNext one",
+             "Ann walks four miles in eleven hours and then rests. How fast does Ann walk on average?"]
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents(spark, texts), items).collect()}
+    assert found == {(3, 2), (4, 1), (5, 3)}
+
+
+def test_leaks_are_removed_by_row(spark):
+    """Made-up rows: two texts under one id, and a copy of the question without an id."""
+    question = "What is the name of the river that flows through the old town?"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([(7, question), (7, "A text about rivers."), (None, f"So: {question}"), (None, "Clean.")], "doc_id long, text string")
+    assert {r.text for r in decontamination.decontaminate(docs, items).collect()} == {"A text about rivers.", "Clean."}
