@@ -16,10 +16,10 @@ import sys
 
 
 def jobs() -> dict:
-    from reelscope.catalog import browse_jobs, model_jobs, stream_jobs, table_jobs, word_jobs
+    from reelscope.catalog import browse_jobs, model_jobs, site_jobs, stream_jobs, table_jobs, word_jobs
 
     found = {}
-    for module in (browse_jobs, word_jobs, model_jobs, table_jobs, stream_jobs):
+    for module in (browse_jobs, word_jobs, model_jobs, table_jobs, site_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters)

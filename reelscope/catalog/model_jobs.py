@@ -227,9 +227,9 @@ def score_unscored_reviews(spark: SparkSession, tables: str, model_path: str | N
     """Score the unscored texts with a saved model (trained first if none is given) and write the scores."""
     if model_path is None:
         model_path, _ = sentiment_jobs.train_sentiment_model(_reviews(spark, tables), new_work_path(spark, "models"))
-    out = out or new_work_path(spark, "scores")
-    sentiment_jobs.score_and_write(model_path, read_table(spark, tables, "unscored_reviews"), out)
-    return spark.read.parquet(out).select("review_id", "prediction", "probability")
+    scores = sentiment_jobs.score_and_write(
+        model_path, read_table(spark, tables, "unscored_reviews"), out or new_work_path(spark, "scores"))
+    return spark.read.parquet(scores).select("review_id", "prediction", "probability")
 
 
 def retrain_after_edits(spark: SparkSession, tables: str, model_root: str | None = None) -> DataFrame:

@@ -123,7 +123,7 @@ def stream_saved_search_matches(spark: SparkSession, tables: str, out: str | Non
         stream.review_stream(spark, _source(tables, "reviews"), files_per_batch),
         read_table(spark, tables, "search_terms"), out, checkpoint)
     query.awaitTermination()
-    return spark.read.schema("term_id long, review_id long, posted_at timestamp").parquet(out).drop("batch")
+    return storage.read_batches(spark, out, "term_id long, review_id long, posted_at timestamp").drop("batch")
 
 
 STREAM_SAVED_SEARCH_MATCHES_SQL = f"""
@@ -153,5 +153,5 @@ def stream_score_reviews(spark: SparkSession, tables: str, model_path: str | Non
                                  sentiment_jobs.load_model(spark, model_path), out,
                                  checkpoint)
     query.awaitTermination()
-    return spark.read.schema(
-        "review_id long, submitted_at timestamp, prediction double, probability double").parquet(out).drop("batch")
+    return storage.read_batches(
+        spark, out, "review_id long, submitted_at timestamp, prediction double, probability double").drop("batch")

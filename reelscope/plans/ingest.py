@@ -23,7 +23,7 @@ FILES_SCHEMA = "file_name string, file_ordinal long"
 
 def write_reviews_table(lines: DataFrame, out_path: str) -> str:
     """Parse every export line and write the reviews table once."""
-    ingest_review_files(lines).write.mode("overwrite").parquet(out_path)
+    ingest_review_files(lines).write.parquet(out_path)
     return out_path
 
 
@@ -31,9 +31,8 @@ def write_quarantine(lines: DataFrame, accepted_path: str, quarantine_path: str)
     """Write accepted lines as reviews and failing lines with their reason."""
     good = accepted_lines(lines)
     ordinals = file_ordinals(parse_lines(lines))
-    with_review_ids(good, ordinals).select(*REVIEW_FILE_COLUMNS).write.mode(
-        "overwrite").parquet(accepted_path)
-    quarantine_bad_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    with_review_ids(good, ordinals).select(*REVIEW_FILE_COLUMNS).write.parquet(accepted_path)
+    quarantine_bad_lines(lines).write.parquet(quarantine_path)
 
 
 class IncrementalFileIngest:

@@ -14,8 +14,8 @@ from reelscope.plans import storage
 class BatchLedger:
     """Results of batches under ``root``, one folder ``<part>/batch=<b>`` each.
 
-    ``done/batch=<b>`` is written last; without it a batch doesn't count, and
-    what a stopped run left of it is replaced by the next run. Run one writer
+    ``done/batch=<b>`` is written last; without it a batch doesn't count. The next
+    run writes it anew, beside what a stopped run left of it. Run one writer
     per root at a time.
     """
 
@@ -25,8 +25,7 @@ class BatchLedger:
 
     def processed_batches(self) -> list[int]:
         """Batches that were written completely."""
-        return sorted(int(d.split("=", 1)[1]) for d in storage.list_dirs(self.spark, f"{self.root}/done")
-                      if d.startswith("batch="))
+        return sorted(storage.complete_batches(self.spark, f"{self.root}/done"))
 
     def next_batch(self) -> int:
         return max(self.processed_batches(), default=-1) + 1
@@ -36,10 +35,11 @@ class BatchLedger:
         batches = self.processed_batches() if batches is None else batches
         if not batches:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{part}/batch={b}" for b in batches])
+        written = storage.complete_batches(self.spark, f"{self.root}/{part}")
+        return self.spark.read.schema(schema).parquet(*[written[b] for b in batches])
 
     def write(self, part: str, batch_id: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{part}/batch={batch_id}")
+        storage.publish_batch(rows, f"{self.root}/{part}", batch_id)
 
     def finish(self, batch_id: int) -> None:
         """Make the batch count."""

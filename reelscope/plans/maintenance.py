@@ -19,14 +19,14 @@ PAGES_PER_FOLDER = 10_000
 
 def write_deduplicated(reviews: DataFrame, out_path: str) -> str:
     """One row per review_id, written once."""
-    dedupe_reviews(reviews).write.mode("overwrite").parquet(out_path)
+    dedupe_reviews(reviews).write.parquet(out_path)
     return out_path
 
 
 def write_validation(reviews: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Valid deduplicated reviews, and (review_id, reason) for the others."""
-    valid_reviews(reviews).write.mode("overwrite").parquet(valid_path)
-    review_problems(reviews).write.mode("overwrite").parquet(quarantine_path)
+    valid_reviews(reviews).write.parquet(valid_path)
+    review_problems(reviews).write.parquet(quarantine_path)
 
 
 def publish_current_reviews(reviews: DataFrame, edits: DataFrame, root: str,
@@ -40,7 +40,7 @@ def publish_current_reviews(reviews: DataFrame, edits: DataFrame, root: str,
     """
     path = storage.publish(apply_review_edits(reviews, edits), root)
     if unknown_path:
-        unknown_review_edits(reviews, edits).write.mode("overwrite").parquet(unknown_path)
+        unknown_review_edits(reviews, edits).write.parquet(unknown_path)
     return path
 
 
@@ -52,5 +52,5 @@ def write_view_pages(reviews: DataFrame, out_path: str, sentiment=None, spoilers
     folder = (F.floor((F.col("page") - 1) / F.lit(pages_per_folder)) * pages_per_folder + 1).cast("long")
     (pages.withColumn("first_page", folder).repartition("first_page")
      .sortWithinPartitions("page", "slot")
-     .write.mode("overwrite").partitionBy("first_page").parquet(out_path))
+     .write.partitionBy("first_page").parquet(out_path))
     return out_path

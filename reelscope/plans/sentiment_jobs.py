@@ -159,14 +159,13 @@ def predict_texts(model: DataFrame, texts: DataFrame) -> DataFrame:
     return scored.select("review_id", "prediction", "probability")
 
 
-def score_and_write(model_path: str, texts: DataFrame, out_path: str) -> str:
-    """Score every text once with a saved model and write the scores.
+def score_and_write(model_path: str, texts: DataFrame, out_root: str) -> str:
+    """Score every text once with a saved model and write the scores as a new version of the table at ``out_root``.
 
-    The output folder is replaced as a whole by each run, so a rerun after
-    a stop leaves exactly one row per review_id.
+    Earlier versions stay. The newest complete one has exactly one row per
+    review_id, also after a run that was stopped.
     """
-    predict_texts(load_model(texts.sparkSession, model_path), texts).write.mode("overwrite").parquet(out_path)
-    return out_path
+    return storage.publish(predict_texts(load_model(texts.sparkSession, model_path), texts), out_root)
 
 
 def retrain_after_edits(reviews: DataFrame, edits: DataFrame, model_root: str,

@@ -13,6 +13,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -63,6 +64,27 @@ def publish(df: DataFrame, root: str, partition_by: list[str] | None = None,
     return path
 
 
+def publish_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write ``df`` as one batch of the table at ``root``; of a batch written again, the new version counts."""
+    return publish(df, f"{root.rstrip('/')}/batch={batch_id}")
+
+
+def complete_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """The newest complete version of each batch of the table at ``root``."""
+    fs, _ = _fs(spark, root)
+    marks = fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch=*/v=*/_SUCCESS"))
+    paths = sorted(mark.getPath().getParent().toString() for mark in marks or [])
+    return {int(path.rsplit("/batch=", 1)[1].split("/")[0]): path for path in paths}
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """The rows of all complete batches, with the number of theirs in ``batch``."""
+    paths = list(complete_batches(spark, root).values())
+    if not paths:
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(0))
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).withColumn("batch", F.col("batch").cast("int")).drop("v")
+
+
 def latest_path(spark: SparkSession, root: str) -> str:
     versions = complete_versions(spark, root)
     if not versions:

@@ -9,10 +9,10 @@ repeating rows.
 Sinks are exactly-once in one of two ways:
 
 * append outputs go to the file sink, whose commit log ignores replays;
-* updated results go through ``foreachBatch`` into ``batch=<id>``
-  partitions written with dynamic partition overwrite, so replaying a
-  micro-batch after a stop rewrites the same partition with the same rows.
-  Readers take, per key, the row of the latest batch.
+* other results go through ``foreachBatch`` into a folder for each
+  micro-batch. One that is replayed after a stop is written again beside its
+  first version, and ``storage.read_batches`` reads only the newest complete
+  one. Where rows are updated, readers take the latest batch of each key.
 
 Copies of a review can arrive arbitrarily far apart, so the deduplication
 state keeps every review_id seen; on large logs run the session with the
@@ -35,6 +35,7 @@ from reelscope.operators.edits import REVIEW_COLUMNS, merge_changes, review_chan
 from reelscope.operators.search import term_matches
 from reelscope.operators.sentiment import model_weights, score_with
 from reelscope.operators.words import TOP_K, rank_within_scope, scoped_tokens, without_stop_words
+from reelscope.plans import storage
 from reelscope.sources.tables import REVIEW_EDITS, REVIEWS, UNSCORED_REVIEWS
 
 
@@ -75,7 +76,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def _run_on_batches(stream: DataFrame, result: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
                     available_now: bool) -> StreamingQuery:
-    """Write ``result`` of the rows of each micro-batch as its own partition.
+    """Write ``result`` of the rows of each micro-batch as a batch of the table at ``out_path``.
 
     A result may read the rows more than once, but a stream with state must not
     run twice for one batch, so they are kept meanwhile.
@@ -83,22 +84,16 @@ def _run_on_batches(stream: DataFrame, result: Callable[[DataFrame], DataFrame],
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            _write_batch(result(batch), out_path, batch_id)
+            storage.publish_batch(result(batch), out_path, batch_id)
         finally:
             batch.unpersist()
 
     return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
 
 
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch=<id>``, replacing a replay."""
-    (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(root))
-
-
 def latest_per_key(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
     """Per key, the row written by the latest micro-batch; ``schema`` names the columns, also of no rows."""
-    rows = spark.read.schema(f"{schema}, batch int").parquet(root)
+    rows = storage.read_batches(spark, root, schema)
     w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch")
 
@@ -127,14 +122,14 @@ def current_reviews(reviews: DataFrame, edits: DataFrame, out_root: str, checkpo
     """
     states = merge_changes(review_changes(reviews, edits))
     writer = (states.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: _write_batch(df, out_root, bid)))
+              .foreachBatch(lambda df, bid: storage.publish_batch(df, out_root, bid)))
     return _run(writer, available_now)
 
 
 def read_current_reviews(spark: SparkSession, out_root: str) -> DataFrame:
     """The reviews that have arrived and aren't deleted, in their latest state, with last_edited_at."""
     empty = spark.createDataFrame([], REVIEWS), spark.createDataFrame([], REVIEW_EDITS)
-    rows = spark.read.schema(review_changes(*empty).schema).parquet(out_root)
+    rows = storage.read_batches(spark, out_root, review_changes(*empty).schema).drop("batch")
     return visible_reviews(merge_changes(rows)).select(*REVIEW_COLUMNS, "last_edited_at")
 
 
@@ -149,14 +144,13 @@ def sentiment_counts(stream: DataFrame, out_root: str, checkpoint: str,
         F.count_if(is_label("sentiment", "negative")).alias("negative"),
     )
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: _write_batch(df, out_root, bid)))
+              .foreachBatch(lambda df, bid: storage.publish_batch(df, out_root, bid)))
     return _run(writer, available_now)
 
 
 def read_sentiment_counts(spark: SparkSession, out_root: str) -> DataFrame:
-    rows = spark.read.parquet(out_root)
-    last = rows.agg(F.max("batch")).first()[0]
-    return rows.where(F.col("batch") == last).select("total", "positive", "negative")
+    batches = storage.complete_batches(spark, out_root)
+    return spark.read.parquet(batches[max(batches)]).select("total", "positive", "negative")
 
 
 def windowed_sentiment_counts(stream: DataFrame, out_root: str, checkpoint: str,
@@ -178,7 +172,7 @@ def windowed_sentiment_counts(stream: DataFrame, out_root: str, checkpoint: str,
         F.count_if(is_label("sentiment", "negative")).alias("negative"),
     ).select(F.col("window.start").alias("window_start"), "total", "positive", "negative")
     writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: _write_batch(df, out_root, bid)))
+              .foreachBatch(lambda df, bid: storage.publish_batch(df, out_root, bid)))
     return _run(writer, available_now)
 
 
@@ -199,13 +193,12 @@ def _publish_top_words(updates: DataFrame, stop_words: DataFrame, batch_id: int,
     """
     spark = updates.sparkSession
     candidates = without_stop_words(updates, stop_words).select("scope", "word", "n")
-    earlier = [b for b in _report_batches(spark, report_root) if b < batch_id]
+    earlier = {b: path for b, path in storage.complete_batches(spark, report_root).items() if b < batch_id}
     if earlier:
-        previous = spark.read.parquet(f"{report_root}/batch={max(earlier)}")
+        previous = spark.read.parquet(earlier[max(earlier)])
         candidates = candidates.unionByName(previous.select("scope", "word", "n"))
     best = candidates.groupBy("scope", "word").agg(F.max("n").alias("n"))
-    report = rank_within_scope(best, k)
-    report.write.mode("overwrite").parquet(f"{report_root}/batch={batch_id}")
+    storage.publish_batch(rank_within_scope(best, k), report_root, batch_id)
 
 
 def top_words(stream: DataFrame, stop_words: DataFrame, report_root: str, checkpoint: str,
@@ -227,18 +220,10 @@ def top_words(stream: DataFrame, stop_words: DataFrame, report_root: str, checkp
     return _run(writer, available_now)
 
 
-def _report_batches(spark: SparkSession, report_root: str) -> list[int]:
-    """Micro-batches whose report was written completely (has ``_SUCCESS``)."""
-    from reelscope.plans.storage import exists, list_dirs
-
-    return [int(d.split("=", 1)[1]) for d in list_dirs(spark, report_root)
-            if d.startswith("batch=") and exists(spark, f"{report_root}/{d}/_SUCCESS")]
-
-
 def read_top_words(spark: SparkSession, report_root: str) -> DataFrame:
     """The report published by the latest completed micro-batch."""
-    latest = max(_report_batches(spark, report_root))
-    return spark.read.parquet(f"{report_root}/batch={latest}").select("scope", "rank", "word", "n")
+    reports = storage.complete_batches(spark, report_root)
+    return spark.read.parquet(reports[max(reports)]).select("scope", "rank", "word", "n")
 
 
 # ---------------------------------------------------------------- search

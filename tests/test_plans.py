@@ -62,7 +62,8 @@ def test_scores_rerun_keeps_one_row_per_review(spark):
     path, _ = sentiment_jobs.train_sentiment_model(read_table(spark, folder, "reviews"), root)
     texts = read_table(spark, folder, "unscored_reviews")
     out = new_work_path(spark, "scores")
-    sentiment_jobs.score_and_write(path, texts, out)
-    sentiment_jobs.score_and_write(path, texts, out)
-    rows = spark.read.parquet(out).collect()
+    first = sentiment_jobs.score_and_write(path, texts, out)
+    second = sentiment_jobs.score_and_write(path, texts, out)
+    assert first != second and storage.exists(spark, first)
+    rows = storage.read_latest(spark, out).collect()
     assert len(rows) == len({r.review_id for r in rows}) == texts.select("review_id").distinct().count()

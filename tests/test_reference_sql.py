@@ -6,12 +6,12 @@ import inspect
 
 import pytest
 
-from reelscope.catalog import browse_jobs, model_jobs, stream_jobs, table_jobs, word_jobs
+from reelscope.catalog import browse_jobs, model_jobs, site_jobs, stream_jobs, table_jobs, word_jobs
 from tests.conftest import assert_same_rows, tables_dir
 
 
 def _pairs():
-    for module in (browse_jobs, word_jobs, model_jobs, table_jobs, stream_jobs):
+    for module in (browse_jobs, word_jobs, model_jobs, table_jobs, site_jobs, stream_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -11,6 +11,7 @@ import pytest
 from reelscope.catalog import stream_jobs, table_jobs, word_jobs
 from reelscope.operators import sentiment
 from reelscope.operators.view import review_view
+from reelscope.plans import storage
 from reelscope.sources.tables import read_table
 from reelscope.streaming import jobs as stream
 from tests.conftest import assert_same_rows, tables_dir
@@ -102,7 +103,7 @@ def test_saved_search_matches_once(spark, chunked):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     terms = read_table(spark, folder, "search_terms")
     run_twice(spark, paths, lambda s, ck: stream.saved_search_matches(s, terms, out, ck))
-    got = spark.read.parquet(out).select("term_id", "review_id", "posted_at")
+    got = storage.read_batches(spark, out, "term_id long, review_id long, posted_at timestamp").drop("batch")
     assert_same_rows(got, stream_jobs.STREAM_SAVED_SEARCH_MATCHES_SQL, folder)
 
 
