@@ -34,6 +34,8 @@ SHARD_WORDS = 1_500_000
 BLOCK_WORDS = 1 << 20
 
 _STEPS = 1024  # stored logarithms are multiples of 1 / 1024, to base 2
+_SUM_STEPS = 1 << 14  # a document's sum within a shard, to base 10, is a multiple of 1 / 16384
+_CLASS_BITS = 40  # a context's number lies below these bits, its class above
 
 
 class EliasFano:
@@ -116,68 +118,96 @@ class Trie:
         return np.where(found, _chance(self.chances[pair]), unseen), np.where(seen, self.totals[context], 0)
 
 
-def _classes(counts: np.ndarray, parts: int) -> np.ndarray:
+def _classes(counts: np.ndarray, parts: int, shard_words: int) -> np.ndarray:
     """Into how many classes the followers of contexts with these counts are parted: powers of 2, ``parts`` at most."""
-    needed = np.ceil(np.log2(np.maximum(counts / (SHARD_WORDS / 16), 1))).astype(np.int64)
+    needed = np.ceil(np.log2(np.maximum(counts / (shard_words / 16), 1))).astype(np.int64)
     return 1 << np.minimum(needed, parts.bit_length() - 1)
 
 
-def _deal_out(block: Block, dictionary: Dictionary) -> pa.Table:
-    """A row with each document's sums, and a row per shard with the pairs to look up there."""
-    parts, total = len(dictionary.tokens), int(dictionary.tokens.sum())
+def _shards(dictionary: Dictionary, shard_words: int) -> int:
+    return int(dictionary.tokens.sum()) // shard_words + 1
+
+
+def _shift(own: np.ndarray, shards: int) -> np.ndarray:
+    """How many shards after its context's first class each class lies."""
+    return (mix(own.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+
+
+def _lower(counts: np.ndarray, own: np.ndarray, classes: np.ndarray, dictionary: Dictionary) -> np.ndarray:
+    """The probability of words with these counts within their class, without a context."""
     weight = dictionary.tokens + 0.5 * dictionary.distinct
+    lower = np.empty(len(counts))
+    for n in np.unique(classes):
+        of_class = np.array([weight[k::n].sum() + 0.5 for k in range(n)])
+        lower[classes == n] = (counts[classes == n] + 0.5) / of_class[own[classes == n]]
+    return lower
+
+
+def _deal_out(block: Block, dictionary: Dictionary, shard_words: int) -> pa.Table:
+    """A row with each document's sums, and a row per shard with the pairs to look up there.
+
+    Contexts go to the shards in turn, so that a shard can tell them by smaller
+    numbers. What belongs to a word or a context is sent once a row.
+    """
+    parts, shards = len(dictionary.tokens), _shards(dictionary, shard_words)
     lengths = np.diff(block.bounds)
     place = np.repeat(np.arange(len(lengths)), lengths)
-    base = np.log10((block.counts + 0.5) / (weight.sum() + 0.5))
+    base = np.log10((block.counts + 0.5) / (dictionary.tokens.sum() + 0.5 * dictionary.distinct.sum() + 0.5))
     # The context of a first word is the start of a document: number 0, and as frequent as the end.
     context, seen = np.append(0, block.ids[:-1] + 1), np.append(0, block.counts[:-1])
     context[block.bounds[:-1]], seen[block.bounds[:-1]] = 0, block.counts[block.bounds[1:] - 1]
-    classes = _classes(seen, parts)
+    classes = _classes(seen, parts, shard_words)
     own = block.ids % parts % classes
-    lower = np.empty(len(own))
-    for n in np.unique(classes):
-        of_class = np.array([weight[k::n].sum() + 0.5 for k in range(n)])
-        lower[classes == n] = (block.counts[classes == n] + 0.5) / of_class[own[classes == n]]
-    group = context * parts + own
-    shards = total // SHARD_WORDS + 1
-    shard = (mix(group.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
+    shard = (context + _shift(own, shards)) % shards
+    context = np.where(classes > 1, own + 1, 0) << _CLASS_BITS | context // shards
     order = np.lexsort((block.ids, shard))  # equal words side by side take less space
     borders = np.searchsorted(shard[order], np.arange(1, shards))
     learned = block.docs.field("learned").to_numpy(zero_copy_only=False)
-    columns = [np.split(column[order], borders) for column in (
-        place * 2 + learned[place], group, block.ids, _quantised(lower).astype(np.int64), np.where(classes > 1, seen, 0))]
+    columns = [np.split(column[order], borders) for column in (place * 2 + learned[place], context, block.ids, block.counts, seen)]
     known = np.bincount(place, block.counts > 0, len(lengths))
     rows = [(-1 - block.number % shards, pack(lengths), pack(known), None, None, None, np.bincount(place, base, len(lengths)))]
-    rows += [(k, pack(places), pack(groups), pack(np.diff(words, prepend=0)), pack(chances), pack(times), None)
-             for k, (places, groups, words, chances, times) in enumerate(zip(*columns, strict=True)) if len(places)]
+    for k, (places, contexts, words, counts, times) in enumerate(zip(*columns, strict=True)):
+        if len(places):
+            steps = np.diff(words, prepend=-1)
+            parted = contexts >> _CLASS_BITS > 0
+            _, first = np.unique(contexts[parted], return_index=True)
+            rows.append((k, pack(places), pack(contexts), pack(steps), pack(counts[steps > 0]), pack(times[parted][first]), None))
     docs = pa.ListArray.from_arrays(pa.array([0, *[len(lengths)] * len(rows)], pa.int32()), block.docs)
     shard, *moved, sums = zip(*rows, strict=True)
     return pa.table([pa.array([block.number] * len(rows)), docs, pa.array(shard, pa.int64()), *[pa.array(m, pa.binary()) for m in moved],
                      pa.array(sums, pa.list_(pa.float64()))], ["block", "docs", "shard", "first", "second", "third", "fourth", "fifth", "sums"])
 
 
-def _score_shard(table: pa.Table, parts: int, discount: float) -> pa.Table:
+def _pairs(row: dict, dictionary: Dictionary, shard_words: int) -> tuple[np.ndarray, ...]:
+    """Of each pair in a row: its document's place, whether to learn from it, its context's class, word and both counts."""
+    parts, shards = len(dictionary.tokens), _shards(dictionary, shard_words)
+    place, context, steps, counts, times = (unpack(row[name]).astype(np.int64) for name in ("first", "second", "third", "fourth", "fifth"))
+    seen, parted = np.zeros(len(place), np.int64), context >> _CLASS_BITS > 0
+    seen[parted] = times[np.unique(context[parted], return_inverse=True)[1]]
+    own = np.maximum((context >> _CLASS_BITS) - 1, 0)
+    context = (context & (1 << _CLASS_BITS) - 1) * shards + (row["shard"] - _shift(own, shards)) % shards
+    return place // 2, place % 2 == 1, context * parts + own, np.cumsum(steps) - 1, counts[np.cumsum(steps > 0) - 1], seen
+
+
+def _score_shard(table: pa.Table, dictionary: Dictionary, discount: float, shard_words: int) -> pa.Table:
     """For each block the sums of log10 probabilities of its documents' pairs in this shard."""
     if table["shard"][0].as_py() < 0:  # the documents' own sums only pass through
         return table.drop_columns(["shard", "third", "fourth", "fifth"])
-    place, group, word, lower, seen = (
-        [unpack(x).astype(np.int64) for x in table[name].to_pylist()] for name in ("first", "second", "third", "fourth", "fifth"))
-    learned = np.concatenate(place) % 2 == 1
-    place = [p // 2 for p in place]
-    borders = np.cumsum([len(p) for p in place])[:-1]
-    group, word, lower, seen = map(np.concatenate, (group, [np.cumsum(w) for w in word], lower, seen))
-    lower = _chance(lower)
+    rows = table.select(["shard", "first", "second", "third", "fourth", "fifth"]).to_pylist()
+    place, *columns = zip(*[_pairs(row, dictionary, shard_words) for row in rows], strict=True)
+    learned, group, word, counts, seen = map(np.concatenate, columns)
+    parts = len(dictionary.tokens)
+    classes = _classes(seen, parts, shard_words)
+    lower = _lower(counts, group % parts, classes, dictionary)
     trie = Trie(group[learned], word[learned], lower[learned], discount)
     chance, times = trie.chance(group, word, lower)
     # Of a parted context, first comes the class: how often it was seen here, of all times.
-    of_class = np.where(seen > 0, (times + 1 / _classes(seen, parts)) / (seen + 1), 1.0)
-    logs = np.split(np.log10(chance * of_class), borders)
-    totals = [np.bincount(p, x) for p, x in zip(place, logs, strict=True)]
+    of_class = np.where(seen > 0, (times + 1 / classes) / (seen + 1), 1.0)
+    logs = np.split(np.log10(chance * of_class), np.cumsum([len(p) for p in place])[:-1])
     held = [np.flatnonzero(np.bincount(p)) for p in place]
-    nothing = pa.nulls(len(table), table["docs"].type)
-    return pa.table({"block": table["block"], "docs": nothing, "first": pa.array([pack(h) for h in held], pa.binary()),
-                     "second": pa.nulls(len(table), pa.binary()),
-                     "sums": pa.array([t[h] for t, h in zip(totals, held, strict=True)], pa.list_(pa.float64()))})
+    sums = [np.round(np.maximum(-np.bincount(p, x)[h], 0) * _SUM_STEPS) for p, x, h in zip(place, logs, held, strict=True)]
+    return pa.table({"block": table["block"], "docs": pa.nulls(len(table), table["docs"].type), "first": pa.array([pack(h) for h in held], pa.binary()),
+                     "second": pa.array([pack(s.astype(np.int64)) for s in sums], pa.binary()), "sums": pa.nulls(len(table), table["sums"].type)})
 
 
 def _add_up(table: pa.Table) -> pa.Table:
@@ -185,14 +215,14 @@ def _add_up(table: pa.Table) -> pa.Table:
     own = table["docs"].combine_chunks().value_lengths().fill_null(0).to_numpy().argmax()
     first, second, sums = (table[name].to_pylist() for name in ("first", "second", "sums"))
     score = np.zeros(len(sums[own]))
-    for k, (places, values) in enumerate(zip(first, sums, strict=True)):
+    for k, (places, values) in enumerate(zip(first, second, strict=True)):
         if k != own:
-            score[unpack(places).astype(np.int64)] += values
+            score[unpack(places).astype(np.int64)] -= unpack(values) / _SUM_STEPS
     return pa.table({"doc": table["docs"].combine_chunks().slice(own, 1).flatten(), "n_tokens": unpack(first[own]).astype(np.int64),
                      "n_known": unpack(second[own]).astype(np.int64), "base_score": pa.array(sums[own], pa.float64()), "score": score})
 
 
-def score_documents(docs: DataFrame, learn: Column, discount: float = DISCOUNT) -> DataFrame:
+def score_documents(docs: DataFrame, learn: Column, discount: float = DISCOUNT, shard_words: int = SHARD_WORDS) -> DataFrame:
     """The columns of ``docs`` but its text, and how likely each text is to a model of the rows where ``learn`` holds.
 
     Words are parted by ASCII white space; A-Z count as a-z. The end of a text
@@ -201,19 +231,18 @@ def score_documents(docs: DataFrame, learn: Column, discount: float = DISCOUNT)
     (words learned from), base_score (log10 probability by single words, each
     counted half a time more) and score (by the model). Without anything to learn
     from, every word has probability 1. Every row is scored on its own, also
-    those of equal ids.
+    those of equal ids. ``shard_words`` is how many words to learn from a task's shard has.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     given = [c for c in docs.columns if c != "text"]
     learned = F.coalesce(learn, F.lit(False))
     keep = F.struct(F.struct(*given).alias("row"), learned.alias("learned"))
     kept = docs.select(keep.alias("doc")).schema["doc"].dataType.simpleString()
     moved = ", ".join(f"{name} binary" for name in ("first", "second", "third", "fourth", "fifth"))
     pairs, dictionary = with_word_ids(
-        docs, _deal_out, f"block long, docs array<{kept}>, shard long, {moved}, sums array<double>", keep=keep, counted=learned, ends=True,
+        docs, lambda block, dictionary: _deal_out(block, dictionary, shard_words), f"block long, docs array<{kept}>, shard long, {moved}, sums array<double>", keep=keep, counted=learned, ends=True,
         block_words=BLOCK_WORDS)
     scored = pairs.groupBy("shard").applyInArrow(
-        lambda table: _score_shard(table, parts, discount), f"block long, docs array<{kept}>, first binary, second binary, sums array<double>")
+        lambda table: _score_shard(table, dictionary, discount, shard_words), f"block long, docs array<{kept}>, first binary, second binary, sums array<double>")
     summed = scored.groupBy("block").applyInArrow(
         _add_up, f"doc {kept}, n_tokens long, n_known long, base_score double, score double")
     return summed.select("doc.row.*", "n_tokens", "n_known", F.lit(int(dictionary.tokens.sum())).cast("long").alias("train_tokens"),

@@ -94,8 +94,10 @@ def with_word_ids(
     def finish(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
         first, second = (table[name].to_pylist() for name in ("first", "second"))
-        lengths, local = unpack(first[0]).astype(np.int64), unpack(second[0]).astype(np.int64)
+        lengths, places = unpack(first[0]).astype(np.int64), unpack(second[0]).astype(np.int64)
         ids, counts = (np.concatenate([np.zeros(0, np.uint64), *map(unpack, side[1:])]).astype(np.int64) for side in (first, second))
+        times, local = np.split(places, [len(ids)])
+        local = _most_frequent_first(times)[local]
         docs = table["docs"].combine_chunks().slice(0, 1).flatten()
         return use(Block(table["block"][0].as_py(), docs, np.append(0, np.cumsum(lengths)), ids[local], counts[local]), dictionary)
 
@@ -103,9 +105,19 @@ def with_word_ids(
     return rows.where("part < 0").unionByName(answers).groupBy("block").applyInArrow(finish, schema), dictionary
 
 
+def _most_frequent_first(times: np.ndarray) -> np.ndarray:
+    return np.argsort(-times, kind="stable")
+
+
 def _block_rows(block: int, batch: pa.RecordBatch, hashes: np.ndarray, lengths: np.ndarray, parts: int) -> pa.RecordBatch:
-    """A row for the documents, with their words as places in the block's own list, and a row per part of that list."""
-    words, local = np.unique(hashes, return_inverse=True)
+    """A row for the documents, with their words as places in the block's own list, and a row per part of that list.
+
+    Places count from the block's most frequent word on, as small numbers take
+    less space. How often each word occurs goes with them, in the list's order.
+    """
+    words, local, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    place = np.empty(len(words), np.int64)
+    place[_most_frequent_first(times)] = np.arange(len(words))
     counted = np.repeat(batch.column(2).to_numpy(zero_copy_only=False), lengths)
     counts = np.bincount(local[counted], minlength=len(words))
     edges = np.searchsorted(words, np.array([(p << 64) // parts for p in range(1, parts)], np.uint64)) if parts > 1 else np.zeros(0, int)
@@ -114,7 +126,7 @@ def _block_rows(block: int, batch: pa.RecordBatch, hashes: np.ndarray, lengths:
     return pa.RecordBatch.from_arrays([
         pa.array([block] * (len(lists) + 1), pa.int64()), pa.array([-1, *[p for p, _, _ in lists]], pa.int32()), docs,
         pa.array([pack(lengths), *[pack(np.diff(keys, prepend=np.uint64(0))) for _, keys, _ in lists]], pa.binary()),
-        pa.array([pack(local), *[pack(n) for _, _, n in lists]], pa.binary()),
+        pa.array([pack(np.append(times, place[local])), *[pack(n) for _, _, n in lists]], pa.binary()),
     ], names=["block", "part", "docs", "first", "second"])
 
 

@@ -75,10 +75,10 @@ def plain_scores(discount: float = ngramtrie.DISCOUNT) -> dict[int, tuple]:
 @pytest.mark.parametrize("shard_words, block_words", [(3_000_000, 1 << 21), (500, 2000)])
 def test_scores_equal_the_formula(spark, monkeypatch, shard_words, block_words):
     """Small shards part the followers of frequent words into classes, which changes scores a little."""
-    monkeypatch.setattr(ngramtrie, "SHARD_WORDS", shard_words)
     monkeypatch.setattr(ngramtrie, "BLOCK_WORDS", block_words)
     docs = table(spark).repartition(3)
-    got = {r.doc_id: r for r in ngramtrie.score_documents(docs.select("doc_id", "text"), F.col("doc_id") % 5 > 0).collect()}
+    got = {r.doc_id: r for r in ngramtrie.score_documents(
+        docs.select("doc_id", "text"), F.col("doc_id") % 5 > 0, shard_words=shard_words).collect()}
     want = plain_scores()
     assert got.keys() == want.keys()
     for k, (n_tokens, n_known, total, base, score) in want.items():
