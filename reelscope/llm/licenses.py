@@ -17,6 +17,8 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelscope.session import written
+
 # Notices by which a work names its licence: lines or paragraphs.
 KNOWN_NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -165,10 +167,9 @@ def find_licenses(docs: DataFrame, known: DataFrame, text: str = "text") -> Data
     Findings belong to a text's digest, not to a row: copies are looked up alike,
     and only digests travel between tasks, never texts.
     """
-    digests = (
+    digests = written(  # of known size, so that a short list is broadcast and no line of the corpus moves
         known.select(F.sha2(canonical(canonical_lines(F.col("text"))), 256).alias("_digest"), F.col("license").alias("_license"))
-        .groupBy("_digest").agg(F.min("_license").alias("_license"))
-    )
+        .groupBy("_digest").agg(F.min("_license").alias("_license")), "license_digests")
     docs = docs.drop("licenses", "whole_text_license").withColumn("_text_digest", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
     found = (
         docs.select("_text_digest", canonical_lines(F.col(text)).alias("_lines"))

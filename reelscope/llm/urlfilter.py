@@ -38,6 +38,9 @@ HOST_WORDS = {
     "link farms": "linkfarm linkfarms linkexchange linkwheel backlink backlinks spamfarm doorwaypages",
 }
 
+# What host names join to such words without a sign between them, as in bestcasino24.
+_JOINED = "(?:best|cheap|free|live|mega|my|online|play|real|super|the|top|vip|win|world|[0-9]+)"
+
 # Words that do so only together: one from each side, in any order.
 HOST_PAIRS = {
     "gambling": [("bet slot slots lotto lottery bingo gambling wager", "free online win wins winner live bonus best top real money cash sport sports play spin spins vip")],
@@ -58,11 +61,20 @@ def _in_host(word: str) -> str:
     return rf"(?=(?:[^/]*[.-])?{word}(?:[./:-]|$))"
 
 
+def _tokens(host: Column, path: Column) -> Column:
+    """The distinct tokens of an address; those of its host also without what is joined to them."""
+    def found(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
+
+    bare = F.transform(found(host), lambda token: F.regexp_replace(token, f"^{_JOINED}+|{_JOINED}+$", ""))
+    return F.array_remove(F.array_distinct(F.concat(found(F.concat(host, path)), bare)), "")
+
+
 def word_rules() -> list[tuple[str, str, str]]:
     """Name, pattern and verdict for all phrases and words above. They decide where no site rule fits."""
     rules = {phrase: rf"(^|[./-]){phrase}([./-]|$)" for phrase in PHRASES}
     for words in HOST_WORDS.values():
-        rules |= {word: _NOT_PUBLIC + _in_host(word) for word in words.split()}
+        rules |= {word: _NOT_PUBLIC + _in_host(f"{_JOINED}*{word}{_JOINED}*") for word in words.split()}
     for pairs in HOST_PAIRS.values():
         for firsts, seconds in pairs:
             rules |= {f"{a} {b}": _NOT_PUBLIC + _in_host(a) + _in_host(b) for a in firsts.split() for b in seconds.split()}
@@ -132,9 +144,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     """
     pages = pages.drop("host", "path", "rule", "rank", "verdict").withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     addresses = pages.select("host", "path").distinct()
-    tokens = addresses.select(
-        "host", "path", F.explode(F.array_distinct(F.regexp_extract_all(F.concat("host", "path"), F.lit(_TOKEN), F.lit(0)))).alias("token")
-    )
+    tokens = addresses.select("host", "path", F.explode(_tokens(F.col("host"), F.col("path"))).alias("token"))
     indexed = index_rules(rules, tokens)
     best = F.min(F.struct("rank", (-F.length("rule")).alias("length"), "rule", "verdict"))
     judged = (

@@ -302,9 +302,11 @@ def test_url_rules(spark):
 
 
 def test_url_rules_know_categories_by_general_words(spark):
-    blocked = ["http://royal-casino.test/", "http://www.best-bet.test/a", "http://win.slots.test:80/", "http://adult-videos.test", "http://banner-tracking.test/x.gif",
+    blocked = ["http://bestcasino24.test/", "http://onlinepoker.test/", "http://pokeronline777.test/a", "http://freeporn.test", "http://www.viagraonline.test/",
+               "http://royal-casino.test/", "http://www.best-bet.test/a", "http://win.slots.test:80/", "http://adult-videos.test", "http://banner-tracking.test/x.gif",
                "http://generic-meds.test/", "http://farm-of-links.test/", "http://viagra.test/"]
-    allowed = ["http://news.test/casino-royale-review", "http://casino.nsw.gov.au/", "http://adult-education.test/", "http://link.test/farm", "http://alphabet.test/", "http://time-slots.test/"]
+    allowed = ["http://pornichet.test/", "http://online24.test/", "http://news.test/bestcasino24", "http://topology.test/",
+               "http://news.test/casino-royale-review", "http://casino.nsw.gov.au/", "http://adult-education.test/", "http://link.test/farm", "http://alphabet.test/", "http://time-slots.test/"]
     pages = spark.createDataFrame([(u,) for u in blocked + allowed], "url string")
     got = {r.url: r.verdict for r in urlfilter.judge_urls(pages, urlfilter.pattern_rules(spark)).collect()}
     assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
