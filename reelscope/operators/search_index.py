@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import RUNS, WORD_CHAR, matches_all_terms, search_fold
+from reelscope.functions.text import RUNS, WORD_CHAR, matches_all_terms, search_fold, word_starts
 from reelscope.operators.view import review_view
 
 POSTINGS = "key string, word string, review_id long, positions array<int>"
@@ -23,16 +23,21 @@ POSTINGS = "key string, word string, review_id long, positions array<int>"
 def postings(view: DataFrame) -> DataFrame:
     """key, word, review_id, positions: each word of each text with the places where it starts, from 1.
 
-    A text is cut into runs of word characters and of others. Where a run starts
-    is the running total of the lengths before it, so that a long text costs
-    no more per word than a short one.
+    Each text is taken apart within its own row, in time that grows with its
+    length (times a logarithm, for sorting). Only finished lists become rows, so
+    single occurrences are never sorted or grouped across reviews.
     """
-    runs = view.select("review_id", F.posexplode(F.regexp_extract_all("review", F.lit(RUNS), 0)).alias("at", "run"))
-    before = Window.partitionBy("review_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    placed = runs.withColumn("start", (F.coalesce(F.sum(F.char_length("run")).over(before), F.lit(0)) + 1).cast("int"))
-    words = placed.where(F.col("run").rlike("^" + WORD_CHAR)).select(F.lower("run").alias("word"), "review_id", "start")
-    lists = words.groupBy("word", "review_id").agg(F.array_sort(F.collect_list("start")).alias("positions"))
-    return lists.select(search_fold("word").alias("key"), "word", "review_id", "positions")
+    # Words sorted with their places stand in blocks of equal words; each head is where a block begins.
+    placed = view.select("review_id", F.sort_array(F.arrays_zip(
+        F.transform(F.regexp_extract_all("review", F.lit(WORD_CHAR + "+"), 0), F.lower).alias("word"),
+        word_starts("review").alias("start"))).alias("places"))
+    headed = placed.select("review_id", "places", F.array_compact(F.transform("places", lambda place, at: F.when(
+        ~F.get("places", at - 1)["word"].eqNullSafe(place["word"]), at))).alias("heads"))
+    blocks = F.transform("heads", lambda head, n: F.slice(
+        "places", head + 1, F.coalesce(F.get("heads", n + 1), F.size("places")) - head))
+    lists = headed.select("review_id", F.explode(blocks).alias("block"))
+    return lists.select(search_fold(F.col("block")[0]["word"]).alias("key"), F.col("block")[0]["word"].alias("word"),
+                        "review_id", F.col("block.start").alias("positions"))
 
 
 def _word_places(index: DataFrame, term: str) -> list[tuple[str, int]]:

@@ -87,6 +87,13 @@ def test_postings_equal_a_scan_of_each_text(spark):
     assert {(r.word, r.review_id): r.positions for r in got} == lowered
 
 
+def test_word_starts_with_letters_outside_the_basic_plane(spark):
+    """Such letters continue a word like any others, and count as one character."""
+    view = spark.createDataFrame([(1, "𠀀𠀁 x𝒳𝒴z 😀𠀀𠀁, x"), (2, None), (3, "")], "review_id long, review string")
+    got = {(r.review_id, r.word): r.positions for r in search_index.postings(view).collect()}
+    assert got == {(1, "𠀀𠀁"): [1, 10], (1, "x𝒳𝒴z"): [4], (1, "x"): [14]}
+
+
 def test_saved_searches_and_a_narrow_read(spark):
     folder = tables_dir("sf0.001")
     reviews = read_table(spark, folder, "reviews")

@@ -8,7 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from reelscope.operators import browse, search, words
+from reelscope.operators import browse, search, search_index, words
 from reelscope.operators.numbering import number_rows
 from reelscope.sources.tables import read_table
 from tests.conftest import plan_text, tables_dir
@@ -84,3 +84,9 @@ def test_stop_word_filter_tokenizes_each_review_once(tables):
     plan = plan_text(words.exclude_stopwords(tables["reviews"], tables["stop_words"]), "extended")
     optimized = plan.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert optimized.count("regexp_replace(lower(") == 1
+
+
+def test_search_index_lists_words_within_their_review(tables):
+    """Occurrences are neither sorted nor grouped as rows, so they can't fill a task's memory."""
+    plan = plan_text(search_index.postings(tables["reviews"].select("review_id", "review")), "simple")
+    assert not re.findall(r"Window|Aggregate|Exchange|\bSort\b", plan)
