@@ -48,17 +48,23 @@ def stop_set(stop_words: DataFrame) -> DataFrame:
 def exclude_stopwords(reviews: DataFrame, stop_words: DataFrame) -> DataFrame:
     """review_id and its normalized words with stop-list entries removed.
 
-    Each review's words are looked up in the stop list by a join and put back
-    in order. The view is already spread by review_id, so with a list small
-    enough to broadcast, the words don't move again.
+    Each review's words are looked up in the stop list by a join, which tells
+    where its stop words stand. The words themselves stay together as one text, so
+    that grouping by review moves a text and some numbers and not every word. The
+    view is already spread by review_id, so with a list small enough to broadcast,
+    nothing moves again.
     """
-    # Every review keeps at least one row (posexplode_outer), and stop words
-    # are only marked, so a review made of stop words still gets [].
-    tokens = tokenize_words(reviews).select("review_id", F.posexplode_outer("words").alias("pos", "word"))
-    marked = tokens.join(stop_set(stop_words).withColumn("_stop", F.lit(True)), "word", "left")
-    kept = F.when(F.col("word").isNotNull() & F.col("_stop").isNull(), F.struct("pos", "word"))
-    regrouped = marked.groupBy("review_id").agg(F.array_sort(F.collect_list(kept)).alias("_w"))
-    return regrouped.select("review_id", F.transform("_w", lambda x: x["word"]).alias("words"))
+    whole = tokenize_words(reviews).select("review_id", "words", F.array_join("words", " ").alias("text"))
+    # Every review keeps at least one row (posexplode_outer); its first carries the text.
+    tokens = whole.select("review_id", "text", F.posexplode_outer("words").alias("pos", "word"))
+    is_first = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    looked_up = tokens.select("review_id", "pos", "word", F.when(is_first, F.col("text")).alias("text")).join(
+        stop_set(stop_words).withColumn("_stop", F.lit(True)), "word", "left")
+    found = looked_up.where(F.col("text").isNotNull() | F.col("_stop")).groupBy("review_id").agg(
+        F.max("text").alias("text"), F.collect_list(F.when(F.col("_stop"), F.col("pos"))).alias("stops"))
+    cut = found.select("review_id", "stops", F.filter(F.split("text", " "), lambda w: w != "").alias("words"))
+    kept = F.array_except(F.transform("words", lambda _, at: at), "stops")
+    return cut.select("review_id", F.transform(kept, lambda at: F.get("words", at)).alias("words"))
 
 
 def without_stop_words(words: DataFrame, stop_words: DataFrame) -> DataFrame:

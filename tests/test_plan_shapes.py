@@ -86,6 +86,13 @@ def test_stop_word_filter_tokenizes_each_review_once(tables):
     assert optimized.count("regexp_replace(lower(") == 1
 
 
+def test_stop_word_filter_groups_no_words(tables):
+    """A review's words travel as one text; only the places of its stop words are collected."""
+    plan = plan_text(words.exclude_stopwords(tables["reviews"], tables["stop_words"]), "simple")
+    grouped = [line for line in plan.splitlines() if "collect_list" in line]
+    assert grouped and not any("word#" in line for line in grouped)
+
+
 def test_search_index_lists_words_within_their_review(tables):
     """Occurrences are neither sorted nor grouped as rows, so they can't fill a task's memory."""
     plan = plan_text(search_index.postings(tables["reviews"].select("review_id", "review")), "simple")

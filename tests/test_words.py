@@ -49,6 +49,13 @@ def test_exclude_stopwords_keeps_order_and_repeats(reviews, stops):
     assert got[8] == []
 
 
+def test_exclude_stopwords_of_empty_and_stop_word_only_reviews(spark, stops):
+    texts = [(1, None), (2, " -- "), (3, "The the IS"), (4, "the plot, the plot"), (5, "plot"), (None, "no plot")]
+    reviews = spark.createDataFrame(texts, "review_id long, review string")
+    got = {r.review_id: r.words for r in words.exclude_stopwords(reviews.selectExpr("*", "'positive' AS sentiment"), stops).collect()}
+    assert got == {1: [], 2: [], 3: [], 4: ["plot", "plot"], 5: ["plot"], None: ["plot"]}
+
+
 def test_exclude_stopwords_with_a_large_list(spark, reviews, stops):
     longer = stops.select("word").union(spark.range(50_000).selectExpr("concat('filler', id)"))
     small = {r.review_id: r.words for r in words.exclude_stopwords(reviews, stops).collect()}
